@@ -124,14 +124,15 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder for files a job writes, under the cluster's shared storage.
 
-    Reads `spark.checkpoint.dir` (set by the cluster); the caller must have
-    one configured, so nothing lands on a machine-local disk.
+    Uses `spark.checkpoint.dir` when the cluster sets it, else the session's
+    warehouse folder, which is the cluster's table storage. Each call names a
+    new folder, so concurrent or repeated runs never write over each other.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobsift"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
