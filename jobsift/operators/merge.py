@@ -48,13 +48,14 @@ def checked_sightings(sightings: DataFrame, order_key: str = "arrival_id", setti
     )
 
 
-def first_payloads(checked: DataFrame, order_key: str = "arrival_id", settings: Settings = DEFAULT) -> DataFrame:
+def first_payloads(checked: DataFrame, order_key: str = "arrival_id", settings: Settings = DEFAULT, id_key: str | None = None) -> DataFrame:
     """The loadable sighting with the smallest `order_key` per job_hash, as a raw row payload."""
     valid = checked.filter(F.col("reason").isNull())
     firsts = valid.groupBy("job_hash").agg(F.min(order_key).alias(order_key))
     chosen = valid.join(firsts, ["job_hash", order_key], "left_semi")
+    keys = list(dict.fromkeys([order_key, id_key or order_key]))
     return chosen.select(
-        "job_hash", order_key, *[c for c in PAYLOAD if c != "location"],
+        "job_hash", *keys, *[c for c in PAYLOAD if c != "location"],
         rules.load_location("location", settings).alias("location"),
     )
 
@@ -64,14 +65,18 @@ def upsert_raw_jobs(
     raw_jobs: DataFrame,
     run_at: str,
     order_key: str = "arrival_id",
+    id_key: str | None = None,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """raw_jobs after loading `sightings` (one row per distinct `order_key`).
 
-    New hashes get their first loadable payload; stored hashes that were seen
-    again keep id and payload and only get scraped_at = run_at and
-    is_processed = false; the rest is unchanged.
+    New hashes get their first loadable payload (smallest `order_key`); stored
+    hashes that were seen again keep id and payload and only get
+    scraped_at = run_at and is_processed = false; the rest is unchanged.
+    `id_key` is a unique non-negative bigint per sighting used to derive new
+    ids (defaults to `order_key`, which must then be a bigint).
     """
+    id_key = id_key or order_key
     at = ts_literal(run_at)
     checked = checked_sightings(sightings, order_key, settings)
     seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
@@ -82,11 +87,11 @@ def upsert_raw_jobs(
         F.when(F.col("_seen"), F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
     )
 
-    new = first_payloads(checked, order_key, settings).join(raw_jobs.select("job_hash"), "job_hash", "left_anti")
+    new = first_payloads(checked, order_key, settings, id_key).join(raw_jobs.select("job_hash"), "job_hash", "left_anti")
     max_id = _scalar(raw_jobs, F.max("id")) or 0
-    base = _scalar(new, F.min(order_key))
+    base = _scalar(new, F.min(id_key))
     new_rows = new.select(
-        (F.lit(max_id + 1) + F.col(order_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
+        (F.lit(max_id + 1) + F.col(id_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
         "job_hash", *PAYLOAD,
         at.alias("scraped_at"), F.lit(False).alias("is_processed"),
     )
