@@ -291,7 +291,9 @@ def union_feeds(parts: dict[str, DataFrame], settings: Settings = DEFAULT) -> Da
 def feed_yield(feed_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Jobs found and relevant per (source, board), with source subtotals and a grand total."""
     el = src.scan_board_payloads(feed_pages)
-    title = F.get_json_object(F.col("job_json"), "$.title")
+    # Only a title that is a JSON string counts; an object title (wfhng) does not.
+    t = F.try_variant_get(F.try_parse_json(F.col("job_json")), "$.title", "variant")
+    title = F.when(F.schema_of_variant(t) == F.lit("STRING"), F.try_variant_get(t, "$", "string"))
     return (
         el.select("source", "board", rules.relevant_title(title, settings).alias("rel"))
         .rollup("source", "board")

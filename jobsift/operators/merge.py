@@ -67,6 +67,8 @@ def upsert_raw_jobs(
     order_key: str = "arrival_id",
     id_key: str | None = None,
     settings: Settings = DEFAULT,
+    max_id: int | None = None,
+    base: int | None = None,
 ) -> DataFrame:
     """raw_jobs after loading `sightings` (one row per distinct `order_key`).
 
@@ -74,7 +76,9 @@ def upsert_raw_jobs(
     hashes that were seen again keep id and payload and only get
     scraped_at = run_at and is_processed = false; the rest is unchanged.
     `id_key` is a unique non-negative bigint per sighting used to derive new
-    ids (defaults to `order_key`, which must then be a bigint).
+    ids (defaults to `order_key`, which must then be a bigint). A caller that
+    tracks the table's largest id and the batch's smallest key passes them as
+    `max_id` and `base`; otherwise each is computed with one small job.
     """
     id_key = id_key or order_key
     at = ts_literal(run_at)
@@ -88,8 +92,10 @@ def upsert_raw_jobs(
     )
 
     new = first_payloads(checked, order_key, settings, id_key).join(raw_jobs.select("job_hash"), "job_hash", "left_anti")
-    max_id = _scalar(raw_jobs, F.max("id")) or 0
-    base = _scalar(new, F.min(id_key))
+    if max_id is None:
+        max_id = _scalar(raw_jobs, F.max("id")) or 0
+    if base is None:
+        base = _scalar(new, F.min(id_key))
     new_rows = new.select(
         (F.lit(max_id + 1) + F.col(id_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
         "job_hash", *PAYLOAD,
@@ -168,13 +174,19 @@ def enrich(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 JOBS_LOCATION_WIDTH = 255
 
 
-def clean_jobs(raw_jobs: DataFrame, jobs: DataFrame, run_at: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The unseen accepted pending rows as new jobs rows (score 0.0, active, remote)."""
+def clean_jobs(raw_jobs: DataFrame, jobs: DataFrame, run_at: str, settings: Settings = DEFAULT,
+               max_id: int | None = None, base: int | None = None) -> DataFrame:
+    """The unseen accepted pending rows as new jobs rows (score 0.0, active, remote).
+
+    New ids are max_id + 1 + (raw row id - base); pass both when known.
+    """
     at = ts_literal(run_at)
     appended = pending_outcomes(raw_jobs, jobs, settings).filter(F.col("outcome") == "appended")
     e = enrich(appended, settings)
-    max_id = _scalar(jobs, F.max("id")) or 0
-    base = _scalar(appended, F.min("id"))
+    if max_id is None:
+        max_id = _scalar(jobs, F.max("id")) or 0
+    if base is None:
+        base = _scalar(appended, F.min("id"))
     return conform(
         e.select(
             (F.lit(max_id + 1) + F.col("id") - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),

@@ -143,35 +143,66 @@ def latest_version(spark: SparkSession, table_root: str, name: str) -> DataFrame
 
 # -- backfill -------------------------------------------------------------------
 
+def replay_day(spark: SparkSession, batch: DataFrame, raw_jobs: DataFrame, jobs: DataFrame, rubric: Rubric,
+               run_at: str, day_dir: str, raw_max: int, jobs_max: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """Load, clean, mark and score one day with ids from tracked upper bounds.
+
+    Three Spark jobs per day: the day's key range, and the two table versions.
+    Returns the new raw_jobs and jobs versions and the new id bounds.
+    """
+    lo, hi = batch.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+    if lo is None:
+        return raw_jobs, jobs, raw_max, jobs_max
+    merged = merge.upsert_raw_jobs(batch, raw_jobs, run_at, max_id=raw_max, base=lo)
+    raw_path = write_version(merged, f"{day_dir}/raw_jobs", "1")
+    merged = read_version(spark, raw_path, "raw_jobs")
+    new_raw_max = raw_max + 1 + (hi - lo)
+    # Job ids: jobs_max + 1 + raw id, unique because each raw row yields at most one job.
+    appended = merge.clean_jobs(merged, jobs, run_at, max_id=jobs_max, base=0)
+    scored = merge.score_pending_jobs(tables.conform(jobs, tables.JOBS).unionByName(appended), merged, rubric, run_at)
+    jobs_path = write_version(scored, f"{day_dir}/jobs", "1")
+    return (merge.mark_processed(merged), read_version(spark, jobs_path, "jobs"), new_raw_max,
+            jobs_max + 1 + new_raw_max)
+
+
 def backfill_by_landing_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the landed sightings day by day, in landing order, through load, clean and score.
 
-    Each day's run time is the end of that landing day. Returns per-day stage
-    counters plus one 'check' row per stage comparing the final raw_jobs and
-    jobs with a single batch over all sightings (n = rows that differ).
+    Each day's run time is the end of that landing day, and each day's state is
+    a written table version, so lineage never grows across days. Returns the
+    per-day load counters plus 'check' rows comparing the final raw_jobs and
+    jobs with one batch over all sightings (n = rows that differ, 0 when the
+    replay matches).
     """
     t = TableSet(spark, tables_dir)
     out = out_dir or shared_dir(spark, "backfill")
     rubric = Rubric.from_frame(t.rubric_terms)
     postings = distinct_sightings(t.postings).withColumn("landing_day", F.to_date("landed_at"))
-    # The calendar of landing days is small (one row per day); it drives the replay loop.
-    days = [r["landing_day"] for r in postings.select("landing_day").distinct().orderBy("landing_day").collect()]
+    postings_path = f"{out}/sightings"
+    postings.write.mode("overwrite").partitionBy("landing_day").parquet(postings_path)
+    by_day = spark.read.parquet(postings_path)
+    # The calendar of landing days is short (one row per day); it drives the replay loop.
+    days = [r["landing_day"] for r in by_day.select("landing_day").distinct().orderBy("landing_day").collect()]
+    raw_max, jobs_max = t.raw_jobs.agg(F.max("id")).first()[0] or 0, t.jobs.agg(F.max("id")).first()[0] or 0
     raw_jobs, jobs = t.raw_jobs, t.jobs
     counters = []
     for i, day in enumerate(days):
-        run_at = f"{day.isoformat()} 23:59:59.999999"
-        batch = postings.filter(F.col("landing_day") == F.lit(day)).drop("landing_day")
-        res = process_postings(spark, batch, raw_jobs, jobs, rubric, run_at, f"{out}/days/{i}")
-        raw_jobs, jobs = res["raw_jobs"], res["jobs"]
-        counters.append(res["counters"].withColumn("landing_day", F.lit(day)))
+        batch = by_day.filter(F.col("landing_day") == F.lit(day)).drop("landing_day")
+        checked = merge.checked_sightings(batch)
+        counters.append(merge.run_counters(checked, raw_jobs).withColumn("landing_day", F.lit(day)))
+        raw_jobs, jobs, raw_max, jobs_max = replay_day(
+            spark, batch, raw_jobs, jobs, rubric, f"{day.isoformat()} 23:59:59.999999", f"{out}/days/{i}", raw_max, jobs_max
+        )
 
     last = f"{days[-1].isoformat()} 23:59:59.999999" if days else RUN_AT
-    whole = process_postings(spark, postings.drop("landing_day"), t.raw_jobs, t.jobs, rubric, last, f"{out}/whole")
-    key_raw = ["job_hash", "title", "company", "url", "description", "location"]
+    w_raw, w_jobs, _, _ = replay_day(spark, by_day.drop("landing_day"), t.raw_jobs, t.jobs, rubric, last,
+                                     f"{out}/whole", t.raw_jobs.agg(F.max("id")).first()[0] or 0,
+                                     t.jobs.agg(F.max("id")).first()[0] or 0)
+    key_raw = ["job_hash", "title", "company", "url", "description", "location", "is_processed"]
     key_jobs = ["job_hash", "title", "company_name", "location", "salary_min", "salary_max", "experience_level",
                 "beginner_friendly", "ranking_score"]
-    diff_raw = raw_jobs.select(*key_raw).exceptAll(whole["raw_jobs"].select(*key_raw)).count()
-    diff_jobs = jobs.select(*key_jobs).exceptAll(whole["jobs"].select(*key_jobs)).count()
+    diff_raw = raw_jobs.select(*key_raw).exceptAll(w_raw.select(*key_raw)).count()
+    diff_jobs = jobs.select(*key_jobs).exceptAll(w_jobs.select(*key_jobs)).count()
     check = spark.createDataFrame(
         [("check", "raw_jobs_differ", diff_raw, None), ("check", "jobs_differ", diff_jobs, None)],
         "stage string, outcome string, n bigint, landing_day date",
