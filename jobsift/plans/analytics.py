@@ -45,3 +45,13 @@ def approx_salary_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_gate_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.location_gate_breakdown(TableSet(spark, tables_dir).raw_jobs)
+
+
+def duplicate_posting_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from jobsift.operators.similarity import duplicate_posting_clusters as clusters
+    return clusters(spark, TableSet(spark, tables_dir).postings)
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from jobsift.operators.similarity import near_duplicate_descriptions as near_dups
+    return near_dups(spark, TableSet(spark, tables_dir).raw_jobs)

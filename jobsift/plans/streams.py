@@ -24,7 +24,8 @@ def sightings_per_day_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return streams.sightings_per_day(spark, out)
 
 
-def first_sightings_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_sightings_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     out = out_dir or shared_dir(spark, "first-sightings-stream")
-    streams.first_sightings_stream(spark, tables_dir, out)
+    streams.first_sightings_stream(spark, tables_dir, out, max_files_per_trigger)
     return streams.first_sightings(spark, out)

@@ -109,7 +109,8 @@ def sightings_per_day(spark: SparkSession, out_dir: str) -> DataFrame:
 FIRST_SCHEMA = "job_hash string, arrival_id bigint, source string, landed_at timestamp"
 
 
-def first_sightings_stream(spark: SparkSession, postings_dir: str, out_dir: str) -> None:
+def first_sightings_stream(spark: SparkSession, postings_dir: str, out_dir: str,
+                           max_files_per_trigger: int | None = None) -> None:
     """Emit each job hash once, from the first loadable sighting that lands.
 
     The emitted table is the memory of hashes already seen: a batch keeps, per
@@ -117,7 +118,7 @@ def first_sightings_stream(spark: SparkSession, postings_dir: str, out_dir: str)
     A replayed batch compares only with batches before it, so it reproduces
     the same rows.
     """
-    s = read_stream(spark, postings_dir, "postings")
+    s = read_stream(spark, postings_dir, "postings", max_files_per_trigger)
     out = f"{out_dir}/first_sightings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
