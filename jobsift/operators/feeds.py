@@ -157,9 +157,34 @@ def normalize_remotive(elements: DataFrame, settings: Settings = DEFAULT) -> Dat
     return _drop_incomplete(out, "title", "company", "url")
 
 
+# -- parsed list pages ----------------------------------------------------------
+
+def parse_lists(feed_pages: DataFrame) -> DataFrame:
+    """Every daily list response without its body: whether it is good, and its job elements.
+
+    good: status 200 and a job array with at least one element. `jobs` holds
+    the elements as their original JSON text (null unless status is 200).
+    This is the one parse of the list bodies; the cutoff, the normalisers and
+    the URL dedup all read this narrow frame.
+    """
+    pages = src.daily_lists(feed_pages, ok_only=False)
+    jobs = F.when(F.col("status") == 200, src.job_array_text(F.col("body"), F.col("source")))
+    return pages.select(
+        "response_id", "run_id", "source", "board", "page", "status", jobs.alias("jobs"),
+    ).withColumn("good", F.coalesce((F.col("status") == 200) & (F.size("jobs") > 0), F.lit(False)))
+
+
+def parsed_elements(parsed: DataFrame, source: str) -> DataFrame:
+    """Job elements of one feed's successful list pages, from the parsed frame."""
+    return parsed.filter((F.col("source") == source) & (F.col("status") == 200)).select(
+        "response_id", "run_id", "source", "board", "page",
+        F.posexplode("jobs").alias("pos", "job_json"),
+    ).withColumn("pos", F.col("pos").cast("int"))
+
+
 # -- paged feeds --------------------------------------------------------------
 
-def paged_feed_cutoff(feed_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def paged_feed_cutoff(feed_pages: DataFrame, settings: Settings = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
     """Good pages of each paged fetch before its first failed, empty or missing page, up to the cap.
 
     A fetch is (run_id, source, board). The cutoff is the smallest of: the
@@ -170,10 +195,9 @@ def paged_feed_cutoff(feed_pages: DataFrame, settings: Settings = DEFAULT) -> Da
     cap = F.lit(None).cast("int")
     for s, c in caps.items():
         cap = F.when(F.col("source") == s, F.lit(c)).otherwise(cap)
-    pages = src.daily_lists(feed_pages, ok_only=False).filter(F.col("source").isin(*caps)).select(
-        "response_id", "run_id", "source", "board", "page",
-        ((F.col("status") == 200) & (src.body_state(F.col("body"), F.col("source")) == "ok")).alias("good"),
-        cap.alias("cap"),
+    parsed = parse_lists(feed_pages) if parsed is None else parsed
+    pages = parsed.filter(F.col("source").isin(*caps)).select(
+        "response_id", "run_id", "source", "board", "page", "good", cap.alias("cap"),
     )
     fetch = ["run_id", "source", "board"]
     # First page number with no row: the smallest p + 1 over present pages p whose
@@ -255,25 +279,27 @@ def relevant(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return df.filter(rules.relevant_title(F.col("title"), settings))
 
 
-def feed_postings(feed_pages: DataFrame, settings: Settings = DEFAULT, greenhouse_pages: DataFrame | None = None) -> dict[str, DataFrame]:
+def feed_postings(feed_pages: DataFrame, settings: Settings = DEFAULT, greenhouse_pages: DataFrame | None = None,
+                  parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Relevant postings of each feed, ready for the union.
 
+    `parsed` is `parse_lists(feed_pages)`, ideally written once by the caller.
     `greenhouse_pages`, when given, limits Greenhouse to those list responses
     (the daily run passes the watchlisted boards).
     """
-    gh_src = feed_pages if greenhouse_pages is None else greenhouse_pages.unionByName(
-        feed_pages.filter(F.col("kind") == "detail")
-    )
-    gh = relevant(normalize_greenhouse(src.job_elements(gh_src, "greenhouse")), settings)
-    gh = attach_job_details(gh, feed_pages)
+    parsed = parse_lists(feed_pages) if parsed is None else parsed
+    gh_el = parsed_elements(parsed, "greenhouse")
+    if greenhouse_pages is not None:
+        gh_el = gh_el.join(greenhouse_pages.select("response_id"), "response_id", "left_semi")
+    gh = attach_job_details(relevant(normalize_greenhouse(gh_el), settings), feed_pages)
 
-    kept = paged_feed_cutoff(feed_pages, settings).select("response_id")
+    kept = paged_feed_cutoff(feed_pages, settings, parsed).select("response_id")
     paged = {}
     for name, fn in (("himalayas", normalize_himalayas), ("wfhng", normalize_wfhng)):
-        p = relevant(fn(src.job_elements(feed_pages, name), settings), settings).join(kept, "response_id", "left_semi")
+        p = relevant(fn(parsed_elements(parsed, name), settings), settings).join(kept, "response_id", "left_semi")
         survivors = dedup_by_url(p).select("response_id", "pos")
         paged[name] = p.join(survivors, ["response_id", "pos"], "left_semi")
-    rem = relevant(normalize_remotive(src.job_elements(feed_pages, "remotive"), settings), settings)
+    rem = relevant(normalize_remotive(parsed_elements(parsed, "remotive"), settings), settings)
     return {"greenhouse": gh, "himalayas": paged["himalayas"], "wfhng": paged["wfhng"], "remotive": rem}
 
 

@@ -104,33 +104,25 @@ def upsert_raw_jobs(
     return conform(stored, RAW_JOBS).unionByName(conform(new_rows, RAW_JOBS))
 
 
-def load_outcomes(checked: DataFrame, raw_jobs: DataFrame) -> DataFrame:
-    """Per distinct sighting: 'skipped', 'updated' or 'inserted', counted truly.
+def run_counters(checked: DataFrame, raw_jobs: DataFrame, stage: str = "load") -> DataFrame:
+    """(stage, outcome, n) for inserted, updated and skipped, each present even at 0.
 
     A loadable sighting inserts when its hash is new and it is the hash's first
-    sighting; every other loadable sighting updates. So per new hash exactly
-    one sighting inserts, and the counts need only an aggregate per hash.
+    sighting; every other loadable sighting updates. So one aggregate per hash
+    (invalid sightings form the null-hash group) and one join with the stored
+    hashes give all three counts from a single pass over the sightings.
     """
-    valid = checked.filter(F.col("reason").isNull())
-    per_hash = valid.groupBy("job_hash").agg(F.count(F.lit(1)).alias("n"))
+    per_hash = checked.groupBy("job_hash").agg(F.count(F.lit(1)).alias("n"))
     known = raw_jobs.select("job_hash").withColumn("_known", F.lit(True))
     h = per_hash.join(known, "job_hash", "left")
-    return h.select(
-        F.when(F.col("_known"), F.lit(0)).otherwise(F.lit(1)).alias("inserted"),
-        F.when(F.col("_known"), F.col("n")).otherwise(F.col("n") - 1).alias("updated"),
-    )
-
-
-def run_counters(checked: DataFrame, raw_jobs: DataFrame, stage: str = "load") -> DataFrame:
-    """(stage, outcome, n) for inserted, updated and skipped; each present even at 0."""
-    per_hash = load_outcomes(checked, raw_jobs).agg(
-        F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce(F.sum("updated"), F.lit(0)).cast("bigint").alias("updated"),
+    valid = F.col("job_hash").isNotNull()
+    new_hash = valid & F.col("_known").isNull()
+    totals = h.agg(
+        F.coalesce(F.sum(F.when(new_hash, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("inserted"),
+        F.coalesce(F.sum(F.when(valid, F.col("n") - F.when(new_hash, 1).otherwise(0))), F.lit(0)).cast("bigint").alias("updated"),
+        F.coalesce(F.sum(F.when(~valid, F.col("n"))), F.lit(0)).cast("bigint").alias("skipped"),
     )
-    skipped = checked.agg(F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("skipped"))
-    # Two one-row aggregates side by side: a join on a constant key of one row each.
-    wide = per_hash.withColumn("_k", F.lit(1)).join(skipped.withColumn("_k", F.lit(1)), "_k")
-    return wide.select(
+    return totals.select(
         F.lit(stage).alias("stage"),
         F.explode(F.array(
             F.struct(F.lit("inserted").alias("outcome"), F.col("inserted").alias("n")),

@@ -20,7 +20,7 @@ from jobsift.operators import companies, digest, feeds, marts, merge
 from jobsift.operators.postings import distinct_sightings
 from jobsift.plans.state import RUN_AT, clean_step, score_step
 from jobsift.sources import tables
-from jobsift.sources.tables import TableSet, read_version, shared_dir, write_version
+from jobsift.sources.tables import TableSet, materialize, read_version, shared_dir, write_version
 from jobsift.streaming.streams import read_stream, run_to_completion
 
 # Feed sightings have no arrival id: arrival order is (run, feed rank, board,
@@ -35,7 +35,8 @@ def feed_sightings(feed_pages: DataFrame, board_slugs: DataFrame) -> DataFrame:
     gh_pages = feed_pages.filter((F.col("source") == "greenhouse") & (F.col("kind") == "list")).join(
         watch, "response_id", "left_semi"
     )
-    union = feeds.union_feeds(feeds.feed_postings(feed_pages, greenhouse_pages=gh_pages))
+    parsed = materialize(feed_pages.sparkSession, feeds.parse_lists(feed_pages), "parsed-lists")
+    union = feeds.union_feeds(feeds.feed_postings(feed_pages, greenhouse_pages=gh_pages, parsed=parsed))
     return union.select(
         "*",
         F.struct("run_id", "source_rank", "board", "page", "pos").alias(FEED_ORDER),

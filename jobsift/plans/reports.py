@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import digest, marts, scoring
-from jobsift.sources.tables import TableSet
+from jobsift.sources.tables import TableSet, shared_dir
 
 # Scheduled time of the digest run the bundled tables describe (UTC).
 DIGEST_AS_OF = "2026-11-29 06:00:00"
@@ -221,7 +221,12 @@ SELECT audience, rank, id, ranking_score FROM (
 """
 
 
-def render_digests(spark: SparkSession, tables_dir: str, as_of: str = DIGEST_AS_OF) -> DataFrame:
+def render_digests(spark: SparkSession, tables_dir: str, as_of: str = DIGEST_AS_OF,
+                   outbox_dir: str | None = None) -> DataFrame:
+    """Writes the outbox, keyed by (digest_date, audience), and returns its rows for as_of."""
     routed, audiences = _routed(spark, tables_dir, as_of)
     top = digest.digest_top_jobs(routed)
-    return digest.render_digests(routed, top, audiences, as_of)
+    outbox = digest.render_digests(routed, top, audiences, as_of)
+    path = outbox_dir or shared_dir(spark, "outbox")
+    digest.write_outbox(outbox, path)
+    return outbox

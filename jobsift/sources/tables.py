@@ -72,9 +72,9 @@ SCHEMAS: dict[str, StructType] = {
     "rubric_terms": RUBRIC_TERMS,
 }
 
-# Column defaults applied when a row is inserted without them.
-JOBS_DEFAULTS = {"ranking_score": 0.0, "is_active": True}
-RAW_JOBS_DEFAULTS = {"is_processed": False}
+# Column defaults applied when a row is inserted without them ("now" is the write time).
+JOBS_DEFAULTS = {"ranking_score": 0.0, "is_active": True, "created_at": "now", "updated_at": "now"}
+RAW_JOBS_DEFAULTS = {"is_processed": False, "scraped_at": "now"}
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -110,16 +110,18 @@ class TableSet:
 
 
 def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
-    """Project `df` onto `schema`: missing columns take their default or null."""
+    """Project `df` onto `schema`; a missing or null value takes its column default, if any."""
     defaults = defaults or {}
     cols = []
     for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        elif f.name in defaults:
-            cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        default = None
+        if f.name in defaults:
+            v = defaults[f.name]
+            default = F.current_timestamp() if v == "now" else F.lit(v)
+        value = F.col(f.name) if f.name in df.columns else F.lit(None)
+        if default is not None:
+            value = F.coalesce(value, default)
+        cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
@@ -136,6 +138,18 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh shared folder and read it back.
+
+    Used where several branches of one job consume the same costly result
+    (such as parsed feed bodies): they scan the written table instead of each
+    recomputing it, and lineage is cut there.
+    """
+    path = shared_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_version(df: DataFrame, table_root: str, version: str, partition_cols: list[str] | None = None) -> str:
     """Write `df` as version `version` of a table and return the version's path.
 
