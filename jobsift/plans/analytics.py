@@ -21,6 +21,15 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_arrivals_report(TableSet(spark, tables_dir).postings)
 
 
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT source, CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS scrape_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(landed_at AT TIME ZONE 'UTC' AS DATE) > CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) AS n_late,
+       max(epoch_us(landed_at) - epoch_us(scraped_at)) / 3600000000.0 AS max_delay_hours
+FROM (SELECT DISTINCT * FROM postings)
+GROUP BY ALL
+"""
+
+
 def approx_posting_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_posting_lag_quantiles(TableSet(spark, tables_dir).postings)
 

@@ -80,6 +80,14 @@ WHERE is_active AND ranking_score >= 45 AND lower(experience_level) IN ('junior'
 """
 
 
+FLAG_UNRESTRICTED_SQL = """
+SELECT id, coalesce(lower(location) = 'remote' OR contains(lower(location), 'africa friendly')
+                    OR contains(lower(location), 'worldwide') OR contains(lower(location), 'anywhere')
+                    OR contains(lower(location), 'global'), false) AS unrestricted
+FROM jobs
+"""
+
+
 def job_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return marts.job_cards(t.jobs, t.raw_jobs)
@@ -89,6 +97,19 @@ def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.overview_kpis(TableSet(spark, tables_dir).jobs)
 
 
+OVERVIEW_KPIS_SQL = """
+SELECT count(DISTINCT company_name) AS companies,
+       count(*) AS total,
+       count(*) FILTER (WHERE ranking_score >= 45 AND lower(experience_level) IN ('junior', 'mid')) AS matched,
+       count(*) FILTER (WHERE ranking_score >= 60) AS strong,
+       count(*) FILTER (WHERE beginner_friendly) AS entry_level,
+       count(*) FILTER (WHERE lower(location) = 'remote' OR contains(lower(location), 'africa friendly')
+                        OR contains(lower(location), 'worldwide') OR contains(lower(location), 'anywhere')
+                        OR contains(lower(location), 'global')) AS unrestricted
+FROM jobs WHERE is_active
+"""
+
+
 def score_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return scoring.score_skills(t.jobs, t.raw_jobs, Rubric.from_frame(t.rubric_terms))
@@ -145,6 +166,21 @@ def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.top_companies(TableSet(spark, tables_dir).jobs)
 
 
+TOP_COMPANIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY job_count DESC, company_name) AS INTEGER) AS rank,
+       company_name, job_count, avg_score
+FROM (
+  SELECT company_name, count(*) AS job_count, avg(ranking_score) AS avg_score
+  FROM jobs
+  WHERE is_active AND ranking_score >= 45 AND lower(experience_level) IN ('junior', 'mid')
+    AND company_name IS NOT NULL AND company_name <> 'unknown'
+  GROUP BY company_name
+)
+ORDER BY job_count DESC, company_name
+LIMIT 8
+"""
+
+
 def share_of_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     rubric = Rubric.from_frame(t.rubric_terms)
@@ -158,6 +194,22 @@ def role_level_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.role_level_matrix(t.jobs, Rubric.from_frame(t.rubric_terms))
 
 
+# Role of a title: the first role by role_order with a title term in it, else the first role.
+ROLE_LEVEL_MATRIX_SQL = """
+WITH roles AS (SELECT DISTINCT role, role_order FROM rubric_terms),
+titled AS (
+  SELECT j.id, j.experience_level,
+         coalesce((SELECT r.role FROM rubric_terms r
+                   WHERE r.kind = 'title' AND contains(lower(j.title), r.term)
+                   ORDER BY r.role_order, r.role LIMIT 1),
+                  (SELECT role FROM roles ORDER BY role_order, role LIMIT 1)) AS role_type
+  FROM jobs j WHERE j.is_active
+)
+SELECT role_type, lower(coalesce(experience_level, '')) AS level, count(*) AS n_jobs
+FROM titled GROUP BY ALL
+"""
+
+
 def weekly_new_jobs_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return marts.weekly_new_jobs_trend(t.jobs, Rubric.from_frame(t.rubric_terms))

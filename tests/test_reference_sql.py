@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from jobsift.plans import reports
+from jobsift.plans import analytics, reports
 from tests import bruteforce as bf
 
 CASES = [
@@ -17,6 +17,11 @@ CASES = [
     (reports.recent_matches, reports.RECENT_MATCHES_SQL),
     (reports.route_digests, reports.ROUTE_DIGESTS_SQL),
     (reports.digest_top_jobs, reports.DIGEST_TOP_JOBS_SQL),
+    (reports.flag_unrestricted, reports.FLAG_UNRESTRICTED_SQL),
+    (reports.overview_kpis, reports.OVERVIEW_KPIS_SQL),
+    (reports.top_companies, reports.TOP_COMPANIES_SQL),
+    (reports.role_level_matrix, reports.ROLE_LEVEL_MATRIX_SQL),
+    (analytics.late_arrivals_report, analytics.LATE_ARRIVALS_REPORT_SQL),
 ]
 TABLES = ["jobs", "raw_jobs", "postings", "audiences", "rubric_terms", "feed_pages", "board_slugs"]
 
