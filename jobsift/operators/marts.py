@@ -121,9 +121,18 @@ def browse_jobs(jobs: DataFrame, settings: Settings = DEFAULT, **facets) -> Data
     )
 
 
-def job_cards(jobs: DataFrame, raw_jobs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Ordered tags, salary label, whole-number score and featured flag per active job."""
-    j = with_raw_description(active(jobs), raw_jobs)
+def job_cards(jobs: DataFrame, raw_jobs: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Ordered tags, salary label, whole-number score and featured flag per active job.
+
+    With `raw_jobs` the visa flag is computed from the raw description; without
+    it, `jobs` must be the dashboard base, which carries the flag already.
+    """
+    if raw_jobs is None:
+        j = active(jobs)
+        visa = F.col("visa_warning")
+    else:
+        j = with_raw_description(active(jobs), raw_jobs)
+        visa = rules.visa_warning("raw_description", settings)
     level = F.col("experience_level")
     has_salary = (
         F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
@@ -133,7 +142,7 @@ def job_cards(jobs: DataFrame, raw_jobs: DataFrame, settings: Settings = DEFAULT
         F.when(level.isNull() | (level == ""), F.lit("N/A")).otherwise(level),
         F.when(rules.unrestricted("location", settings), F.lit("Unrestricted")),
         F.when(F.col("beginner_friendly"), F.lit("Entry-level")),
-        F.when(rules.visa_warning("raw_description", settings), F.lit("Verify")),
+        F.when(visa, F.lit("Verify")),
     ))
     label = F.when(
         has_salary,

@@ -69,6 +69,30 @@ def jobs_with_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.jobs_with_description(t.jobs, t.raw_jobs)
 
 
+def dashboard(spark: SparkSession, tables_dir: str, **facets) -> dict[str, DataFrame]:
+    """Every dashboard panel for one set of facets.
+
+    Active jobs are joined to their raw description once; the two flags that
+    need the description are computed and the text dropped, and that narrow
+    frame is persisted for all panels (the caller unpersists `base` when done).
+    Skill demand reads the descriptions again, as it needs the text itself.
+    """
+    t = TableSet(spark, tables_dir)
+    base = marts.dashboard_base(t.jobs, t.raw_jobs).persist()
+    rubric = Rubric.from_frame(t.rubric_terms)
+    skills = marts.skills_in_demand(t.jobs, t.raw_jobs, rubric)
+    companies = marts.top_companies(base)
+    return {
+        "base": base,
+        "browse": marts.browse_jobs(base, **facets),
+        "cards": marts.job_cards(base),
+        "kpis": marts.overview_kpis(base),
+        "skills": skills,
+        "companies": companies,
+        "share": marts.share_of_leader(skills, companies),
+    }
+
+
 def browse_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.browse_jobs(TableSet(spark, tables_dir).jobs)
 
