@@ -265,3 +265,22 @@ def weekly_skill_demand(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric) ->
         .groupBy("week_start", "skill")
         .agg(F.count(F.lit(1)).alias("job_count"))
     )
+
+
+def salary_bands_by_level(jobs: DataFrame) -> DataFrame:
+    """What each seniority pays: salary ranges per level and currency over active jobs.
+
+    Jobs count when both bounds are set and non-zero; levels are lower-cased
+    ('' for null). Currencies are never mixed or converted. The median of the
+    upper bound is approximate (rank error 1/10,000).
+    """
+    paid = active(jobs).filter(
+        F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
+        & (F.col("salary_min") != 0.0) & (F.col("salary_max") != 0.0)
+    )
+    return paid.groupBy(lower_or_empty("experience_level").alias("level"), "salary_currency").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.min("salary_min").alias("low"),
+        F.percentile_approx("salary_max", 0.5, 10_000).alias("median_max"),
+        F.max("salary_max").alias("high"),
+    )

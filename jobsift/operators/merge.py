@@ -30,7 +30,7 @@ from jobsift.functions.rubric import Rubric
 from jobsift.functions.salary import parse_salary
 from jobsift.operators.digest import ts_literal
 from jobsift.operators.scoring import total_score, with_raw_description
-from jobsift.sources.tables import JOBS, RAW_JOBS, conform
+from jobsift.sources.tables import JOBS, RAW_JOBS, broadcast_if_small, conform
 
 PAYLOAD = ["source", "title", "company", "location", "salary_raw", "skills_raw", "description", "url", "posted_at"]
 
@@ -40,7 +40,7 @@ def _scalar(df: DataFrame, expr: Column):
     return df.agg(expr.alias("v")).first()["v"]
 
 
-def checked_sightings(sightings: DataFrame, order_key: str = "arrival_id", settings: Settings = DEFAULT) -> DataFrame:
+def checked_sightings(sightings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sightings with `reason` (null when loadable) and `job_hash` (loadable rows only)."""
     reason = rules.invalid_reason("title", "company", "url", "salary_raw", settings)
     return sightings.withColumn("reason", reason).withColumn(
@@ -82,8 +82,11 @@ def upsert_raw_jobs(
     """
     id_key = id_key or order_key
     at = ts_literal(run_at)
-    checked = checked_sightings(sightings, order_key, settings)
+    checked = checked_sightings(sightings, settings)
     seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
+    # A day's sighted hashes are usually far fewer than the stored table: broadcast
+    # them when their count allows, so the wide stored rows are not shuffled.
+    seen = broadcast_if_small(seen)
 
     stored = raw_jobs.join(seen, "job_hash", "left").select(
         *[F.col(c) for c in raw_jobs.columns if c not in ("scraped_at", "is_processed")],
@@ -228,7 +231,11 @@ def score_pending_jobs(jobs: DataFrame, raw_jobs: DataFrame, rubric: Rubric, run
     at = ts_literal(run_at)
     pending = jobs.filter(F.col("ranking_score") == F.lit(0.0))
     done = jobs.filter(~(F.col("ranking_score") == F.lit(0.0)) | F.col("ranking_score").isNull())
-    scored = with_raw_description(pending, raw_jobs).select(
+    # Only the raw rows of unscored jobs are needed: filter the raw table against
+    # their (broadcast, when small) hashes before the join.
+    wanted = broadcast_if_small(pending.select("job_hash").distinct())
+    raw_needed = raw_jobs.select("job_hash", "description").join(wanted, "job_hash", "left_semi")
+    scored = with_raw_description(pending, raw_needed).select(
         *[c for c in jobs.columns if c not in ("ranking_score", "updated_at")],
         total_score(rubric, settings).alias("ranking_score"),
         at.alias("updated_at"),

@@ -47,7 +47,7 @@ def feed_sightings(feed_pages: DataFrame, board_slugs: DataFrame) -> DataFrame:
 def ingest_feeds(spark: SparkSession, feed_pages: DataFrame, raw_jobs: DataFrame, board_slugs: DataFrame,
                  run_at: str, run_dir: str) -> dict[str, DataFrame]:
     sightings = feed_sightings(feed_pages, board_slugs).persist()
-    checked = merge.checked_sightings(sightings, FEED_ORDER)
+    checked = merge.checked_sightings(sightings)
     checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "source", "reason").write.mode(
         "overwrite"
     ).parquet(f"{run_dir}/quarantine/sightings")

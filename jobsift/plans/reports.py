@@ -9,7 +9,6 @@ bundled tables describe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import digest, marts, scoring
@@ -244,6 +243,10 @@ def weekly_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.weekly_skill_demand(t.jobs, t.raw_jobs, Rubric.from_frame(t.rubric_terms))
 
 
+def salary_bands_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.salary_bands_by_level(TableSet(spark, tables_dir).jobs)
+
+
 # -- digest -----------------------------------------------------------------
 
 def recent_matches(spark: SparkSession, tables_dir: str, as_of: str = DIGEST_AS_OF) -> DataFrame:

@@ -138,6 +138,22 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Largest number of rows of a narrow key frame (one or two short columns) that
+# is broadcast to every executor: about 100-200 MB of hashes.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only if it holds at most `max_rows` rows.
+
+    The count is one small job over a narrow frame. Above the bound the frame
+    is returned unmarked and the join falls back to a shuffle join (with AQE
+    free to re-plan it at runtime).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to a fresh shared folder and read it back.
 

@@ -1,6 +1,5 @@
 """Table-driven rule cases: each row is an input and the expected outputs."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
