@@ -138,6 +138,52 @@ def score_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_skills(t.jobs, t.raw_jobs, Rubric.from_frame(t.rubric_terms))
 
 
+# Shared pieces of the rubric statements: each job's role and raw description.
+_JOB_ROLE_CTE = """
+roles AS (SELECT DISTINCT role, role_order FROM rubric_terms),
+job_role AS (
+  SELECT j.id, j.job_hash, j.title, j.is_active, j.created_at,
+         coalesce((SELECT r.role FROM rubric_terms r
+                   WHERE r.kind = 'title' AND contains(lower(j.title), r.term)
+                   ORDER BY r.role_order, r.role LIMIT 1),
+                  (SELECT role FROM roles ORDER BY role_order, role LIMIT 1)) AS role_type,
+         coalesce(rj.description, '') AS d
+  FROM jobs j LEFT JOIN raw_jobs rj ON rj.job_hash = j.job_hash
+),
+skill_rows AS (SELECT DISTINCT role, kind, term, points FROM rubric_terms WHERE kind IN ('priority', 'skill'))
+"""
+
+SCORE_SKILLS_SQL = "WITH " + _JOB_ROLE_CTE + """
+SELECT jr.id,
+       CAST(CASE WHEN jr.d = '' THEN 0
+                 ELSE least(40, coalesce((SELECT sum(s.points) FROM skill_rows s
+                                          WHERE s.role = jr.role_type
+                                            AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)), 0))
+            END AS INTEGER) AS skill_points
+FROM job_role jr
+"""
+
+MATCH_JOB_SKILLS_SQL = "WITH " + _JOB_ROLE_CTE + """
+SELECT DISTINCT jr.id, s.term AS skill
+FROM job_role jr JOIN skill_rows s
+  ON s.role = jr.role_type AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)
+WHERE jr.is_active
+"""
+
+SKILLS_IN_DEMAND_SQL = "WITH " + _JOB_ROLE_CTE + """,
+pairs AS (
+  SELECT DISTINCT jr.id, s.term AS skill
+  FROM job_role jr JOIN skill_rows s
+    ON s.role = jr.role_type AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)
+  WHERE jr.is_active
+)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, skill) AS INTEGER) AS rank, skill, count(*) AS job_count
+FROM pairs GROUP BY skill
+ORDER BY job_count DESC, skill
+LIMIT 8
+"""
+
+
 def score_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_experience(TableSet(spark, tables_dir).jobs)
 
@@ -170,6 +216,33 @@ FROM jobs
 """
 
 
+RANKING_SCORE_SQL = "WITH " + _JOB_ROLE_CTE + """,
+skills AS (
+  SELECT jr.id,
+         CASE WHEN jr.d = '' THEN 0
+              ELSE least(40, coalesce((SELECT sum(s.points) FROM skill_rows s
+                                       WHERE s.role = jr.role_type
+                                         AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)), 0))
+         END AS p
+  FROM job_role jr
+)
+SELECT j.id, CAST(sk.p
+       + CASE WHEN j.experience_level IS NULL OR j.experience_level = '' THEN 25
+              WHEN lower(j.experience_level) = 'intern' THEN 20
+              WHEN lower(j.experience_level) = 'junior' THEN 30
+              WHEN lower(j.experience_level) = 'mid' THEN 25
+              WHEN lower(j.experience_level) = 'senior' THEN 10
+              WHEN lower(j.experience_level) = 'manager' THEN 0
+              ELSE 15 END
+       + least((CASE WHEN j.salary_min IS NOT NULL AND j.salary_max IS NOT NULL
+                          AND j.salary_min <> 0 AND j.salary_max <> 0 THEN 10 ELSE 0 END)
+             + (CASE WHEN j.url IS NOT NULL AND j.url <> '' THEN 5 ELSE 0 END)
+             + (CASE WHEN j.source = 'greenhouse' THEN 10 WHEN j.source = 'himalayas' THEN 8 ELSE 5 END)
+             + (CASE WHEN j.is_remote THEN 5 ELSE 0 END), 30) AS DOUBLE) AS score
+FROM jobs j JOIN skills sk ON sk.id = j.id
+"""
+
+
 def ranking_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return scoring.ranking_score(t.jobs, t.raw_jobs, Rubric.from_frame(t.rubric_terms))

@@ -48,3 +48,18 @@ def classify_role(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_sightings_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.invalid_sightings_by_reason(TableSet(spark, tables_dir).postings)
+
+
+INVALID_SIGHTINGS_BY_REASON_SQL = """
+WITH s AS (SELECT DISTINCT arrival_id, source, title, company, url, salary_raw FROM postings),
+r AS (
+  SELECT source,
+         CASE WHEN title IS NULL OR title = '' THEN 'missing_title'
+              WHEN company IS NULL OR company = '' THEN 'missing_company'
+              WHEN url IS NULL OR url = '' THEN 'missing_url'
+              WHEN length(title) > 255 OR length(company) > 255 OR length(url) > 500
+                   OR coalesce(length(salary_raw), 0) > 255 THEN 'too_long' END AS reason
+  FROM s
+)
+SELECT source, reason, count(*) AS n FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from jobsift.plans import analytics, reports
+from jobsift.plans import analytics, companies, reports, sightings
 from tests import bruteforce as bf
 
 CASES = [
@@ -22,6 +22,12 @@ CASES = [
     (reports.top_companies, reports.TOP_COMPANIES_SQL),
     (reports.role_level_matrix, reports.ROLE_LEVEL_MATRIX_SQL),
     (analytics.late_arrivals_report, analytics.LATE_ARRIVALS_REPORT_SQL),
+    (reports.score_skills, reports.SCORE_SKILLS_SQL),
+    (reports.ranking_score, reports.RANKING_SCORE_SQL),
+    (reports.match_job_skills, reports.MATCH_JOB_SKILLS_SQL),
+    (reports.skills_in_demand, reports.SKILLS_IN_DEMAND_SQL),
+    (companies.clean_company_slugs, companies.CLEAN_COMPANY_SLUGS_SQL),
+    (sightings.invalid_sightings_by_reason, sightings.INVALID_SIGHTINGS_BY_REASON_SQL),
 ]
 TABLES = ["jobs", "raw_jobs", "postings", "audiences", "rubric_terms", "feed_pages", "board_slugs"]
 
