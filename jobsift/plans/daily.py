@@ -53,7 +53,7 @@ def ingest_feeds(spark: SparkSession, feed_pages: DataFrame, raw_jobs: DataFrame
     ).parquet(f"{run_dir}/quarantine/sightings")
     merge.run_counters(checked, raw_jobs).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
     merged = merge.upsert_raw_jobs(sightings, raw_jobs, run_at, order_key=FEED_ORDER, id_key=FEED_ID)
-    path = write_version(merged, f"{run_dir}/raw_jobs", "1")
+    path = write_version(merged, f"{run_dir}/raw_jobs", "1", tables.RAW_JOBS_PARTITIONS)
     sightings.unpersist()
     return {"raw_jobs": read_version(spark, path, "raw_jobs"), "counters": spark.read.parquet(f"{run_dir}/counters/load")}
 
@@ -122,12 +122,12 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str
         # Run time of the batch: its latest landing time, formatted in UTC by Spark.
         run_at = batch.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
         if run_at is None:
-            write_version(state("raw_jobs", batch_id), f"{out}/state/raw_jobs", str(batch_id))
+            write_version(state("raw_jobs", batch_id), f"{out}/state/raw_jobs", str(batch_id), tables.RAW_JOBS_PARTITIONS)
             write_version(state("jobs", batch_id), f"{out}/state/jobs", str(batch_id))
             return
         res = process_postings(spark, batch, state("raw_jobs", batch_id), state("jobs", batch_id), rubric,
                                run_at, f"{out}/batches/{batch_id}")
-        write_version(res["raw_jobs"], f"{out}/state/raw_jobs", str(batch_id))
+        write_version(res["raw_jobs"], f"{out}/state/raw_jobs", str(batch_id), tables.RAW_JOBS_PARTITIONS)
         write_version(res["jobs"], f"{out}/state/jobs", str(batch_id))
 
     run_to_completion(stream, handle, f"{out}/_checkpoint")
@@ -155,7 +155,7 @@ def replay_day(spark: SparkSession, batch: DataFrame, raw_jobs: DataFrame, jobs:
     if lo is None:
         return raw_jobs, jobs, raw_max, jobs_max
     merged = merge.upsert_raw_jobs(batch, raw_jobs, run_at, max_id=raw_max, base=lo)
-    raw_path = write_version(merged, f"{day_dir}/raw_jobs", "1")
+    raw_path = write_version(merged, f"{day_dir}/raw_jobs", "1", tables.RAW_JOBS_PARTITIONS)
     merged = read_version(spark, raw_path, "raw_jobs")
     new_raw_max = raw_max + 1 + (hi - lo)
     # Job ids: jobs_max + 1 + raw id, unique because each raw row yields at most one job.

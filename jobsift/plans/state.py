@@ -26,7 +26,7 @@ def load_postings(spark: SparkSession, postings: DataFrame, raw_jobs: DataFrame,
     sightings = distinct_sightings(postings)
     checked = merge.checked_sightings(sightings).persist()
     merged = merge.upsert_raw_jobs(sightings, raw_jobs, run_at)
-    path = write_version(merged, f"{run_dir}/raw_jobs", "1")
+    path = write_version(merged, f"{run_dir}/raw_jobs", "1", tables.RAW_JOBS_PARTITIONS)
     checked.filter(F.col("reason").isNotNull()).select("arrival_id", "source", "reason").write.mode("overwrite").parquet(
         f"{run_dir}/quarantine/sightings"
     )
@@ -58,7 +58,7 @@ def clean_step(spark: SparkSession, raw_jobs: DataFrame, jobs: DataFrame, run_at
     merge.clean_counters(outcomes).write.mode("overwrite").parquet(f"{run_dir}/counters/clean")
     appended = merge.clean_jobs(raw_jobs, jobs, run_at)
     jobs_path = write_version(tables.conform(jobs, tables.JOBS).unionByName(appended), f"{run_dir}/jobs", "1")
-    raw_path = write_version(merge.mark_processed(raw_jobs), f"{run_dir}/raw_jobs_marked", "1")
+    raw_path = write_version(merge.mark_processed(raw_jobs), f"{run_dir}/raw_jobs_marked", "1", tables.RAW_JOBS_PARTITIONS)
     return {
         "jobs": read_version(spark, jobs_path, "jobs"),
         "raw_jobs": read_version(spark, raw_path, "raw_jobs"),

@@ -72,6 +72,10 @@ SCHEMAS: dict[str, StructType] = {
     "rubric_terms": RUBRIC_TERMS,
 }
 
+# raw_jobs versions are partitioned by is_processed, so the cleaning step reads
+# only the pending rows (a fifth of the table) through partition pruning.
+RAW_JOBS_PARTITIONS = ["is_processed"]
+
 # Column defaults applied when a row is inserted without them ("now" is the write time).
 JOBS_DEFAULTS = {"ranking_score": 0.0, "is_active": True, "created_at": "now", "updated_at": "now"}
 RAW_JOBS_DEFAULTS = {"is_processed": False, "scraped_at": "now"}
