@@ -157,6 +157,8 @@ DESCRIPTION_CASES = [
     ("<!-- x --><script>var a = '<p>';</script><style>p{}</style><p> A &amp B </p>", "A & B", False, False),
     ("  plain   text  ", "plain   text", False, False),
     ("<p>&copy; 2026 &middot; caf&eacute;</p><p>&#8212;&#x41;</p>", "© 2026 · café —A", False, False),
+    ("<p>&AMP; &COPY; &LT;b&GT;</p><SCRIPT>x</SCRIPT>", "& © <b>", False, False),
+    ("R&D &amp legal & co", "R&D & legal & co", False, False),
 ]
 
 
