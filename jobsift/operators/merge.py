@@ -107,6 +107,44 @@ def upsert_raw_jobs(
     return conform(stored, RAW_JOBS).unionByName(conform(new_rows, RAW_JOBS))
 
 
+def load_into_store(
+    sightings: DataFrame,
+    state: DataFrame,
+    run_at: str,
+    order_key: str = "arrival_id",
+    id_key: str | None = None,
+    settings: Settings = DEFAULT,
+    max_id: int | None = None,
+    base: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The same load as `upsert_raw_jobs`, against the narrow state of a payload/state store.
+
+    Returns (next state, payload rows of the new hashes). Only the narrow state
+    meets the sighted hashes; payloads are never read or rewritten.
+    """
+    id_key = id_key or order_key
+    at = ts_literal(run_at)
+    checked = checked_sightings(sightings, settings)
+    seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
+    seen = broadcast_if_small(seen)
+    refreshed = state.join(seen, "job_hash", "left").select(
+        "job_hash", "id",
+        F.when(F.col("_seen"), at).otherwise(F.col("scraped_at")).alias("scraped_at"),
+        F.when(F.col("_seen"), F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
+    )
+    new = first_payloads(checked, order_key, settings, id_key).join(state.select("job_hash"), "job_hash", "left_anti")
+    if max_id is None:
+        max_id = _scalar(state, F.max("id")) or 0
+    if base is None:
+        base = _scalar(new, F.min(id_key))
+    payloads = new.select(
+        (F.lit(max_id + 1) + F.col(id_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
+        "job_hash", *PAYLOAD,
+    )
+    added = payloads.select("job_hash", "id", at.alias("scraped_at"), F.lit(False).alias("is_processed"))
+    return refreshed.unionByName(added), payloads
+
+
 def run_counters(checked: DataFrame, raw_jobs: DataFrame, stage: str = "load") -> DataFrame:
     """(stage, outcome, n) for inserted, updated and skipped, each present even at 0.
 

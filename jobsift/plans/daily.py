@@ -20,6 +20,7 @@ from jobsift.operators import companies, digest, feeds, marts, merge
 from jobsift.operators.postings import distinct_sightings
 from jobsift.plans.state import RUN_AT, clean_step, score_step
 from jobsift.sources import tables
+from jobsift.sources.store import RawJobsStore
 from jobsift.sources.tables import TableSet, materialize, read_version, shared_dir, write_version
 from jobsift.streaming.streams import read_stream, run_to_completion
 
@@ -58,6 +59,41 @@ def ingest_feeds(spark: SparkSession, feed_pages: DataFrame, raw_jobs: DataFrame
     return {"raw_jobs": read_version(spark, path, "raw_jobs"), "counters": spark.read.parquet(f"{run_dir}/counters/load")}
 
 
+def run_on_store(spark: SparkSession, sightings: DataFrame, store: RawJobsStore, jobs: DataFrame, rubric: Rubric,
+                 run_at: str, run_dir: str, load_id: str, order_key: str = "arrival_id",
+                 id_key: str | None = None) -> dict[str, DataFrame]:
+    """Load, clean, mark and score one batch against a payload/state store.
+
+    Writes: the quarantine and counters, the new payloads (appended), two narrow
+    state versions (after load, after marking) and one jobs version. The wide
+    payload columns are written once per new hash and never rewritten.
+    """
+    checked = merge.checked_sightings(sightings).persist()
+    state_before = store.state()
+    checked.filter(F.col("reason").isNotNull()).select(
+        *[c for c in ("arrival_id", "response_id", "pos") if c in sightings.columns], "source", "reason"
+    ).write.mode("overwrite").parquet(f"{run_dir}/quarantine/sightings")
+    merge.run_counters(checked, state_before).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
+    new_state, new_payloads = merge.load_into_store(sightings, state_before, run_at, order_key, id_key)
+    store.append_payloads(new_payloads, load_id)
+    store.write_state(new_state)
+    checked.unpersist()
+
+    pending = store.view(pending_only=True)
+    merge.clean_counters(merge.pending_outcomes(pending, jobs).select("id", "outcome")).write.mode(
+        "overwrite").parquet(f"{run_dir}/counters/clean")
+    appended = merge.clean_jobs(pending, jobs, run_at)
+    cleaned_path = write_version(tables.conform(jobs, tables.JOBS).unionByName(appended), f"{run_dir}/jobs", "1")
+    cleaned = read_version(spark, cleaned_path, "jobs")
+    store.write_state(merge.mark_processed(store.state()))
+
+    merge.score_counters(cleaned).write.mode("overwrite").parquet(f"{run_dir}/counters/score")
+    descriptions = store.payloads().select("job_hash", "description")
+    scored_path = write_version(merge.score_pending_jobs(cleaned, descriptions, rubric, run_at), f"{run_dir}/jobs_scored", "1")
+    counters = reduce(DataFrame.unionByName, [spark.read.parquet(f"{run_dir}/counters/{s}") for s in ("load", "clean", "score")])
+    return {"jobs": read_version(spark, scored_path, "jobs"), "counters": counters}
+
+
 def daily_feed_ingest(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT) -> DataFrame:
     """raw_jobs after loading every landed daily feed run."""
     t = TableSet(spark, tables_dir)
@@ -75,15 +111,26 @@ def publish(spark: SparkSession, jobs: DataFrame, audiences: DataFrame, run_at:
     digest.write_outbox(digest.render_digests(routed, top, aud, run_at), f"{run_dir}/outbox")
 
 
-def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT) -> DataFrame:
-    """Runs every daily step and returns the per-stage counters."""
+def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT,
+                         store_dir: str | None = None) -> DataFrame:
+    """Runs every daily step and returns the per-stage counters.
+
+    raw_jobs is kept in a payload/state store (`store_dir`; created from the
+    stored table when the folder holds no store yet), so a run appends new
+    payloads and rewrites only the narrow state.
+    """
     t = TableSet(spark, tables_dir)
     run_dir = shared_dir(spark, "daily-run")
-    loaded = ingest_feeds(spark, t.feed_pages, t.raw_jobs, t.board_slugs, run_at, run_dir)
-    cleaned = clean_step(spark, loaded["raw_jobs"], t.jobs, run_at, run_dir)
-    scored = score_step(spark, cleaned["jobs"], cleaned["raw_jobs"], Rubric.from_frame(t.rubric_terms), run_at, run_dir)
-    publish(spark, scored["jobs"], t.audiences, run_at, run_dir)
-    return reduce(DataFrame.unionByName, [loaded["counters"], cleaned["counters"], scored["counters"]])
+    root = store_dir or f"{run_dir}/raw_jobs_store"
+    store = RawJobsStore(spark, root)
+    if store.version < 0:
+        store = RawJobsStore.create(spark, root, t.raw_jobs)
+    sightings = feed_sightings(t.feed_pages, t.board_slugs).persist()
+    res = run_on_store(spark, sightings, store, t.jobs, Rubric.from_frame(t.rubric_terms), run_at, run_dir,
+                       load_id=run_at.replace(" ", "T"), order_key=FEED_ORDER, id_key=FEED_ID)
+    sightings.unpersist()
+    publish(spark, res["jobs"], t.audiences, run_at, run_dir)
+    return res["counters"]
 
 
 # -- incremental --------------------------------------------------------------
