@@ -148,33 +148,37 @@ def process_postings(spark: SparkSession, postings: DataFrame, raw_jobs: DataFra
 
 
 def incremental_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream landed sightings through load, clean and score, one state version per micro-batch.
-
-    Batch N reads the state version N-1 (or the stored tables for N = 0) and
-    writes version N; the run time of a batch is the latest landing time in it.
-    A batch replayed after a restart rewrites its own version from the same
-    input, so the result is the same as an uninterrupted run.
+    """Stream landed sightings through load, clean and score, one step of state per micro-batch.
+
+    raw_jobs lives in a payload/state store: batch N reads state version 2N
+    and writes versions 2N+1 (after load) and 2N+2 (after marking), appends its
+    new payloads as load `batch-N`, and writes jobs version N. The run time of
+    a batch is its latest landing time. A batch replayed after a restart
+    rewrites exactly its own versions from the same input, so the result equals
+    an uninterrupted run.
     """
     t = TableSet(spark, tables_dir)
     out = out_dir or shared_dir(spark, "incremental")
+    root = f"{out}/raw_jobs_store"
     rubric = Rubric.from_frame(t.rubric_terms)
     stream = read_stream(spark, tables_dir, "postings")
 
-    def state(name: str, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return getattr(t, name)
-        return read_version(spark, f"{out}/state/{name}/v={batch_id - 1}", name)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            store = RawJobsStore.create(spark, root, t.raw_jobs)
+            jobs = t.jobs
+        else:
+            store = RawJobsStore(spark, root, version=2 * batch_id)
+            jobs = read_version(spark, f"{out}/state/jobs/v={batch_id - 1}", "jobs")
         # Run time of the batch: its latest landing time, formatted in UTC by Spark.
         run_at = batch.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
         if run_at is None:
-            write_version(state("raw_jobs", batch_id), f"{out}/state/raw_jobs", str(batch_id), tables.RAW_JOBS_PARTITIONS)
-            write_version(state("jobs", batch_id), f"{out}/state/jobs", str(batch_id))
+            store.write_state(store.state())
+            store.write_state(store.state())
+            write_version(jobs, f"{out}/state/jobs", str(batch_id))
             return
-        res = process_postings(spark, batch, state("raw_jobs", batch_id), state("jobs", batch_id), rubric,
-                               run_at, f"{out}/batches/{batch_id}")
-        write_version(res["raw_jobs"], f"{out}/state/raw_jobs", str(batch_id), tables.RAW_JOBS_PARTITIONS)
+        res = run_on_store(spark, distinct_sightings(batch), store, jobs, rubric, run_at,
+                           f"{out}/batches/{batch_id}", load_id=f"batch-{batch_id}")
         write_version(res["jobs"], f"{out}/state/jobs", str(batch_id))
 
     run_to_completion(stream, handle, f"{out}/_checkpoint")
