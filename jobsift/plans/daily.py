@@ -3,8 +3,10 @@
 Daily run: landed feed responses -> watchlisted Greenhouse boards, page
 cutoff, detail join, title filter, URL dedup, union -> validation, hashing,
 first-wins upsert into raw_jobs -> clean into jobs -> mark processed -> score
--> publish stg_jobs and fct_active_jobs -> digest outbox. Each step writes a
-new table version into the run folder, and per-stage counters are collected.
+-> publish stg_jobs and fct_active_jobs -> digest outbox. raw_jobs is kept in a
+payload/state store, so a run appends the new payloads and rewrites only the
+narrow state; jobs gets a new version per step; per-stage counters, the
+quarantine and the outbox are written into the run folder.
 """
 
 from __future__ import annotations
