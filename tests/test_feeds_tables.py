@@ -304,3 +304,28 @@ def test_companies(spark, tables_dir, pages):
     check(companies.watchlist_boards(spark, tables_dir), exp, ["response_id", "run_id", "board", "refresh_run_id"])
 
     check(companies.company_list_io(spark, tables_dir), slugs, ["slug"])
+
+
+def test_board_freshness(spark, tables_dir, pages):
+    from jobsift.plans import companies as cplans
+    checks = relevance_by_run(tables_dir, pages)
+    latest = max(p["run_id"] for p in pages if p["task"] == "refresh")
+    watch = {s for (r, s), (_, m) in checks.items() if r == latest and m > 0}
+    boards = {}
+    for p in pages:
+        if p["task"] == "daily" and p["source"] == "greenhouse" and p["kind"] == "list":
+            b = boards.setdefault(p["board"], {"runs": set(), "ok_runs": set(), "latest": None})
+            b["runs"].add(p["run_id"])
+            arr = bf.job_array("greenhouse", p["body"]) if p["status"] == 200 else None
+            if arr:
+                b["ok_runs"].add(p["run_id"])
+                key = (p["fetched_at"], p["response_id"])
+                if b["latest"] is None or key > b["latest"][0]:
+                    rel = sum(1 for j in arr if isinstance(j, dict) and isinstance(j.get("title"), str) and bf.relevant(j["title"]))
+                    b["latest"] = (key, len(arr), rel)
+    exp = [{"board": k, "n_runs": len(v["runs"]), "n_ok_runs": len(v["ok_runs"]),
+            "last_ok_run": max(v["ok_runs"]) if v["ok_runs"] else None,
+            "total_jobs": v["latest"][1] if v["latest"] else None, "relevant_jobs": v["latest"][2] if v["latest"] else None,
+            "on_watchlist": k in watch} for k, v in boards.items()]
+    check(cplans.board_freshness(spark, tables_dir), exp,
+          ["board", "n_runs", "n_ok_runs", "last_ok_run", "total_jobs", "relevant_jobs", "on_watchlist"])
