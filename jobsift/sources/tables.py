@@ -129,6 +129,14 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
     return df.select(*cols)
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the SparkContext, where the session has one."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for files a job writes, under the cluster's shared storage.
 
@@ -136,7 +144,7 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     warehouse folder, which is the cluster's table storage. Each call names a
     new folder, so concurrent or repeated runs never write over each other.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobsift"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
