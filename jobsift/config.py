@@ -13,8 +13,9 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TitleRules:
-    # Phrases that make a posting title relevant to the service. The settings
-    # list longer phrases too, but each of them contains one of these.
+    # Phrases that make a posting title relevant to the service. Substring
+    # matching means a longer target phrase that contains one of these (such as
+    # "senior data engineer") needs no entry of its own.
     relevant_phrases: tuple[str, ...] = (
         "data engineer",
         "analytics engineer",
