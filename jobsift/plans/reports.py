@@ -285,6 +285,33 @@ def share_of_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SHARE_OF_LEADER_SQL = "WITH " + _JOB_ROLE_CTE + """,
+pairs AS (
+  SELECT DISTINCT jr.id, s.term AS skill
+  FROM job_role jr JOIN skill_rows s
+    ON s.role = jr.role_type AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)
+  WHERE jr.is_active
+),
+skills AS (
+  SELECT 'skills' AS panel, skill AS label, count(*) AS job_count FROM pairs GROUP BY skill
+  ORDER BY job_count DESC, label LIMIT 8
+),
+companies AS (
+  SELECT 'companies' AS panel, company_name AS label, count(*) AS job_count
+  FROM jobs
+  WHERE is_active AND ranking_score >= 45 AND lower(experience_level) IN ('junior', 'mid')
+    AND company_name IS NOT NULL AND company_name <> 'unknown'
+  GROUP BY company_name ORDER BY job_count DESC, label LIMIT 8
+),
+panels AS (SELECT * FROM skills UNION ALL SELECT * FROM companies)
+SELECT panel,
+       CAST(row_number() OVER (PARTITION BY panel ORDER BY job_count DESC, label) AS INTEGER) AS rank,
+       label, job_count,
+       CAST(round_even(100.0 * job_count / max(job_count) OVER (PARTITION BY panel), 0) AS INTEGER) AS share_pct
+FROM panels
+"""
+
+
 def role_level_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return marts.role_level_matrix(t.jobs, Rubric.from_frame(t.rubric_terms))
@@ -306,6 +333,26 @@ FROM titled GROUP BY ALL
 """
 
 
+WEEKLY_NEW_JOBS_TREND_SQL = "WITH " + _JOB_ROLE_CTE + """
+SELECT CAST(date_trunc('week', j.created_at AT TIME ZONE 'UTC') AS DATE) AS week_start, jr.role_type,
+       count(*) AS n_jobs, count(*) FILTER (WHERE j.is_active) AS n_active,
+       avg(j.ranking_score) FILTER (WHERE j.ranking_score <> 0.0) AS avg_score
+FROM jobs j JOIN job_role jr ON jr.id = j.id
+GROUP BY ALL
+"""
+
+WEEKLY_SKILL_DEMAND_SQL = "WITH " + _JOB_ROLE_CTE + """,
+pairs AS (
+  SELECT DISTINCT jr.id, jr.created_at, s.term AS skill
+  FROM job_role jr JOIN skill_rows s
+    ON s.role = jr.role_type AND contains(lower(coalesce(jr.title, '')) || ' ' || lower(jr.d), s.term)
+  WHERE jr.is_active
+)
+SELECT CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE) AS week_start, skill, count(*) AS job_count
+FROM pairs GROUP BY ALL
+"""
+
+
 def weekly_new_jobs_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return marts.weekly_new_jobs_trend(t.jobs, Rubric.from_frame(t.rubric_terms))

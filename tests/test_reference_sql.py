@@ -28,6 +28,9 @@ CASES = [
     (reports.skills_in_demand, reports.SKILLS_IN_DEMAND_SQL),
     (companies.clean_company_slugs, companies.CLEAN_COMPANY_SLUGS_SQL),
     (sightings.invalid_sightings_by_reason, sightings.INVALID_SIGHTINGS_BY_REASON_SQL),
+    (reports.share_of_leader, reports.SHARE_OF_LEADER_SQL),
+    (reports.weekly_new_jobs_trend, reports.WEEKLY_NEW_JOBS_TREND_SQL),
+    (reports.weekly_skill_demand, reports.WEEKLY_SKILL_DEMAND_SQL),
 ]
 TABLES = ["jobs", "raw_jobs", "postings", "audiences", "rubric_terms", "feed_pages", "board_slugs"]
 
