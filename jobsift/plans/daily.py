@@ -198,13 +198,15 @@ def latest_version(spark: SparkSession, table_root: str, name: str) -> DataFrame
 # -- backfill -------------------------------------------------------------------
 
 def replay_day(spark: SparkSession, batch: DataFrame, raw_jobs: DataFrame, jobs: DataFrame, rubric: Rubric,
-               run_at: str, day_dir: str, raw_max: int, jobs_max: int) -> tuple[DataFrame, DataFrame, int, int]:
+               run_at: str, day_dir: str, raw_max: int, jobs_max: int,
+               key_range: tuple[int | None, int | None] | None = None) -> tuple[DataFrame, DataFrame, int, int]:
     """Load, clean, mark and score one day with ids from tracked upper bounds.
 
-    Three Spark jobs per day: the day's key range, and the two table versions.
-    Returns the new raw_jobs and jobs versions and the new id bounds.
+    `key_range` is the batch's (smallest, largest) arrival_id when the caller
+    knows it; otherwise it costs one small job. The two table versions are the
+    other jobs. Returns the new raw_jobs and jobs versions and the new id bounds.
     """
-    lo, hi = batch.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+    lo, hi = key_range if key_range is not None else batch.agg(F.min("arrival_id"), F.max("arrival_id")).first()
     if lo is None:
         return raw_jobs, jobs, raw_max, jobs_max
     merged = merge.upsert_raw_jobs(batch, raw_jobs, run_at, max_id=raw_max, base=lo)
@@ -236,7 +238,9 @@ def backfill_by_landing_day(spark: SparkSession, tables_dir: str, out_dir: str |
     postings.write.mode("overwrite").partitionBy("landing_day").parquet(postings_path)
     by_day = spark.read.parquet(postings_path)
     # The calendar of landing days is short (one row per day); it drives the replay loop.
-    days = [r["landing_day"] for r in by_day.select("landing_day").distinct().orderBy("landing_day").collect()]
+    calendar = by_day.groupBy("landing_day").agg(F.min("arrival_id").alias("lo"), F.max("arrival_id").alias("hi"))
+    ranges = {r["landing_day"]: (r["lo"], r["hi"]) for r in calendar.collect()}
+    days = sorted(ranges)
     raw_max, jobs_max = t.raw_jobs.agg(F.max("id")).first()[0] or 0, t.jobs.agg(F.max("id")).first()[0] or 0
     raw_jobs, jobs = t.raw_jobs, t.jobs
     counters = []
@@ -245,7 +249,8 @@ def backfill_by_landing_day(spark: SparkSession, tables_dir: str, out_dir: str |
         checked = merge.checked_sightings(batch)
         counters.append(merge.run_counters(checked, raw_jobs).withColumn("landing_day", F.lit(day)))
         raw_jobs, jobs, raw_max, jobs_max = replay_day(
-            spark, batch, raw_jobs, jobs, rubric, f"{day.isoformat()} 23:59:59.999999", f"{out}/days/{i}", raw_max, jobs_max
+            spark, batch, raw_jobs, jobs, rubric, f"{day.isoformat()} 23:59:59.999999", f"{out}/days/{i}", raw_max,
+            jobs_max, key_range=ranges[day],
         )
 
     last = f"{days[-1].isoformat()} 23:59:59.999999" if days else RUN_AT
