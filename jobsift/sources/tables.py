@@ -9,6 +9,7 @@ versions next to the version being read, never over it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,25 +130,29 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
     return df.select(*cols)
 
 
-def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder set on the SparkContext, where the session has one."""
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+def shared_base(spark: SparkSession) -> str:
+    """The folder all executors share: `spark.checkpoint.dir` of the session.
+
+    A session on one machine that names none gets a temporary folder of its
+    own; on a cluster a missing setting is an error, since files in a local
+    folder would be out of reach for the other machines.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.conf.get("spark.master", "").split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="jobsift-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return base.rstrip("/")
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for files a job writes, under the cluster's shared storage.
 
-    Uses `spark.checkpoint.dir` when the cluster sets it, else the session's
-    warehouse folder, which is the cluster's table storage. Each call names a
-    new folder, so concurrent or repeated runs never write over each other.
+    Each call names a new folder, so concurrent or repeated runs never write
+    over each other.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobsift"
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 # Largest number of rows of a narrow key frame (one or two short columns) that
