@@ -9,8 +9,10 @@ Jaccard similarity 0.75 share a table with probability 0.9999.
 Documents with equal shingle sets are one class, and only its smallest doc_id
 goes on. In a table every class is first compared with the smallest one there,
 which links large groups with one comparison per member. Where classes of one
-table still lie in different components, all pairs across these components are
-compared, so no link between candidates is lost.
+table still lie in different components, pairs across these components are
+compared too, so no link between candidates is lost. In crowded tables, such as
+those of a passage that many documents share, classes must also have a rare
+shingle in common, as all sets of the wanted similarity do.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.graph import components
@@ -29,6 +31,7 @@ from jobsift.sources.tables import materialize
 WORDS = 5
 HALF_KEYS, PER_HALF = 12, 2
 SIMILARITY = 75  # percent
+SMALL_TABLE = 30  # classes of one table that are compared directly
 PER_LEADER = 500  # members compared by one task with a copy of their leader
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * HALF_KEYS * PER_HALF, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,6 +136,57 @@ def similar(pairs: DataFrame, texts: DataFrame, percent: int = SIMILARITY) -> Da
     return spread.repartition("a", "share").sortWithinPartitions("a", "share", "place").mapInArrow(compare, "a long, b long")
 
 
+def sizes_fit() -> Column:
+    """Sets whose sizes n and other differ more than this can't be similar enough."""
+    return 100 * F.least("n", "other") >= SIMILARITY * F.greatest("n", "other")
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """(id, key, rank): the rarest quarter of each text's shingles, plus one, with their rank from 0.
+
+    Two sets with the wanted similarity share a shingle among these, whatever the order, as long as it is
+    the same for all. Rare first keeps texts apart that share only a widespread passage.
+    """
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = shingle_sets(part.column("text"))
+            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "key"])
+
+    every = texts.select("doc_id", "text").mapInArrow(explode, "id long, key long")
+    ranked = every.join(every.groupBy("key").count(), "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
+    kept = F.size("keys") - F.ceil(F.size("keys") * F.lit(SIMILARITY) / 100).cast("int") + 1
+    return ranked.select("id", F.posexplode(F.slice("keys", F.lit(1), kept)).alias("rank", "k")).select("id", "k.key", "rank")
+
+
+def pairs_across(keyed: DataFrame, found: DataFrame, texts: DataFrame, every_pair: bool) -> DataFrame:
+    """Pairs (a, b) of classes that share a key and lie in different components.
+
+    Tables with up to SMALL_TABLE classes are compared as they are. The classes of larger ones meet by their
+    rare shingles instead. With `every_pair` off, a component sends only its smallest class to each key:
+    that merges most components at little cost, before the rest is compared in full.
+    """
+    spark = keyed.sparkSession
+
+    def split(members: DataFrame) -> DataFrame:
+        members = members.join(found, "id", "left").select("key", "id", "n", "rank", F.coalesce("component", "id").alias("component"))
+        mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("classes")).where("low < high")
+        return members.join(mixed.select("key", "classes"), "key")
+
+    tables_split = materialize(spark, split(keyed.withColumn("rank", F.lit(0))), "split-tables")
+    crowded = tables_split.where(F.col("classes") > SMALL_TABLE).groupBy("id").agg(F.first("n").alias("n"))
+    own_texts = texts.join(crowded.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    rare = split(rare_shingles(own_texts).join(crowded, "id"))
+    members = materialize(spark, tables_split.where(F.col("classes") <= SMALL_TABLE).unionByName(rare), "members")
+    if not every_pair:
+        members = members.groupBy("key", "component").agg(F.min(F.struct("id", "n", "rank")).alias("m")).select("key", "component", "m.*")
+    other = members.select("key", F.col("id").alias("a"), F.col("n").alias("other"), F.col("rank").alias("place"), F.col("component").alias("far"))
+    # At the first shingle that two sets share, what is left of the shorter rest bounds their overlap.
+    most = F.least(F.col("n") - F.col("rank"), F.col("other") - F.col("place"))
+    reach = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("n") + F.col("other"))
+    return members.join(other, "key").where((F.col("component") > F.col("far")) & reach).select("a", F.col("id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links), one row for each row of `docs`.
 
@@ -148,21 +202,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = materialize(spark, classes, "classes")
     keyed = materialize(spark, tables(classes.select("id", F.col("n_shingles").alias("n"), "halves")), "tables")
 
-    fits = 100 * F.least("n", "other") >= SIMILARITY * F.greatest("n", "other")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("top"), F.max("id").alias("last")).where("top.id < last")
     led = keyed.join(leaders.select("key", F.col("top.id").alias("a"), F.col("top.n").alias("other")), "key")
-    pairs = materialize(spark, led.where((F.col("id") != F.col("a")) & fits).select("a", F.col("id").alias("b")).distinct(), "pairs")
+    pairs = materialize(spark, led.where((F.col("id") != F.col("a")) & sizes_fit()).select("a", F.col("id").alias("b")).distinct(), "pairs")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = materialize(spark, texts.join(keyed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     links = materialize(spark, similar(pairs, texts), "similar")
 
-    member = keyed.join(components(links), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    split = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    member = materialize(spark, member.join(split, "key", "left_semi"), "split-tables")
-    other = member.select("key", F.col("id").alias("a"), F.col("n").alias("other"), F.col("component").alias("far"))
-    across = member.join(other, "key").where((F.col("component") > F.col("far")) & fits).select("a", F.col("id").alias("b")).distinct()
-    across = materialize(spark, across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    if not across.isEmpty():
-        links = links.union(similar(across, texts))
+    for every_pair in (False, True):
+        across = materialize(spark, pairs_across(keyed, components(links), texts, every_pair).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+        links = materialize(spark, links.union(similar(across, texts)), "similar")
+        pairs = pairs.union(across)
 
     # A class joins its members to its smallest doc_id; repeated doc_ids tie their classes together.
     copies = all_sketches.where("n_shingles > 0").join(classes.select(*digest, "id"), digest).select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
