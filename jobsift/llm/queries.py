@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import near_duplicates, packing, quality_rules, token_files, tokens
+from jobsift.llm import near_duplicates, packing, quality_rules, token_files, tokens, toxicity
 from jobsift.sources.tables import shared_dir, use_utc
 
 
@@ -37,3 +37,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+# The labels name two kinds of unwanted text. Junk comes first in the chain, since it bears on how far a text can be read as an insult.
+TOXICITY_CATEGORIES = {"junk": "quality = 0", "toxic": "toxic = 1"}
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category probabilities of every document, and whether it is rejected as toxic."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    chain = toxicity.fit_chain(docs, read(spark, tables_dir, "labels"), TOXICITY_CATEGORIES)
+    return toxicity.scored(docs, chain).select("doc.doc_id", "scores.*", toxicity.rejected(chain).alias("rejected"))
