@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import near_duplicates, packing, quality_rules, token_files, tokens, toxicity
+from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, token_files, tokens, toxicity
 from jobsift.sources.tables import shared_dir, use_utc
 
 
@@ -48,3 +50,21 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     chain = toxicity.fit_chain(docs, read(spark, tables_dir, "labels"), TOXICITY_CATEGORIES)
     return toxicity.scored(docs, chain).select("doc.doc_id", "scores.*", toxicity.rejected(chain).alias("rejected"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notice of every document."""
+    return licences.find_licences(read(spark, tables_dir, "documents"))
+
+
+def document_piece_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with merge dropout and decoded again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        rows = piece_dropout.encode_with_dropout(read(spark, tables_dir, "documents"), f.read())
+    return rows.select("doc_id", "variant", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"), "lossless")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
