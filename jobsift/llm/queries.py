@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, token_files, tokens, toxicity
+from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, token_files, tokens, toxicity, url_filters
 from jobsift.sources.tables import shared_dir, use_utc
 
 
@@ -68,3 +68,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url.
+
+    A page is labelled by its own text: good if it passes the base quality rules and is mostly words.
+    """
+    text = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>", " "), "<[^>]*+>", " ")
+    pages = quality_rules.measured(read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")))
+    good = ~quality_rules.base_failed() & (F.col("measures.symbols") < 20) & (F.col("measures.capitals") < 50)
+    return url_filters.judge_urls(pages.select("doc.page_id", "doc.url", F.when(F.col("doc.text").isNotNull(), good.cast("int")).alias("good")), URL_RULES)
