@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, token_files, tokens, toxicity, url_filters
+from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, token_files, tokens, toxicity, url_filters
 from jobsift.sources.tables import shared_dir, use_utc
 
 
@@ -82,3 +82,9 @@ def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = quality_rules.measured(read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")))
     good = ~quality_rules.base_failed() & (F.col("measures.symbols") < 20) & (F.col("measures.capitals") < 50)
     return url_filters.judge_urls(pages.select("doc.page_id", "doc.url", F.when(F.col("doc.text").isNotNull(), good.cast("int")).alias("good")), URL_RULES)
+
+
+def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages that earlier documents hold are gone."""
+    rows = repeated_passages.cut_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return rows.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
