@@ -258,10 +258,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The rows of `docs` with repeated passages cut from their texts; n_chars, where there is one, follows.
 
-    Bytes of a character that was cut in two are dropped.
+    Bytes of a character that was cut in two are dropped, or shown as U+FFFD in a text that has that character already.
     """
     rows = cut_repeats(docs)
-    text = F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "�", "")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.contains("doc.text", F.lit("\ufffd")), text).otherwise(F.replace(text, F.lit("\ufffd"), F.lit("")))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("doc.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*[(changed[c] if c in changed else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
