@@ -11,11 +11,19 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 CACHED_PIECES = 400_000
 
+CLOSING = ".,;:!?\""
+
+# Byte-level BPE writes each byte as a visible character: itself if it is one, else the next one from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SYMBOLS = {b: chr(0x100 + k) for k, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+SPACE_SYMBOL = BYTE_SYMBOLS[0x20]
+
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _PIECES = re.compile(r"(?= \S)")
 
@@ -40,9 +48,40 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.normalize = normalizer.normalize_str if normalizer else None
+        # Does the model itself see the space before a word?
+        self.lead = SPACE_SYMBOL if self._model_ids(SPACE_SYMBOL + "word") == self.tokenizer.encode(" word", add_special_tokens=False).ids else ""
+        self.tails = {"": b""}
         self.cached = cached
         self.known: dict[str, bytes] = {}
 
+    def _model_ids(self, symbols: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(symbols)]
+
+    def _encode_led(self, pieces: list[str]) -> list[bytes]:
+        """Ids of space-led pieces. Plain words, perhaps with closing punctuation, go straight to the library's BPE model."""
+        out, others = [], []
+        for k, piece in enumerate(pieces):
+            word = piece.rstrip(CLOSING)
+            tail = piece[len(word):]
+            if self.normalize:
+                word = self.normalize(word)
+            if word.isalpha():
+                if (after := self.tails.get(tail)) is None:
+                    after = self.tails[tail] = self._encode([tail])[0]
+                ids = self._model_ids(self.lead + word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
+                out.append(pack(f"<{len(ids)}I", *ids) + after)
+            else:
+                others.append(k)
+                out.append(b"")
+        if others:
+            for k, ids in zip(others, self._encode([" " + pieces[k] for k in others]), strict=True):
+                out[k] = ids
+        if len(self.tails) > 10_000:
+            self.tails = {"": b""}
+        return out
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
@@ -58,7 +97,7 @@ class PieceEncoder:
                 heads.append(head)
             rests.append(rest)
         new = list(set().union(*rests).difference(self.known))
-        self.known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        self.known.update(zip(new, self._encode_led(new), strict=True))
         known = self.known.__getitem__
         out = [head + b"".join(map(known, rest)) for head, rest in zip(self._encode(heads), rests, strict=True)]
         if len(self.known) > self.cached:
