@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from string import ascii_letters
 from struct import pack
 
 import numpy as np
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 
 CLOSING = ".,;:!?\""
 
@@ -24,7 +25,7 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_SYMBOLS = {b: chr(0x100 + k) for k, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 SPACE_SYMBOL = BYTE_SYMBOLS[0x20]
 
-_IRREGULAR = re.compile(r" (?:\s|\Z)")
+_IRREGULAR = re.compile(r"[ \n](?:\s|\Z)")
 _PIECES = re.compile(r"(?= \S)")
 
 
@@ -34,75 +35,79 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
+class KnownPieces(dict):
+    """Ids of pieces, encoded when first asked for.
 
-    Strings of special tokens inside a text are ordinary text. Once `cached`
-    pieces are known, later ones are kept for one call only: frequent words come
-    early, and memory stays bounded.
+    A piece stands for itself after a space or, if it starts with a newline, for a newline and what
+    follows. Once `most` pieces are kept, others are encoded each time: frequent ones come early, and
+    memory stays bounded.
     """
 
-    def __init__(self, definition: str, cached: int = CACHED_PIECES):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, definition: str, most: int):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        normalizer = self.tokenizer.normalizer
-        self.normalize = normalizer.normalize_str if normalizer else None
+        self.model, self.normalizer, self.most = self.tokenizer.model, self.tokenizer.normalizer, most
+        self.lowers = bool(self.normalizer) and self.normalizer.normalize_str(ascii_letters) == ascii_letters.lower()
+        self.newline = self.encode("\n")
         # Does the model itself see the space before a word?
-        self.lead = SPACE_SYMBOL if self._model_ids(SPACE_SYMBOL + "word") == self.tokenizer.encode(" word", add_special_tokens=False).ids else ""
-        self.tails = {"": b""}
-        self.cached = cached
-        self.known: dict[str, bytes] = {}
-
-    def _model_ids(self, symbols: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(symbols)]
-
-    def _encode_led(self, pieces: list[str]) -> list[bytes]:
-        """Ids of space-led pieces. Plain words, perhaps with closing punctuation, go straight to the library's BPE model."""
-        out, others = [], []
-        for k, piece in enumerate(pieces):
-            word = piece.rstrip(CLOSING)
-            tail = piece[len(word):]
-            if self.normalize:
-                word = self.normalize(word)
-            if word.isalpha():
-                if (after := self.tails.get(tail)) is None:
-                    after = self.tails[tail] = self._encode([tail])[0]
-                ids = self._model_ids(self.lead + word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-                out.append(pack(f"<{len(ids)}I", *ids) + after)
-            else:
-                others.append(k)
-                out.append(b"")
-        if others:
-            for k, ids in zip(others, self._encode([" " + pieces[k] for k in others]), strict=True):
-                out[k] = ids
-        if len(self.tails) > 10_000:
-            self.tails = {"": b""}
-        return out
+        self.lead = SPACE_SYMBOL if self.by_model(SPACE_SYMBOL + "word") == self.encode(" word") else ""
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def by_model(self, symbols: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(symbols)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        line = piece[:1] == "\n"
+        core = piece[1:] if line else piece
+        word = core.rstrip(CLOSING)
+        tail = core[len(word):]
+        if tail and not line and (ids := self.get(word)) is not None and word.isalpha():
+            ids += self["\n" + tail][len(self.newline):]
+            if len(self) < self.most:
+                self[piece] = ids
+            return ids
+        if self.normalizer:
+            word = word.lower() if self.lowers and word.isascii() else self.normalizer.normalize_str(word)
+        if word.isalpha():  # one word goes straight to the library's BPE model
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            ids = self.by_model(symbols if line else self.lead + symbols)
+            if tail:
+                ids += self["\n" + tail][len(self.newline):] if word else b""
+        else:
+            ids = self.encode(core if line else " " + core)
+        if line:
+            ids = self.newline + ids
+        if len(self) < self.most:
+            self[piece] = ids
+        return ids
+
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+class PieceEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
+
+    Strings of special tokens inside a text are ordinary text.
+    """
+
+    def __init__(self, definition: str, most: int = CACHED_PIECES):
+        self.known = KnownPieces(definition, most)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        heads, rests = [], []
+        known, out = self.known, []
+        after_newline = len(known.newline)
         for text in texts:
-            if _IRREGULAR.search(text):
-                pieces = _PIECES.split(text)
-                rest = [p[1:] for p in pieces[1:]]
-                heads.append(pieces[0])
+            if text[:1].isspace() or _IRREGULAR.search(text):
+                head, *pieces = _PIECES.split(text)
+                out.append(known.encode(head) + b"".join([known[p[1:]] for p in pieces]))
+            elif text:
+                out.append(b"".join(map(known.__getitem__, ("\n" + text.replace("\n", " \n")).split(" ")))[after_newline:])
             else:
-                head, *rest = text.split(" ")
-                heads.append(head)
-            rests.append(rest)
-        new = list(set().union(*rests).difference(self.known))
-        self.known.update(zip(new, self._encode_led(new), strict=True))
-        known = self.known.__getitem__
-        out = [head + b"".join(map(known, rest)) for head, rest in zip(self._encode(heads), rests, strict=True)]
-        if len(self.known) > self.cached:
-            for piece in new:
-                del self.known[piece]
+                out.append(b"")
         return out
 
 
