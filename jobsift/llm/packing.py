@@ -9,7 +9,8 @@ each kind has a price in tokens. With cut points p_0 < p_1 < ... the best total
 
 and, as padding is length - (p_j - p_i), the minimum runs over best[i] + p_i
 in a sliding window: a queue with rising values gives it in constant time. A
-window whose length is a power of two needs no padding and is tried as well.
+window whose length is a power of two needs no padding; those of an eighth of the
+length or more are tried as well.
 """
 
 from __future__ import annotations
@@ -46,23 +47,28 @@ def choose_cuts(points: np.ndarray, price: np.ndarray, length: int = LENGTH) ->
     """
     exact: dict[int, list[int]] = {}
     size = length // 2
-    while size >= 64:
+    while size >= length // 8:
         at = np.searchsorted(points, points - size)
         for j in np.flatnonzero((points >= size) & (points[at] == points - size)).tolist():
             exact.setdefault(j, []).append(int(at[j]))
         size //= 2
     where, cost = points.tolist(), price.tolist()
+    tried = bytearray(len(where))
+    for j in exact:
+        tried[j] = 1
     best, back = [0.0] * len(where), [0] * len(where)
     queue = deque([(0.0, 0, 0)])  # (best + point, point, index), values rising
     for j in range(1, len(where)):
         p = where[j]
-        while queue[0][1] < p - length:
+        value, start, i = queue[0]
+        while start < p - length:
             queue.popleft()
-        value, _, i = queue[0]
+            value, start, i = queue[0]
         value += length - p
-        for k in exact.get(j, ()):
-            if best[k] < value:
-                value, i = best[k], k
+        if tried[j]:
+            for k in exact[j]:
+                if best[k] < value:
+                    value, i = best[k], k
         value += cost[j]
         best[j], back[j] = value, i
         value += p
@@ -80,17 +86,20 @@ def cut_points(ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray, len
     most = int(max(sentence_ends.max(initial=0), ids.max(initial=0))) + 1
     closing = np.zeros(most, bool)
     closing[sentence_ends] = True
-    inner = np.flatnonzero(closing[ids]) + 1
-    points = np.union1d(np.concatenate([[0], inner]), ends)
+    cut = np.zeros(len(ids) + 1, bool)
+    cut[0], cut[1:] = True, closing[ids]
+    cut[ends] = True
+    points = np.flatnonzero(cut)
     # A stretch without a boundary gets cut points of its own, so that a way through always exists.
     step = length // 8
     wide = np.flatnonzero(np.diff(points) > step)
-    forced = [np.arange(points[k] + step, points[k + 1], step) for k in wide]
-    all_points = np.union1d(points, np.concatenate(forced)) if forced else points
-    price = np.full(len(all_points), INSIDE_PRICE)
-    price[np.searchsorted(all_points, points)] = SENTENCE_PRICE
-    price[np.searchsorted(all_points, ends)] = 0
-    return all_points, price
+    costs = np.full(len(ids) + 1, INSIDE_PRICE)
+    costs[points] = SENTENCE_PRICE
+    costs[ends] = 0
+    for k in wide.tolist():
+        cut[points[k] + step:points[k + 1]:step] = True
+    points = np.flatnonzero(cut)
+    return points, costs[points]
 
 
 class Packer:
