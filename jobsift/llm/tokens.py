@@ -16,7 +16,7 @@ from struct import pack
 
 import numpy as np
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 1_000_000
 
 CLOSING = ".,;:!?\""
 
