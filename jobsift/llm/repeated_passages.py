@@ -33,8 +33,8 @@ from jobsift.sources.tables import materialize
 
 LENGTH = 50
 GRAM = 19  # leaves 32 grams in a string, so that the smallest one is found in five steps
-SLICE = 2 << 20
-BLOCK = 1 << 20  # bytes in one suffix array, unless runs with one gram hold more
+SLICE = 1 << 20
+BLOCK = 1 << 19  # bytes in one suffix array, unless runs with one gram hold more
 
 # `tag` tells apart rows that share a doc_id.
 SPANS = "doc_id long, tag long, low long, high long, gram long"
