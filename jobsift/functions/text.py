@@ -82,7 +82,11 @@ def iso_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(_ISO_SHAPE), F.try_to_timestamp(c))
 
 
+LAST_SECOND = 253_402_300_800  # 10000-01-01
+
+
 def epoch_seconds(c: Column | str) -> Column:
-    """Epoch seconds to a timestamp; null when absent, 0 or not a number."""
-    secs = col_of(c).try_cast("bigint")
-    return F.when(secs != F.lit(0), F.timestamp_seconds(secs))
+    """Epoch seconds, perhaps with a fraction, to a timestamp; null when absent, 0, not a number or past the year 9999."""
+    secs = col_of(c).try_cast("decimal(38,6)")
+    kept = F.when((secs != F.lit(0)) & (F.abs(secs) < F.lit(LAST_SECOND)), secs)
+    return F.timestamp_seconds(kept.cast("decimal(18,6)"))

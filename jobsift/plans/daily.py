@@ -119,18 +119,26 @@ def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN
 
     raw_jobs is kept in a payload/state store (`store_dir`; created from the
     stored table when the folder holds no store yet), so a run appends new
-    payloads and rewrites only the narrow state.
+    payloads and rewrites only the narrow state. Jobs are kept beside it: the next run
+    on the same store goes on from them. A load's folder carries the state version it
+    started from, so running a day again never replaces payloads that the state refers to.
     """
     t = TableSet(spark, tables_dir)
     run_dir = shared_dir(spark, "daily-run")
     root = store_dir or f"{run_dir}/raw_jobs_store"
-    store = RawJobsStore(spark, root)
-    if store.version < 0:
+    # Jobs are written last, so their latest version marks the last complete run.
+    complete = tables.latest_version(spark, f"{root}/jobs", tables.JOBS)
+    if complete < 0:
         store = RawJobsStore.create(spark, root, t.raw_jobs)
+        jobs = t.jobs
+    else:
+        store = RawJobsStore(spark, root, version=complete)
+        jobs = read_version(spark, f"{root}/jobs/v={complete}", "jobs")
     sightings = feed_sightings(t.feed_pages, t.board_slugs).persist()
-    res = run_on_store(spark, sightings, store, t.jobs, Rubric.from_frame(t.rubric_terms), run_at, run_dir,
-                       load_id=run_at.replace(" ", "T"), order_key=FEED_ORDER, id_key=FEED_ID)
+    res = run_on_store(spark, sightings, store, jobs, Rubric.from_frame(t.rubric_terms), run_at, run_dir,
+                       load_id=f"{run_at.replace(' ', 'T').replace(':', '')}-{store.version}", order_key=FEED_ORDER, id_key=FEED_ID)
     sightings.unpersist()
+    write_version(res["jobs"], f"{root}/jobs", str(store.version))
     publish(spark, res["jobs"], t.audiences, run_at, run_dir)
     return res["counters"]
 

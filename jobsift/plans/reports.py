@@ -9,10 +9,11 @@ bundled tables describe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import digest, marts, scoring
-from jobsift.sources.tables import TableSet, shared_dir
+from jobsift.sources.tables import TableSet, materialize, shared_dir
 
 # Scheduled time of the digest run the bundled tables describe (UTC).
 DIGEST_AS_OF = "2026-11-29 06:00:00"
@@ -31,9 +32,9 @@ def stg_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship mart: active jobs scoring at least 45, best first."""
+    """The flagship mart: active jobs scoring at least 45, best first; written as a table and read back."""
     stg = publish_stg_jobs(spark, TableSet(spark, tables_dir).jobs)
-    return marts.fct_active_jobs(stg)
+    return materialize(spark, marts.fct_active_jobs(stg), "fct_active_jobs").orderBy(F.desc("ranking_score"), "job_hash")
 
 
 # Reference SQL for the flagship mart, over tables registered under their names.

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import postings as ops
-from jobsift.sources.tables import TableSet
+from jobsift.sources.tables import TableSet, shared_dir
 
 
 def filter_relevant_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.filter_relevant_titles(TableSet(spark, tables_dir).postings)
 
 
-def validate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.validate_postings(TableSet(spark, tables_dir).postings)
+def validate_postings(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Which sightings can be loaded; skipped ones are also written, with their reason, to the quarantine."""
+    checked = ops.validate_postings(TableSet(spark, tables_dir).postings)
+    checked.where("not is_valid").write.mode("overwrite").parquet(quarantine_dir or shared_dir(spark, "quarantine"))
+    return checked
 
 
 def fingerprint_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

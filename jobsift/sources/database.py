@@ -16,15 +16,15 @@ from jobsift.sources import tables
 # Column types of the published tables: widths of the relational schema.
 RAW_JOBS_COLUMN_TYPES = (
     "id BIGINT NOT NULL, job_hash VARCHAR(64) NOT NULL, source VARCHAR(50) NOT NULL, "
-    "title VARCHAR(255) NOT NULL, company VARCHAR(255) NOT NULL, location TEXT, salary_raw VARCHAR(255), "
-    "skills_raw TEXT, description TEXT, url VARCHAR(500) NOT NULL, posted_at TIMESTAMP, "
+    "title VARCHAR(255) NOT NULL, company VARCHAR(255) NOT NULL, location STRING, salary_raw VARCHAR(255), "
+    "skills_raw STRING, description STRING, url VARCHAR(500) NOT NULL, posted_at TIMESTAMP, "
     "scraped_at TIMESTAMP, is_processed BOOLEAN"
 )
 JOBS_COLUMN_TYPES = (
     "id BIGINT NOT NULL, job_hash VARCHAR(64) NOT NULL, raw_job_id BIGINT, title VARCHAR(255) NOT NULL, "
     "company_name VARCHAR(255) NOT NULL, location VARCHAR(255), is_remote BOOLEAN, source VARCHAR(50), "
-    "url VARCHAR(500), salary_min DOUBLE PRECISION, salary_max DOUBLE PRECISION, salary_currency VARCHAR(10), "
-    "experience_level VARCHAR(50), beginner_friendly BOOLEAN, ranking_score DOUBLE PRECISION, "
+    "url VARCHAR(500), salary_min DOUBLE, salary_max DOUBLE, salary_currency VARCHAR(10), "
+    "experience_level VARCHAR(50), beginner_friendly BOOLEAN, ranking_score DOUBLE, "
     "is_active BOOLEAN, posted_at TIMESTAMP, scraped_at TIMESTAMP, created_at TIMESTAMP, updated_at TIMESTAMP"
 )
 

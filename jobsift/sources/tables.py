@@ -197,5 +197,17 @@ def write_version(df: DataFrame, table_root: str, version: str, partition_cols:
     return path
 
 
+def latest_version(spark: SparkSession, table_root: str, schema: StructType) -> int:
+    """The highest version written under `table_root`, or -1 if there is none."""
+    versions = StructType([*schema.fields, StructField("v", IntegerType())])
+    try:
+        top = spark.read.schema(versions).parquet(table_root).agg(F.max("v")).first()[0]
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return -1
+        raise
+    return -1 if top is None else int(top)
+
+
 def read_version(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
