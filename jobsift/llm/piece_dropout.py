@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.text_arrays import slices
 
 SPACE = "▁"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
