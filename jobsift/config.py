@@ -122,6 +122,8 @@ class BrowseRules:
 class DigestRules:
     min_score: float = 45.0
     window_hours: int = 24
+    # Hour of the day (UTC) at which digests are sent.
+    send_hour: int = 6
     per_audience: int = 20
 
 
@@ -147,8 +149,9 @@ class LoadRules:
     max_company: int = 255
     max_url: int = 500
     max_salary_raw: int = 255
-    # Location is cut, not rejected.
+    # Locations are cut, not rejected; the column of `jobs` is narrower than that of `raw_jobs`.
     max_location: int = 500
+    max_job_location: int = 255
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,32 @@
-"""The skill rubric compiled into Column expressions.
+"""The skill rubric as Column expressions.
 
-The rubric is configuration: a handful of roles, each with title keywords,
-priority skills and plain skills. It is read from its table once, checked to
-be small, and turned into plain `contains` tests, so role classification,
-skill scoring and skill matching are narrow projections with whole-stage
-codegen: no join, no shuffle, no Python.
+The rubric is a hand-written settings table: roles, each with title keywords,
+priority skills and plain skills. It is read once and handed to the plan as one
+array value, however many rows it has, so role classification, skill scoring and
+skill matching are narrow projections: no join, no shuffle, no Python. The text
+of a job is lower-cased once and then tested against every term of its role.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import contains_any, lower_or_empty
+from jobsift.functions.text import lower_or_empty
 
-# Upper bound on rubric rows compiled into expressions. The rubric is a
-# hand-written settings table (tens of rows); a larger table is refused
-# rather than silently pulled to the driver.
-MAX_RUBRIC_TERMS = 2_000
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def settings_array(rows: list[dict], row_type: str) -> Column:
+    """Settings rows as one constant array<row_type> of the plan."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<{row_type}>")
 
 
 @dataclass(frozen=True)
@@ -30,11 +37,6 @@ class RubricRole:
     # (term, points) rows of kind 'priority' or 'skill', one per table row.
     skill_rows: tuple[tuple[str, int], ...]
 
-    @property
-    def skills(self) -> tuple[str, ...]:
-        """Distinct skill terms of the role, in first-seen order."""
-        return tuple(dict.fromkeys(t for t, _ in self.skill_rows))
-
 
 @dataclass(frozen=True)
 class Rubric:
@@ -58,16 +60,9 @@ class Rubric:
         return Rubric(tuple(roles))
 
     @staticmethod
-    def from_frame(terms: DataFrame, max_terms: int = MAX_RUBRIC_TERMS) -> "Rubric":
-        """Read the rubric table; refuses a table above `max_terms` rows."""
-        rows = (
-            terms.select("role", "role_order", "kind", "term", "points")
-            .dropDuplicates()
-            .limit(max_terms + 1)
-            .collect()
-        )
-        if len(rows) > max_terms:
-            raise ValueError(f"rubric has more than {max_terms} rows; it is a settings table, not data")
+    def from_frame(terms: DataFrame) -> "Rubric":
+        """Read the whole rubric table."""
+        rows = terms.select("role", "role_order", "kind", "term", "points").dropDuplicates().collect()
         if not rows:
             raise ValueError("rubric is empty")
         return Rubric.from_rows([r.asDict() for r in rows])
@@ -78,34 +73,37 @@ class Rubric:
 
     def role_of(self, title: Column) -> Column:
         """First role, by role order, with a title keyword in the lower-cased title."""
-        low = F.lower(title)
-        out = None
-        for role in self.roles:
-            test = contains_any(low, role.title_terms)
-            out = F.when(test, F.lit(role.role)) if out is None else out.when(test, F.lit(role.role))
-        return out.otherwise(F.lit(self.default_role))
+        keywords = settings_array(
+            [{"role": r.role, "term": t} for r in self.roles for t in r.title_terms], "struct<role: string, term: string>"
+        )
+        found = with_value(F.lower(title), lambda low: F.filter(keywords, lambda k: low.contains(k["term"])))
+        return F.coalesce(F.get(found, F.lit(0))["role"], F.lit(self.default_role))
+
+    def _found_skills(self, role: Column, title: Column, description: Column) -> Column:
+        """The role's skill rows whose term occurs in title + ' ' + description."""
+        rows = settings_array(
+            [{"role": r.role, "term": t, "points": p} for r in self.roles for t, p in r.skill_rows],
+            "struct<role: string, term: string, points: int>",
+        )
+        text = F.struct(
+            role.alias("role"),
+            F.concat(lower_or_empty(title), F.lit(" "), lower_or_empty(description)).alias("words"),
+        )
+        return with_value(
+            text, lambda job: F.filter(rows, lambda s: (s["role"] == job["role"]) & job["words"].contains(s["term"]))
+        )
 
     def skill_points(self, role: Column, title: Column, description: Column, cap: int = 40) -> Column:
         """Points of the role's skill rows found in title + ' ' + description, capped.
 
         0 when the description is null or ''. Each table row counts once.
         """
-        blob = F.concat(lower_or_empty(title), F.lit(" "), lower_or_empty(description))
-        per_role = None
-        for r in self.roles:
-            total = F.lit(0)
-            for term, pts in r.skill_rows:
-                total = total + F.when(blob.contains(term), F.lit(pts)).otherwise(F.lit(0))
-            per_role = F.when(role == F.lit(r.role), total) if per_role is None else per_role.when(role == F.lit(r.role), total)
-        points = F.least(per_role.otherwise(F.lit(0)), F.lit(cap))
+        total = F.aggregate(
+            self._found_skills(role, title, description), F.lit(0), lambda points, s: points + s["points"]
+        )
         no_text = description.isNull() | (description == F.lit(""))
-        return F.when(no_text, F.lit(0)).otherwise(points).cast("int")
+        return F.when(no_text, F.lit(0)).otherwise(F.least(total, F.lit(cap))).cast("int")
 
     def matched_skills(self, role: Column, title: Column, description: Column) -> Column:
         """Distinct skill terms of the role found in title + ' ' + description."""
-        blob = F.concat(lower_or_empty(title), F.lit(" "), lower_or_empty(description))
-        out = None
-        for r in self.roles:
-            found = F.array_compact(F.array(*[F.when(blob.contains(t), F.lit(t)) for t in r.skills])) if r.skills else F.array().cast("array<string>")
-            out = F.when(role == F.lit(r.role), found) if out is None else out.when(role == F.lit(r.role), found)
-        return out.otherwise(F.array().cast("array<string>"))
+        return F.array_distinct(F.transform(self._found_skills(role, title, description), lambda s: s["term"]))

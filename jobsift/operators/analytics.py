@@ -16,6 +16,7 @@ from jobsift.functions import rules
 from jobsift.functions.rubric import Rubric
 from jobsift.functions.salary import parse_salary
 from jobsift.functions.text import is_blank, strip
+from jobsift.operators.merge import checked_sightings
 from jobsift.operators.postings import distinct_sightings
 
 QUANTILE_ACCURACY = 10_000
@@ -147,3 +148,33 @@ def location_gate_breakdown(raw_jobs: DataFrame, settings: Settings = DEFAULT) -
         .agg(F.count(F.lit(1)).alias("n"))
         .select("source", "rule", F.col("rule").isin("blank", "remote").alias("accepted"), "n")
     )
+
+
+EDITABLE = ("description", "location", "salary_raw", "skills_raw")
+
+
+def edited_postings(postings: DataFrame, raw_jobs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored postings whose latest sighting says something else than the stored first payload.
+
+    The latest valid sighting per job, by scrape time, then arrival, is found on narrow
+    columns; texts are compared only for that one. Null reads as ''.
+    """
+    checked = checked_sightings(postings.select("arrival_id", "scraped_at", "title", "company", "url", "salary_raw"), settings)
+    latest = checked.filter(F.col("reason").isNull()).groupBy("job_hash").agg(
+        F.max(F.struct("scraped_at", "arrival_id")).alias("latest")
+    ).select("job_hash", F.col("latest.arrival_id").alias("arrival_id"))
+    seen = postings.select("arrival_id", *[F.col(c).alias(f"new_{c}") for c in EDITABLE])
+    both = raw_jobs.select("id", "job_hash", *EDITABLE).join(latest, "job_hash").join(seen, "arrival_id")
+
+    def differs(field: str) -> Column:
+        new = F.col(f"new_{field}")
+        if field == "location":
+            new = F.substring(new, 1, settings.load.max_location)
+        return F.coalesce(F.col(field), F.lit("")) != F.coalesce(new, F.lit(""))
+
+    return both.select(
+        "id", "arrival_id",
+        F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in EDITABLE])).alias("changed_fields"),
+        rules.location_eligible("location", settings).alias("eligible_before"),
+        rules.location_eligible("new_location", settings).alias("eligible_now"),
+    ).filter(F.size("changed_fields") > 0).dropDuplicates(["id"])

@@ -1,8 +1,7 @@
 """Daily digest: recent strong matches, routed to audiences, capped and rendered.
 
-Audiences are a settings table (a few rows). They are compiled into plain
-`contains` tests, so routing is a projection plus `explode` over the jobs,
-not a nested-loop join. The per-audience cap is a `row_number() <= k` filter,
+Audiences are a settings table, handed to the plan as one array value, so routing
+is a projection plus `explode` over the jobs, not a nested-loop join. The per-audience cap is a `row_number() <= k` filter,
 which Spark plans as a partial `WindowGroupLimit` before the shuffle: even an
 audience that receives a third of all jobs ships at most k rows per input
 partition to its ranking task.
@@ -16,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.config import DEFAULT, Settings
-from jobsift.functions.text import contains_any, lower_or_empty
-
-MAX_AUDIENCES = 1_000
+from jobsift.functions.rubric import settings_array, with_value
+from jobsift.functions.text import lower_or_empty
 
 
 @dataclass(frozen=True)
@@ -29,12 +27,10 @@ class Audience:
     keywords: tuple[str, ...]
 
 
-def load_audiences(audiences: DataFrame, max_rows: int = MAX_AUDIENCES) -> tuple[Audience, ...]:
-    rows = audiences.select("audience", "recipient_name", "recipient_email", "keywords").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} audiences; the audience list is a settings table")
+def load_audiences(audiences: DataFrame) -> tuple[Audience, ...]:
+    """Read the whole audience table."""
     out = {}
-    for r in rows:
+    for r in audiences.select("audience", "recipient_name", "recipient_email", "keywords").collect():
         out[r["audience"]] = Audience(r["audience"], r["recipient_name"], r["recipient_email"], tuple(r["keywords"] or ()))
     return tuple(out[k] for k in sorted(out))
 
@@ -68,11 +64,14 @@ def recent_matches_view(recent: DataFrame) -> DataFrame:
 
 def audiences_of(title: Column, audiences: tuple[Audience, ...]) -> Column:
     """Names of every audience with a keyword in the lower-cased title."""
-    low = lower_or_empty(title)
-    tests = [F.when(contains_any(low, a.keywords), F.lit(a.audience)) for a in audiences if a.keywords]
-    if not tests:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*tests))
+    rows = settings_array(
+        [{"audience": a.audience, "keywords": [k for k in a.keywords if k is not None]} for a in audiences],
+        "struct<audience: string, keywords: array<string>>",
+    )
+    reached = with_value(
+        lower_or_empty(title), lambda low: F.filter(rows, lambda a: F.exists(a["keywords"], lambda k: low.contains(k)))
+    )
+    return F.transform(reached, lambda a: a["audience"])
 
 
 def route_digests(recent: DataFrame, audiences: tuple[Audience, ...]) -> DataFrame:
@@ -149,7 +148,7 @@ def render_digests(routed: DataFrame, top: DataFrame, audiences: tuple[Audience,
         F.count(F.lit(1)).cast("int").alias("n_listed"),
     )
     long_date = F.date_format(at, "MMMM dd, yyyy")
-    j = counts.join(lines, "audience").join(F.broadcast(rec), "audience")
+    j = counts.join(lines, "audience").join(rec, "audience")
     greeting = F.concat(F.lit("Hi "), F.coalesce(F.col("recipient_name"), F.lit("there")), F.lit(","))
     body_text = F.concat_ws(
         "\n\n",
@@ -177,11 +176,28 @@ def render_digests(routed: DataFrame, top: DataFrame, audiences: tuple[Audience,
     )
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    """Write the outbox keyed by (digest_date, audience); a rerun replaces its own keys only."""
-    (
-        outbox.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("digest_date", "audience")
-        .parquet(path)
+def write_outbox(outbox: DataFrame, path: str, as_of: str) -> None:
+    """Write the digests of one date as that date's partition of the outbox.
+
+    A rerun replaces the whole partition, so an audience that no longer matches loses its row.
+    """
+    outbox.drop("digest_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/digest_date={as_of[:10]}")
+
+
+def digest_history(jobs: DataFrame, audiences: tuple[Audience, ...], settings: Settings = DEFAULT) -> DataFrame:
+    """Per audience and week (by its Monday): digests sent, jobs listed and jobs cut by the cap.
+
+    Each day's digest holds the matching jobs created since the digest of the day before.
+    """
+    d = settings.digest
+    last_send = F.to_date(F.col("created_at") - F.expr(f"INTERVAL {d.send_hour} HOURS"))
+    strong = jobs.filter(F.col("is_active") & (F.col("ranking_score") >= F.lit(d.min_score)))
+    reached = tuple(a for a in audiences if a.recipient_email)
+    per_day = route_digests(strong.select("title", F.date_add(last_send, 1).alias("day")), reached).groupBy(
+        "audience", "day").agg(F.count(F.lit(1)).alias("n"))
+    listed = F.least(F.col("n"), F.lit(d.per_audience))
+    return per_day.groupBy("audience", F.date_trunc("week", "day").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("digests"),
+        F.sum(listed).alias("jobs_listed"),
+        F.sum(F.col("n") - listed).alias("jobs_cut"),
     )

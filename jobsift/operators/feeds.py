@@ -90,7 +90,7 @@ def normalize_himalayas(elements: DataFrame, settings: Settings = DEFAULT) -> Da
     salary = F.when(
         _nonzero(F.col("j.minSalary")) & _nonzero(F.col("j.maxSalary")),
         F.concat(F.col("j.minSalary"), F.lit("-"), F.col("j.maxSalary"), F.lit(" "),
-                 first_present(F.col("j.currency"), F.lit(f.himalayas_default_currency))),
+                 F.coalesce(F.col("j.currency"), F.lit(f.himalayas_default_currency))),
     ).otherwise(F.lit(""))
     out = j.select(
         "response_id", "pos", *CARRIED,
@@ -241,28 +241,30 @@ def dedup_by_url(postings: DataFrame) -> DataFrame:
 # -- Greenhouse details ---------------------------------------------------------
 
 def latest_details(feed_pages: DataFrame) -> DataFrame:
-    """Per (run, source, board, job id): the content of the latest detail response, or null.
-
-    The latest is by fetched_at, then response_id; its content counts only if
-    its status is 200 and it is a non-empty string in a JSON body.
-    """
-    d = feed_pages.filter(F.col("kind") == "detail").groupBy("run_id", "source", "board", "job_id").agg(
-        F.max(F.struct("fetched_at", "response_id", "status", "body")).alias("d")
-    )
-    content = F.from_json(F.col("d.body"), "struct<content: string>").getField("content")
-    return d.select(
-        "run_id", "source", "board", "job_id",
-        F.when((F.col("d.status") == 200) & (content != F.lit("")), content).alias("description"),
+    """Per (run, source, board, job id): the latest detail response, by fetched_at, then response_id."""
+    latest = feed_pages.filter(F.col("kind") == "detail").groupBy("run_id", "source", "board", "job_id").agg(
+        F.max(F.struct("fetched_at", "response_id")).alias("d")
     )
+    return latest.select("run_id", "source", "board", "job_id", F.col("d.response_id").alias("detail_id"))
+
+
+def detail_contents(feed_pages: DataFrame) -> DataFrame:
+    """The content of each detail response with status 200 and a non-empty string there in a JSON body."""
+    content = F.try_variant_get(src.parsed_body(F.col("body")), "$.content", "string")
+    return feed_pages.filter((F.col("kind") == "detail") & (F.col("status") == 200)).select(
+        F.col("response_id").alias("detail_id"), content.alias("description")
+    ).filter(F.col("description") != F.lit(""))
 
 
 def attach_job_details(left: DataFrame, feed_pages: DataFrame) -> DataFrame:
     """Left join rows carrying (run_id, board, job_id) to their Greenhouse detail content.
 
-    A missing id, a missing or failed detail, or empty content gives null.
+    A missing id, a missing or failed detail, or empty content gives null. The latest
+    detail is found on narrow columns, so each body moves once, to its job.
     """
-    details = latest_details(feed_pages).filter(F.col("source") == "greenhouse").drop("source")
-    return left.drop("description").join(details, ["run_id", "board", "job_id"], "left")
+    latest = latest_details(feed_pages.filter(F.col("source") == "greenhouse")).drop("source")
+    with_detail = left.drop("description").join(latest, ["run_id", "board", "job_id"], "left")
+    return with_detail.join(detail_contents(feed_pages), "detail_id", "left").drop("detail_id")
 
 
 def relevant_greenhouse_elements(feed_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -331,7 +333,7 @@ def feed_page_health(feed_pages: DataFrame) -> DataFrame:
     """Per run, source and kind: usable, HTTP-failed, unparsable and empty responses."""
     body, source = F.col("body"), F.col("source")
     ok200 = F.col("status") == 200
-    parsed = F.try_parse_json(body)
+    parsed = src.parsed_body(body)
     unparsable = ok200 & parsed.isNull()
     jobs = src.job_count(body, source)
     content = F.try_variant_get(parsed, "$.content", "string")
@@ -349,3 +351,29 @@ def feed_page_health(feed_pages: DataFrame) -> DataFrame:
         (F.col("responses") - F.col("http_failed") - F.col("unparsable") - F.col("empty")).alias("ok"),
         "http_failed", "unparsable", "empty",
     )
+
+
+def feed_dedup_losses(feed_pages: DataFrame, parsed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per daily run and feed: relevant postings, those on pages past the cutoff, repeated URLs and the rest.
+
+    A repeated URL on a cut page counts as cut. Only the paged feeds have either rule. A
+    feed that was fetched without success appears with zeros.
+    """
+    on_kept_page = paged_feed_cutoff(feed_pages, settings, parsed).select("response_id", F.lit(True).alias("on_kept_page"))
+    paged = F.col("source").isin(*dict(settings.feeds.page_caps))
+    postings = None
+    for source, normalize in (("greenhouse", normalize_greenhouse), ("himalayas", normalize_himalayas),
+                              ("wfhng", normalize_wfhng), ("remotive", normalize_remotive)):
+        part = relevant(normalize(parsed_elements(parsed, source)), settings).select("run_id", "source", "response_id", "board", "url")
+        postings = part if postings is None else postings.unionByName(part)
+    counts = postings.join(on_kept_page, "response_id", "left").groupBy("run_id", "source").agg(
+        F.count(F.lit(1)).alias("relevant"),
+        F.count_if(F.col("on_kept_page") | ~paged).alias("uncut"),
+        F.count_distinct(F.when(F.col("on_kept_page") & paged, F.struct("board", "url"))).alias("urls"),
+    )
+    kept = F.when(paged, F.col("urls")).otherwise(F.col("relevant"))
+    losses = counts.select(
+        "run_id", "source", "relevant", (F.col("relevant") - F.col("uncut")).alias("cut_by_page"),
+        (F.col("uncut") - kept).alias("repeated_url"), kept.alias("kept"),
+    )
+    return parsed.select("run_id", "source").distinct().join(losses, ["run_id", "source"], "left").na.fill(0)

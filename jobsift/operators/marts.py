@@ -284,3 +284,20 @@ def salary_bands_by_level(jobs: DataFrame) -> DataFrame:
         F.percentile_approx("salary_max", 0.5, 10_000).alias("median_max"),
         F.max("salary_max").alias("high"),
     )
+
+
+def remote_label_audit(jobs: DataFrame, raw_jobs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per employer: active jobs open to any country by location, and those whose description restricts applicants.
+
+    Employers are told apart by their lower-cased, stripped name.
+    """
+    open_jobs = active(jobs).filter(rules.unrestricted("location", settings)).select(
+        "job_hash", rules.company_key("company_name").alias("company_key")
+    )
+    flagged = with_raw_description(open_jobs, raw_jobs).select(
+        "company_key", rules.visa_warning("raw_description", settings).alias("restricted")
+    )
+    counts = flagged.groupBy("company_key").agg(
+        F.count(F.lit(1)).alias("n_unrestricted"), F.count_if(F.col("restricted")).alias("n_restricted")
+    )
+    return counts.withColumn("restricted_share", F.col("n_restricted") / F.col("n_unrestricted"))

@@ -203,10 +203,6 @@ def enrich(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-# jobs.location is narrower than raw_jobs.location; longer values are cut, not rejected.
-JOBS_LOCATION_WIDTH = 255
-
-
 def clean_jobs(raw_jobs: DataFrame, jobs: DataFrame, run_at: str, settings: Settings = DEFAULT,
                max_id: int | None = None, base: int | None = None) -> DataFrame:
     """The unseen accepted pending rows as new jobs rows (score 0.0, active, remote).
@@ -227,7 +223,7 @@ def clean_jobs(raw_jobs: DataFrame, jobs: DataFrame, run_at: str, settings: Sett
             F.col("id").alias("raw_job_id"),
             "title",
             F.col("company").alias("company_name"),
-            F.substring("location", 1, JOBS_LOCATION_WIDTH).alias("location"),
+            F.substring("location", 1, settings.load.max_job_location).alias("location"),
             F.lit(True).alias("is_remote"),
             "source", "url",
             F.col("_salary.salary_min").alias("salary_min"),
@@ -254,12 +250,24 @@ def mark_processed(raw_jobs: DataFrame) -> DataFrame:
 
 
 def clean_counters(outcomes: DataFrame) -> DataFrame:
-    """(stage 'clean', outcome, n): accepted includes jobs already present."""
+    """(stage 'clean', outcome, n), zeros included; accepted includes jobs already present.
+
+    A rule that fails ends the whole step, so a finished step has no errors.
+    """
     o = outcomes.select(
         F.when(F.col("outcome") == "rejected", F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome")
     )
-    counts = o.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.lit("clean").alias("stage"), "outcome", "n")
+    n = o.agg(
+        F.count_if(F.col("outcome") == "accepted").alias("accepted"), F.count_if(F.col("outcome") == "rejected").alias("rejected")
+    )
+    return n.select(
+        F.lit("clean").alias("stage"),
+        F.explode(F.array(
+            F.struct(F.lit("accepted").alias("outcome"), F.col("accepted").alias("n")),
+            F.struct(F.lit("rejected").alias("outcome"), F.col("rejected").alias("n")),
+            F.struct(F.lit("errors").alias("outcome"), F.lit(0).cast("bigint").alias("n")),
+        )).alias("o"),
+    ).select("stage", "o.outcome", "o.n")
 
 
 # -- scoring ------------------------------------------------------------------

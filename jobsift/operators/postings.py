@@ -1,8 +1,8 @@
 """Per-sighting rules over the landed `postings` table.
 
 Each operator returns one row per distinct arrival_id: identical re-delivered
-rows share an arrival_id and count once. Every operator first projects to the
-few columns it needs, so the one shuffle that removes copies moves narrow rows.
+rows share an arrival_id and count once. Every operator computes its result first,
+so the one shuffle that removes copies moves results, not titles or descriptions.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ def distinct_sightings(postings: DataFrame, *cols: str) -> DataFrame:
     return postings.select(*keep).dropDuplicates(["arrival_id"])
 
 
+def once_per_arrival(postings: DataFrame, *results) -> DataFrame:
+    """arrival_id and `results`, one row per arrival_id."""
+    return postings.select("arrival_id", *results).dropDuplicates(["arrival_id"])
+
+
 def filter_relevant_titles(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sightings whose title names a target role: arrival_id and title as stored."""
     return distinct_sightings(
@@ -32,10 +37,9 @@ def filter_relevant_titles(postings: DataFrame, settings: Settings = DEFAULT) ->
 
 def validate_postings(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Loadable or skipped, with the first reason, and the location as it will be stored."""
-    s = distinct_sightings(postings, "title", "company", "url", "salary_raw", "location")
     reason = rules.invalid_reason("title", "company", "url", "salary_raw", settings)
-    return s.select(
-        "arrival_id",
+    return once_per_arrival(
+        postings,
         reason.isNull().alias("is_valid"),
         reason.alias("reason"),
         rules.load_location("location", settings).alias("location"),
@@ -44,41 +48,34 @@ def validate_postings(postings: DataFrame, settings: Settings = DEFAULT) -> Data
 
 def fingerprint_postings(postings: DataFrame) -> DataFrame:
     """arrival_id and the content hash that identifies the job."""
-    s = distinct_sightings(postings, "title", "company", "url")
-    return s.select("arrival_id", rules.job_hash("title", "company", "url").alias("job_hash"))
+    return once_per_arrival(postings, rules.job_hash("title", "company", "url").alias("job_hash"))
 
 
 def location_eligibility(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    s = distinct_sightings(postings, "location")
-    return s.select("arrival_id", rules.location_eligible("location", settings).alias("eligible"))
+    return once_per_arrival(postings, rules.location_eligible("location", settings).alias("eligible"))
 
 
 def normalize_salaries(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    s = distinct_sightings(postings, "salary_raw")
-    return s.select("arrival_id", parse_salary("salary_raw", settings).alias("p")).select(
+    return once_per_arrival(postings, parse_salary("salary_raw", settings).alias("p")).select(
         "arrival_id", "p.salary_min", "p.salary_max", "p.salary_currency"
     )
 
 
 def extract_description_text(postings: DataFrame) -> DataFrame:
-    s = distinct_sightings(postings, "description")
-    return s.select("arrival_id", html_text("description").alias("description_text"))
+    return once_per_arrival(postings, html_text("description").alias("description_text"))
 
 
 def classify_seniority(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    s = distinct_sightings(postings, "title")
-    return s.select("arrival_id", rules.seniority("title", settings).alias("experience_level"))
+    return once_per_arrival(postings, rules.seniority("title", settings).alias("experience_level"))
 
 
 def flag_beginner_friendly(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    s = distinct_sightings(postings, "title", "description")
     text = html_text("description")
-    return s.select("arrival_id", rules.beginner_friendly("title", text, settings).alias("beginner_friendly"))
+    return once_per_arrival(postings, rules.beginner_friendly("title", text, settings).alias("beginner_friendly"))
 
 
 def classify_role(postings: DataFrame, rubric: Rubric) -> DataFrame:
-    s = distinct_sightings(postings, "title")
-    return s.select("arrival_id", rubric.role_of(F.col("title")).alias("role_type"))
+    return once_per_arrival(postings, rubric.role_of(F.col("title")).alias("role_type"))
 
 
 def invalid_sightings_by_reason(postings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -64,3 +64,8 @@ def duplicate_posting_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from jobsift.operators.similarity import near_duplicate_descriptions as near_dups
     return near_dups(spark, TableSet(spark, tables_dir).raw_jobs)
+
+
+def edited_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return ops.edited_postings(t.postings, t.raw_jobs)

@@ -5,8 +5,8 @@ cutoff, detail join, title filter, URL dedup, union -> validation, hashing,
 first-wins upsert into raw_jobs -> clean into jobs -> mark processed -> score
 -> publish stg_jobs and fct_active_jobs -> digest outbox. raw_jobs is kept in a
 payload/state store, so a run appends the new payloads and rewrites only the
-narrow state; jobs gets a new version per step; per-stage counters, the
-quarantine and the outbox are written into the run folder.
+narrow state; jobs gets a new version per step; per-stage counters
+and the quarantine are written into the run folder, the digests into the lasting outbox.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from jobsift.config import DEFAULT
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import companies, digest, feeds, marts, merge
 from jobsift.operators.postings import distinct_sightings
@@ -27,7 +28,7 @@ from jobsift.sources.tables import TableSet, materialize, read_version, shared_d
 from jobsift.streaming.streams import read_stream, run_to_completion
 
 # Feed sightings have no arrival id: arrival order is (run, feed rank, board,
-# page, position), and the id key packs the response id and the position.
+# page, position, response), and the id key packs the response id and the position.
 FEED_ORDER = "feed_order"
 FEED_ID = "feed_id"
 
@@ -42,7 +43,7 @@ def feed_sightings(feed_pages: DataFrame, board_slugs: DataFrame) -> DataFrame:
     union = feeds.union_feeds(feeds.feed_postings(feed_pages, greenhouse_pages=gh_pages, parsed=parsed))
     return union.select(
         "*",
-        F.struct("run_id", "source_rank", "board", "page", "pos").alias(FEED_ORDER),
+        F.struct("run_id", "source_rank", "board", "page", "pos", "response_id").alias(FEED_ORDER),
         (F.col("response_id") * F.lit(1 << 20) + F.col("pos")).alias(FEED_ID),
     )
 
@@ -103,14 +104,14 @@ def daily_feed_ingest(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT
 
 
 def publish(spark: SparkSession, jobs: DataFrame, audiences: DataFrame, run_at: str, run_dir: str) -> None:
-    """Views and outbox of a finished run."""
+    """Views of a finished run, and its digests in the lasting outbox."""
     stg = marts.stg_jobs(jobs)
     stg.createOrReplaceTempView("stg_jobs")
     marts.fct_active_jobs(spark.table("stg_jobs")).write.mode("overwrite").parquet(f"{run_dir}/fct_active_jobs")
     aud = digest.load_audiences(audiences)
     routed = digest.route_digests(digest.recent_matches(jobs, run_at), aud)
     top = digest.digest_top_jobs(routed)
-    digest.write_outbox(digest.render_digests(routed, top, aud, run_at), f"{run_dir}/outbox")
+    digest.write_outbox(digest.render_digests(routed, top, aud, run_at), f"{tables.shared_base(spark)}/outbox", run_at)
 
 
 def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT,
@@ -143,6 +144,47 @@ def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN
     return res["counters"]
 
 
+RUN_LOG = (
+    "run_id string, inserted bigint, updated bigint, skipped bigint, accepted bigint, rejected bigint, clean_errors bigint, "
+    "added bigint, scored bigint, published bigint, raw_total bigint, jobs_total bigint"
+)
+# Log column -> stage and outcome of the run's counters.
+LOGGED = {
+    "inserted": ("load", "inserted"), "updated": ("load", "updated"), "skipped": ("load", "skipped"),
+    "accepted": ("clean", "accepted"), "rejected": ("clean", "rejected"), "clean_errors": ("clean", "errors"),
+    "scored": ("score", "scored"),
+}
+
+
+def daily_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes every landed daily run in turn, each on the tables the one before left, and logs its counts.
+
+    Sightings are those of the job boards with daily fetches of their own; the
+    aggregator feed (remotive) is left out. A run's time is that of its last response.
+    """
+    t = TableSet(spark, tables_dir)
+    out = shared_dir(spark, "run-log")
+    rubric = Rubric.from_frame(t.rubric_terms)
+    sightings = materialize(
+        spark, feed_sightings(t.feed_pages, t.board_slugs).filter(F.col("source") != "remotive"), "feed-sightings"
+    )
+    # One short row per daily run drives the replay.
+    runs = t.feed_pages.filter(F.col("task") == "daily").groupBy("run_id").agg(
+        F.date_format(F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss").alias("run_at")).orderBy("run_id").collect()
+    store, jobs = RawJobsStore.create(spark, f"{out}/raw_jobs_store", t.raw_jobs), t.jobs
+    jobs_total, log = jobs.count(), []
+    for i, run in enumerate(runs):
+        res = run_on_store(spark, sightings.filter(F.col("run_id") == run.run_id), store, jobs, rubric, run.run_at,
+                           f"{out}/runs/{i}", load_id=f"run-{i}", order_key=FEED_ORDER, id_key=FEED_ID)
+        counters = {(r.stage, r.outcome): r.n for r in res["counters"].collect()}
+        jobs, before = res["jobs"], jobs_total
+        jobs_total, published = jobs.agg(F.count(F.lit(1)), F.count_if(
+            F.col("is_active") & (F.col("ranking_score") >= DEFAULT.browse.min_score))).first()
+        log.append({"run_id": run.run_id, **{c: counters[key] for c, key in LOGGED.items()}, "added": jobs_total - before,
+                    "published": published, "raw_total": store.state().count(), "jobs_total": jobs_total})
+    return spark.createDataFrame(log, RUN_LOG)
+
+
 # -- incremental --------------------------------------------------------------
 
 def process_postings(spark: SparkSession, postings: DataFrame, raw_jobs: DataFrame, jobs: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import digest, marts, scoring
-from jobsift.sources.tables import TableSet, materialize, shared_dir
+from jobsift.sources.tables import TableSet, materialize, shared_base
 
 # Scheduled time of the digest run the bundled tables describe (UTC).
 DIGEST_AS_OF = "2026-11-29 06:00:00"
@@ -65,7 +65,13 @@ def flag_visa_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jobs_with_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active jobs with their description, best first.
+
+    The same join without the text, but with the flags taken from it, is written to the
+    shared folder as the view `dashboard_jobs`, which the panels read.
+    """
     t = TableSet(spark, tables_dir)
+    materialize(spark, marts.dashboard_base(t.jobs, t.raw_jobs), "dashboard-jobs").createOrReplaceTempView("dashboard_jobs")
     return marts.jobs_with_description(t.jobs, t.raw_jobs)
 
 
@@ -74,11 +80,11 @@ def dashboard(spark: SparkSession, tables_dir: str, **facets) -> dict[str, DataF
 
     Active jobs are joined to their raw description once; the two flags that
     need the description are computed and the text dropped, and that narrow
-    frame is persisted for all panels (the caller unpersists `base` when done).
+    frame is written once for all panels.
     Skill demand reads the descriptions again, as it needs the text itself.
     """
     t = TableSet(spark, tables_dir)
-    base = marts.dashboard_base(t.jobs, t.raw_jobs).persist()
+    base = materialize(spark, marts.dashboard_base(t.jobs, t.raw_jobs), "dashboard-jobs")
     rubric = Rubric.from_frame(t.rubric_terms)
     skills = marts.skills_in_demand(t.jobs, t.raw_jobs, rubric)
     companies = marts.top_companies(base)
@@ -93,8 +99,12 @@ def dashboard(spark: SparkSession, tables_dir: str, **facets) -> dict[str, DataF
     }
 
 
-def browse_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.browse_jobs(TableSet(spark, tables_dir).jobs)
+def browse_jobs(spark: SparkSession, tables_dir: str, min_score: float | None = None, role: str | None = None,
+                levels: list[str] | None = None, beginner_only: bool | None = None,
+                unrestricted_only: bool | None = None) -> DataFrame:
+    """Active jobs by facet; a facet left out takes the dashboard's default, no levels means any level."""
+    return marts.browse_jobs(TableSet(spark, tables_dir).jobs, min_score=min_score, role=role, levels=levels,
+                             beginner_only=beginner_only, unrestricted_only=unrestricted_only)
 
 
 BROWSE_JOBS_SQL = """
@@ -423,10 +433,39 @@ SELECT audience, rank, id, ranking_score FROM (
 
 def render_digests(spark: SparkSession, tables_dir: str, as_of: str = DIGEST_AS_OF,
                    outbox_dir: str | None = None) -> DataFrame:
-    """Writes the outbox, keyed by (digest_date, audience), and returns its rows for as_of."""
+    """Writes the outbox, keyed by (digest_date, audience), and returns its rows for as_of.
+
+    The outbox is one lasting table in the shared folder unless `outbox_dir` names another.
+    """
     routed, audiences = _routed(spark, tables_dir, as_of)
     top = digest.digest_top_jobs(routed)
     outbox = digest.render_digests(routed, top, audiences, as_of)
-    path = outbox_dir or shared_dir(spark, "outbox")
-    digest.write_outbox(outbox, path)
+    path = outbox_dir or f"{shared_base(spark)}/outbox"
+    digest.write_outbox(outbox, path, as_of)
     return outbox
+
+
+def digest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests sent, jobs listed and jobs cut, per audience and week."""
+    t = TableSet(spark, tables_dir)
+    return digest.digest_history(t.jobs, digest.load_audiences(t.audiences))
+
+
+DIGEST_HISTORY_SQL = """
+WITH matched AS (
+  SELECT a.audience, CAST((j.created_at AT TIME ZONE 'UTC') - INTERVAL 6 HOURS AS DATE) + 1 AS day, count(*) AS n
+  FROM jobs j JOIN audiences a
+    ON list_bool_or(list_transform(a.keywords, lambda k: contains(lower(coalesce(j.title, '')), k)))
+  WHERE j.is_active AND j.ranking_score >= 45 AND a.recipient_email <> ''
+  GROUP BY ALL
+)
+SELECT audience, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS digests,
+       CAST(sum(least(n, 20)) AS BIGINT) AS jobs_listed, CAST(sum(n - least(n, 20)) AS BIGINT) AS jobs_cut
+FROM matched GROUP BY ALL
+"""
+
+
+def remote_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many jobs labelled as open to any country restrict applicants after all, per employer."""
+    t = TableSet(spark, tables_dir)
+    return marts.remote_label_audit(t.jobs, t.raw_jobs)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
-from jobsift.operators import merge
+from jobsift.operators import closings, merge
 from jobsift.operators.postings import distinct_sightings
 from jobsift.sources import tables
 from jobsift.sources.tables import TableSet, read_version, shared_dir, write_version
@@ -96,3 +96,13 @@ def job_tables_io(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     write_version(tables.conform(t.raw_jobs, tables.RAW_JOBS, tables.RAW_JOBS_DEFAULTS), f"{out}/raw_jobs", "1")
     path = write_version(tables.conform(t.jobs, tables.JOBS, tables.JOBS_DEFAULTS), f"{out}/jobs", "1")
     return read_version(spark, path, "jobs")
+
+
+def retire_closed_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark jobs that their board no longer lists as inactive, in a new version of `jobs`."""
+    t = TableSet(spark, tables_dir)
+    run_dir = shared_dir(spark, "retire")
+    listings = tables.materialize(spark, closings.board_listings(t.feed_pages), "board-listings")
+    checked = tables.materialize(spark, closings.closed_jobs(t.jobs, listings), "closed-jobs")
+    write_version(tables.conform(checked, tables.JOBS), f"{run_dir}/jobs", "1")
+    return checked.select("id", "is_active", "last_listed_at", "closed_at")

@@ -1,13 +1,13 @@
 """Landed board responses: from one row per HTTP response to one row per job.
 
 Bodies are read as text with a declared schema and parsed JSON-side in the
-JVM. Two parses serve two needs:
+JVM. `parsed_body` alone decides whether a body is valid JSON and what its job
+array is; every feed job goes by it. Elements come in two forms:
 
 * `scan_board_payloads` returns each job element as canonical JSON text via
   VARIANT, so null, string and number elements keep their JSON form;
-* the feed normalisers read elements with `from_json(..., array<string>)`,
-  which keeps each object's original text and therefore its key order
-  (category maps are joined in document order).
+* the feed normalisers read the elements of the same bodies as their original
+  text, which keeps the key order (category maps are joined in document order).
 
 A body that is null, not JSON, or has no job array gives no job rows and is
 reported by `quarantine_responses` with the reason.
@@ -27,19 +27,32 @@ def daily_lists(feed_pages: DataFrame, ok_only: bool = True) -> DataFrame:
     return df.filter(F.col("status") == 200) if ok_only else df
 
 
+def parsed_body(body: Column) -> Column:
+    """The body as VARIANT; null unless it is one valid JSON value with nothing after it.
+
+    The parser stops at the end of the first value, so the body is parsed inside an
+    array that must close behind it.
+    """
+    v = F.try_parse_json(F.concat(F.lit("[["), body, F.lit("],1]")))
+    closed = F.try_variant_get(v, "$[1]", "int") == F.lit(1)
+    alone = F.try_variant_get(v, "$[0][1]", "variant").isNull()
+    return F.when(closed & alone, F.try_variant_get(v, "$[0][0]", "variant"))
+
+
 def _variant_jobs(body: Column, source: Column) -> Column:
     """The job array of a body as array<variant>; null if absent or not an array."""
-    v = F.try_parse_json(body)
+    v = parsed_body(body)
     return F.when(
         source.isin(*BARE_ARRAY_SOURCES), F.try_variant_get(v, "$", "array<variant>")
     ).otherwise(F.try_variant_get(v, "$.jobs", "array<variant>"))
 
 
 def job_array_text(body: Column, source: Column) -> Column:
-    """The job array of a body as array<string>, one JSON text per element."""
-    return F.when(
+    """The job array of a body as array<string>, one JSON text per element; null as `_variant_jobs`."""
+    texts = F.when(
         source.isin(*BARE_ARRAY_SOURCES), F.from_json(body, "array<string>")
     ).otherwise(F.from_json(body, "struct<jobs: array<string>>").getField("jobs"))
+    return F.when(_variant_jobs(body, source).isNotNull(), texts)
 
 
 def job_count(body: Column, source: Column) -> Column:
@@ -50,7 +63,7 @@ def job_count(body: Column, source: Column) -> Column:
 
 def body_state(body: Column, source: Column, kind: Column | None = None) -> Column:
     """'null_body', 'invalid_json', 'no_job_array', 'empty' or 'ok' for a list body."""
-    parsed = F.try_parse_json(body)
+    parsed = parsed_body(body)
     jobs = _variant_jobs(body, source)
     return (
         F.when(body.isNull(), F.lit("null_body"))

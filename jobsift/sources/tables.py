@@ -8,7 +8,6 @@ versions next to the version being read, never over it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,12 +86,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_repeated_json_keys(spark: SparkSession) -> None:
+    """A JSON object that repeats a key is read with the key's last value, not refused."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def table_path(root: str, name: str) -> str:
-    """A table is `<root>/<name>.parquet` (file or folder) or `<root>/<name>`."""
-    p = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(p) or "://" in root:
-        return p
-    return os.path.join(root, name)
+    """A table is the file or folder `<root>/<name>.parquet`, on any file system."""
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,6 +108,7 @@ class TableSet:
         self.spark = spark
         self.root = root
         use_utc(spark)
+        keep_repeated_json_keys(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import rules
 from jobsift.sources import feeds as src
-from jobsift.sources.tables import SCHEMAS, table_path, use_utc
+from jobsift.sources.tables import SCHEMAS, keep_repeated_json_keys, table_path, use_utc
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
+    keep_repeated_json_keys(spark)
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -1,9 +1,5 @@
-"""Size guards: settings tables are refused above their bound; broadcast only under a counted bound."""
+"""Size guard: broadcast only under a counted bound."""
 
-import pytest
-
-from jobsift.functions.rubric import Rubric
-from jobsift.operators.digest import load_audiences
 from jobsift.sources.tables import broadcast_if_small
 
 
@@ -15,19 +11,3 @@ def test_broadcast_only_under_the_bound(spark):
     df = spark.range(10).withColumnRenamed("id", "k")
     assert hinted(broadcast_if_small(df, max_rows=10))
     assert not hinted(broadcast_if_small(df, max_rows=9))
-
-
-def test_rubric_is_refused_above_its_bound(spark):
-    rows = [("data engineering", 1, "skill", f"term{i}", 2) for i in range(30)]
-    terms = spark.createDataFrame(rows, "role string, role_order int, kind string, term string, points int")
-    assert len(Rubric.from_frame(terms, max_terms=30).roles[0].skill_rows) == 30
-    with pytest.raises(ValueError):
-        Rubric.from_frame(terms, max_terms=29)
-
-
-def test_audiences_are_refused_above_their_bound(spark):
-    rows = [(f"a{i}", None, None, ["data engineer"]) for i in range(5)]
-    aud = spark.createDataFrame(rows, "audience string, recipient_name string, recipient_email string, keywords array<string>")
-    assert len(load_audiences(aud, max_rows=5)) == 5
-    with pytest.raises(ValueError):
-        load_audiences(aud, max_rows=4)

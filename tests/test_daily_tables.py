@@ -99,3 +99,39 @@ def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     assert counters(res["counters"]) == counters(
         loaded["counters"].unionByName(cleaned["counters"]).unionByName(scored["counters"]))
     sightings.unpersist()
+
+
+# Feed pages made up for this test: two runs of one board with exactly known outcomes.
+def test_run_log_of_two_small_runs(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from jobsift.sources.tables import AUDIENCES, BOARD_SLUGS, FEED_PAGES, JOBS, RAW_JOBS, read_table
+
+    def job(n, title="Data Engineer", place="Remote"):
+        return {"id": n, "title": title, "company_name": "Acme", "absolute_url": f"https://acme.test/{n}", "location": {"name": place}}
+
+    def page(response, task, run, day, jobs):
+        return (response, run, task, "greenhouse", "list", "acme", None, None, 200, json.dumps({"jobs": jobs}), dt.datetime(2026, 12, day, 5))
+
+    # Run 1: one remote job, one office job, one job too long to load, one irrelevant job. Run 2: job 1 again and a new one.
+    first = [job(1), job(2, place="Hybrid"), job(3, title="Data Engineer " + "x" * 300), job(4, title="Cook")]
+    pages = [page(1, "refresh", "refresh-2026-12-01", 1, [job(1)]),
+             page(2, "daily", "daily-2026-12-02", 2, first),
+             page(3, "daily", "daily-2026-12-03", 3, [job(1), job(5, title="Product Manager")])]
+    slugs = [("acme", "seed", dt.datetime(2026, 11, 1))]
+    for name, rows, schema in (("feed_pages", pages, FEED_PAGES), ("board_slugs", slugs, BOARD_SLUGS),
+                               ("raw_jobs", [], RAW_JOBS), ("jobs", [], JOBS), ("audiences", [], AUDIENCES)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    read_table(spark, sf0001, "rubric_terms").write.parquet(str(tmp_path / "rubric_terms.parquet"))
+
+    log = [r.asDict() for r in daily.daily_run_log(spark, str(tmp_path)).orderBy("run_id").collect()]
+    # Scores: level 25 (mid) or 0 (manager), quality 10 + 5 + 5; only the engineer reaches 45.
+    assert log == [
+        {"run_id": "daily-2026-12-02", "inserted": 2, "updated": 0, "skipped": 1, "accepted": 1, "rejected": 1, "clean_errors": 0,
+         "added": 1, "scored": 1, "published": 1, "raw_total": 2, "jobs_total": 1},
+        {"run_id": "daily-2026-12-03", "inserted": 1, "updated": 1, "skipped": 0, "accepted": 2, "rejected": 0, "clean_errors": 0,
+         "added": 1, "scored": 1, "published": 1, "raw_total": 3, "jobs_total": 2},
+    ]
+    counters = {(r.stage, r.outcome): r.n for r in daily.daily_run_end_to_end(spark, str(tmp_path)).collect()}
+    assert counters == {("load", "inserted"): 3, ("load", "updated"): 1, ("load", "skipped"): 1, ("clean", "accepted"): 2,
+                        ("clean", "rejected"): 1, ("clean", "errors"): 0, ("score", "scored"): 2, ("score", "errors"): 0}

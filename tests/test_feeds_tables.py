@@ -82,7 +82,7 @@ def norm_himalayas(e):
         return None
     lr = j.get("locationRestrictions") or []
     lo, hi = j.get("minSalary"), j.get("maxSalary")
-    sal = f"{lo}-{hi} {j.get('currency') or 'USD'}" if lo and hi else ""
+    sal = f"{lo}-{hi} {'USD' if j.get('currency') is None else j['currency']}" if lo and hi else ""
     pub = j.get("pubDate")
     posted = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(pub)) if pub else None
     row = dict(title=strip_or(j.get("title")), company=strip_or(j.get("companyName")),
@@ -97,14 +97,14 @@ def norm_wfhng(e):
     j = e["job"]
     if not isinstance(j, dict):
         return None
-    title = bf.html_to_text_py(((j.get("title") or {}).get("rendered") or "").strip(), "", False)
+    title = "".join(bf.html_nodes(((j.get("title") or {}).get("rendered") or "").strip()))
     metas = j.get("metas") or {}
     url = metas.get("_job_apply_url") or j.get("link") or ""
     cat = metas.get("_job_category")
     row = dict(title=title, company="unknown", url=url, location="Remote (Africa friendly)",
                salary_raw=metas.get("_job_salary") or "",
                skills_raw=", ".join(cat.values()) if isinstance(cat, dict) else "",
-               description=bf.html_to_text_py((j.get("content") or {}).get("rendered") or ""),
+               description=bf.html_text((j.get("content") or {}).get("rendered") or ""),
                posted_at=iso(j.get("date_gmt")))
     return row if row["title"] and row["url"] else None
 
@@ -329,3 +329,58 @@ def test_board_freshness(spark, tables_dir, pages):
             "on_watchlist": k in watch} for k, v in boards.items()]
     check(cplans.board_freshness(spark, tables_dir), exp,
           ["board", "n_runs", "n_ok_runs", "last_ok_run", "total_jobs", "relevant_jobs", "on_watchlist"])
+
+
+def test_dedup_losses(spark, tables_dir, pages):
+    kept_pages = {p["response_id"] for p in cutoff_pages(pages)}
+    exp = {(p["run_id"], p["source"]): Counter() for p in pages if p["task"] == "daily" and p["kind"] == "list"}
+    seen = set()
+    for e in elements(pages):
+        r = NORMALIZERS[e["source"]](e)
+        if not r or not bf.relevant(r["title"]):
+            continue
+        c = exp[e["run_id"], e["source"]]
+        c["relevant"] += 1
+        url = (e["run_id"], e["source"], e["board"], r["url"])
+        if e["source"] in ("greenhouse", "remotive"):
+            c["kept"] += 1
+        elif e["response_id"] not in kept_pages:
+            c["cut_by_page"] += 1
+        elif url in seen:
+            c["repeated_url"] += 1
+        else:
+            seen.add(url)
+            c["kept"] += 1
+    counts = ["relevant", "cut_by_page", "repeated_url", "kept"]
+    check(feeds.feed_dedup_losses(spark, tables_dir),
+          [{"run_id": run, "source": s, **{k: c[k] for k in counts}} for (run, s), c in exp.items()], ["run_id", "source", *counts])
+
+
+# Bodies made up for this test: the scan and the normalisers must agree on each.
+ODD_BODIES = [
+    ('{"jobs": [{"title": "T", "title": "Last", "companyName": "C", "guid": "g"}, 5, null]}', "ok", ["Last"]),
+    ('{"jobs": [{"title": "T", "companyName": "C", "guid": "g", "minSalary": 1, "maxSalary": 2, "currency": ""}]}', "ok", ["T"]),
+    ("{'jobs': [{'title': 'T', 'companyName': 'C', 'guid': 'g'}]}", "invalid_json", []),
+    ('{"jobs": [{"title": "T", "companyName": "C", "guid": "g"}]}<html>', "invalid_json", []),
+    ('{"jobs": [{"title": "T", "companyName": "C", "guid": "g"}]}]', "invalid_json", []),
+    ('{"jobs": {"title": "T"}}', "no_job_array", []),
+]
+
+
+def test_odd_bodies(spark):
+    from jobsift.operators.feeds import normalize_himalayas
+    from jobsift.sources import feeds as src
+    from jobsift.sources.tables import FEED_PAGES, keep_repeated_json_keys
+
+    keep_repeated_json_keys(spark)
+    when = dt.datetime(2026, 12, 1)
+    rows = [(i, "daily-1", "daily", "himalayas", "list", "b", i + 1, None, 200, b, when) for i, (b, _, _) in enumerate(ODD_BODIES)]
+    df = spark.createDataFrame(rows, FEED_PAGES)
+    bad = {r["response_id"]: r["reason"] for r in src.quarantine_responses(df).collect()}
+    scanned = {r["response_id"] for r in src.scan_board_payloads(df).collect()}
+    found = normalize_himalayas(src.job_elements(df, "himalayas")).collect()
+    for i, (_, state, titles) in enumerate(ODD_BODIES):
+        assert bad.get(i, "ok") == state
+        assert (i in scanned) == (state == "ok")
+        assert [r["title"] for r in found if r["response_id"] == i] == titles
+    assert [r["salary_raw"] for r in found] == ["", "1-2 "]

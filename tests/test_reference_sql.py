@@ -31,6 +31,7 @@ CASES = [
     (reports.share_of_leader, reports.SHARE_OF_LEADER_SQL),
     (reports.weekly_new_jobs_trend, reports.WEEKLY_NEW_JOBS_TREND_SQL),
     (reports.weekly_skill_demand, reports.WEEKLY_SKILL_DEMAND_SQL),
+    (reports.digest_history, reports.DIGEST_HISTORY_SQL),
 ]
 TABLES = ["jobs", "raw_jobs", "postings", "audiences", "rubric_terms", "feed_pages", "board_slugs"]
 

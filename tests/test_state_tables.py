@@ -158,3 +158,22 @@ def test_replay_scenario(spark, sf0001):
     raw3 = merge.upsert_raw_jobs(run2, merge.mark_processed(raw2), "2027-01-03 06:00:00")
     key = ["job_hash", "title", "company", "description", "location"]
     assert raw3.select(*key).exceptAll(raw2.select(*key)).count() == 0
+
+
+def test_retire_closed_jobs(spark, tables_dir):
+    listings = []
+    for p in bf.rows(tables_dir, "feed_pages"):
+        if (p["task"], p["kind"], p["source"], p["status"]) == ("daily", "list", "greenhouse", 200):
+            jobs = bf.job_array("greenhouse", p["body"])
+            if jobs is not None:
+                urls = {(j.get("absolute_url") or "").strip() for j in jobs if isinstance(j, dict)}
+                listings.append((p["fetched_at"], p["response_id"], p["board"], urls))
+    listings.sort(key=lambda x: x[:2])
+    exp = []
+    for j in bf.rows(tables_dir, "jobs"):
+        url = (j["url"] or "").strip()
+        shown = [i for i, x in enumerate(listings) if url and url in x[3]] if j["source"] == "greenhouse" else []
+        later = [x[0] for x in listings[shown[-1] + 1:] if x[2] == listings[shown[-1]][2]] if shown else []
+        exp.append({"id": j["id"], "is_active": j["is_active"] and not later,
+                    "last_listed_at": listings[shown[-1]][0] if shown else None, "closed_at": later[0] if later else None})
+    check(state.retire_closed_jobs(spark, tables_dir), exp, ["id", "is_active", "last_listed_at", "closed_at"])
