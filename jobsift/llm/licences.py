@@ -1,15 +1,16 @@
 """Finds licence notices by the Dice coefficient over word bigrams.
 
-Texts and templates are lower-cased and all ASCII punctuation becomes space. Each
-line, each paragraph and the whole text is compared with the templates:
-2 * common / (bigrams of one + bigrams of the other). A template whose size alone
-rules the wanted value out is never compared, and neither is a passage with too
-few bigrams that occur in any template.
+Texts and templates are lower-cased and all ASCII punctuation becomes space. A notice
+may stand anywhere in a text, so each template is compared with the windows of about
+its size: 2 * common / (bigrams of one + bigrams of the other). A bigram of the template
+next to a window only raises its value, so the best windows begin where a row of such
+bigrams begins. A text with too few of a template's bigrams is never compared with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,66 +57,99 @@ def bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys, starts[word]
 
 
-def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte ranges of all lines, all paragraphs (parted by an empty line) and all texts."""
-    breaks = np.flatnonzero(data == 10)
-    empty = breaks[1:][np.diff(breaks) == 1]
-    lows, highs = [], []
-    for cuts in (breaks, empty, breaks[:0]):
-        edge = np.union1d(offsets, cuts)
-        lows.append(edge[:-1])
-        highs.append(edge[1:])
-    spans = np.unique(np.stack([np.concatenate(lows), np.concatenate(highs)]), axis=1)
-    return spans[0], spans[1]
+@dataclass(frozen=True)
+class Template:
+    name: str
+    keys: np.ndarray  # its distinct bigrams, sorted
+    n_bigrams: int  # with repeats
 
 
-def dice(a: np.ndarray, b: np.ndarray) -> float:
-    """Of two sets of distinct keys."""
-    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b)) if len(a) + len(b) else 0.0
+def read_template(name: str, text: str) -> Template:
+    data = np.frombuffer(text.encode(), np.uint8)
+    keys = bigrams(data, np.array([0, len(data)]))[0]
+    return Template(name, np.unique(keys), len(keys))
+
+
+def earlier(keys: np.ndarray) -> np.ndarray:
+    """For each key the place where it last occurred before, or -1."""
+    order = np.argsort(keys, kind="stable")
+    out = np.full(len(keys), -1)
+    same = keys[order][1:] == keys[order][:-1]
+    out[order[1:][same]] = order[:-1][same]
+    return out
+
+
+def matching_windows(keys: np.ndarray, before: np.ndarray, template: Template, least: float) -> Iterator[tuple[int, float, str, int, int]]:
+    """Windows of a text's bigrams that reach `least`: lead, dice, name, start and end.
+
+    The lead is the number of common bigrams less those that only one side has. From each start come the best
+    window and the shortest one, which leaves room for a notice that follows at once.
+    """
+    size, most = len(template.keys), int((2 / least - 1) * template.n_bigrams) + 1
+    hit = np.isin(keys, template.keys)
+    total = np.concatenate([[0], np.cumsum(hit)])
+    starts = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
+    enough = total[np.minimum(starts + most, len(keys))] - total[starts] >= least / (2 - least) * size - 1e-9
+    for start in starts[enough].tolist():
+        new = before[start:start + most] < start
+        common, own = np.cumsum(new & hit[start:start + most]), np.cumsum(new)
+        value = 2 * common / (own + size)
+        if value.max() >= least:
+            for k in {int(np.argmax(value)), int(np.argmax(value >= least))}:
+                yield int(3 * common[k] - own[k] - size), float(value[k]), template.name, start, start + k + 1
+
+
+def separate_notices(keys: np.ndarray, templates: list[Template], least: float) -> list[tuple[float, str]]:
+    """Dice and licence of each notice in a text. Where windows overlap, the one with the greatest lead stands."""
+    before = earlier(keys)
+    found = [w for t in templates for w in matching_windows(keys, before, t, least)]
+    taken, out = np.zeros(len(keys), bool), []
+    for _, value, name, start, end in sorted(found, key=lambda w: (-w[0], -w[1], w[2:])):
+        if not taken[start:end].any():
+            taken[start:end] = True
+            out.append((value, name))
+    return out
 
 
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = LEAST) -> DataFrame:
     """doc_id, licence, dice and notices, one row for each row of `docs`.
 
-    `licence` is that of the best passage (ties: the first in alphabetical order), null where no passage
-    reaches `least`; `notices` counts the lines, paragraphs or texts that do. A null or empty text has none.
+    `licence` is that of the best notice (ties: the first in alphabetical order), null where no window reaches
+    `least`; `notices` counts the separate places that do. A null or empty text has none.
     """
-    known = []
-    for name, texts in sorted((templates or TEMPLATES).items()):
-        for text in texts:
-            data = np.frombuffer(text.encode(), np.uint8)
-            known.append((name, np.unique(bigrams(data, np.array([0, len(data)]))[0])))
-    every = np.unique(np.concatenate([k for _, k in known]))
-    rough = np.zeros(1 << 16, bool)
-    rough[every & np.uint64(0xFFFF)] = True
+    known = [read_template(name, text) for name, texts in sorted((templates or TEMPLATES).items()) for text in texts]
+    sizes = np.array([len(t.keys) for t in known])
+    pairs = np.concatenate([t.keys for t in known])
+    order = np.argsort(pairs, kind="stable")
+    every, first = np.unique(pairs[order], return_index=True)
+    holder, uses = np.repeat(np.arange(len(known)), sizes)[order], np.diff(np.append(first, len(pairs)))
+    rough = np.zeros(1 << 20, bool)
+    rough[every & np.uint64(0xFFFFF)] = True
+
+    def candidates(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and templates with so many common bigrams that a window can reach `least`."""
+        near = np.flatnonzero(rough[keys & np.uint64(0xFFFFF)])
+        place = np.minimum(np.searchsorted(every, keys[near]), len(every) - 1)
+        real = every[place] == keys[near]
+        row, place = np.divmod(np.unique(row[near][real] * len(every) + place[real]), len(every))
+        n = uses[place]
+        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        both, common = np.unique(np.repeat(row, n) * len(known) + holder[np.repeat(first[place], n) + step], return_counts=True)
+        return np.divmod(both[common >= least / (2 - least) * sizes[both % len(known)] - 1e-9], len(known))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, at = utf8_column(part.column("text"))
             keys, where = bigrams(data, at)
-            near = np.flatnonzero(rough[keys & np.uint64(0xFFFF)])
-            hits = where[near[np.isin(keys[near], every)]]
-            best: list[tuple[float, str | None]] = [(0.0, None)] * part.num_rows
-            notices = np.zeros(part.num_rows, np.int64)
-            low, high = passages(data, at)
-            first, last = np.searchsorted(where, low), np.searchsorted(where, high)
-            common = np.searchsorted(hits, high) - np.searchsorted(hits, low)
-            # Repeated bigrams make a passage look larger than its set, so only the hits are a safe bound here.
-            for k in np.flatnonzero(common > 0).tolist():
-                own = np.unique(keys[first[k]:last[k]])
-                if 2 * common[k] < least * len(own):
-                    continue
-                row, found = int(np.searchsorted(at, low[k], side="right")) - 1, False
-                for name, template in known:
-                    if 2 * min(len(own), len(template)) < least * (len(own) + len(template)):
-                        continue
-                    value = dice(own, template)
-                    if value >= least:
-                        found = True
-                        if value > best[row][0]:
-                            best[row] = (value, name)
-                notices[row] += found
-            score, licence = zip(*best, strict=True)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(licence, pa.string()), pa.array(score, pa.float64()), pa.array(notices)], ["doc_id", "licence", "dice", "notices"])
+            edge = np.searchsorted(where, at)
+            rows, fitting = candidates(keys, np.repeat(np.arange(part.num_rows), np.diff(edge)))
+            score, licence, notices = [0.0] * part.num_rows, [None] * part.num_rows, [0] * part.num_rows
+            cuts = np.flatnonzero(np.diff(rows, prepend=-1))
+            for row, own in zip(rows[cuts].tolist(), np.split(fitting, cuts[1:]), strict=False):
+                found = separate_notices(keys[edge[row]:edge[row + 1]], [known[k] for k in own.tolist()], least)
+                if found:
+                    score[row], licence[row] = min(found, key=lambda f: (-f[0], f[1]))
+                    notices[row] = len(found)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(licence, pa.string()), pa.array(score, pa.float64()), pa.array(notices, pa.int64())], ["doc_id", "licence", "dice", "notices"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, "doc_id long, licence string, dice double, notices long")

@@ -166,6 +166,17 @@ def test_licences(spark):
     assert sorted((r.doc_id, r.licence or "") for r in got) == [(1, "MIT"), (2, ""), (3, "MIT"), (4, ""), (4, "CC-BY-NC-4.0")]
 
 
+def test_licence_notices_within_lines(spark):
+    short = "Released under the MIT License."
+    rows = [
+        (1, "This project is licensed under the MIT License."), (2, f"Copyright 2020 Foo. {short}"), (3, f"The tool sorts long lists of words by their last letter. {short} Have fun with it."),
+        (4, f"{short} Some files differ.\nThese are licensed under CC BY 4.0. And so on."), (5, "The license of the tool is under review; the MIT staff decides."),
+        (6, "Before the text. " + licences.TEMPLATES["MIT"][2] + " After the text."),
+    ]
+    got = {r.doc_id: (r.licence, r.notices) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("MIT", 1), 2: ("MIT", 1), 3: ("MIT", 1), 4: ("CC-BY-4.0", 2), 5: (None, 0), 6: ("MIT", 1)}
+
+
 def test_toxicity_chain(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
