@@ -4,11 +4,13 @@ Texts and templates are lower-cased and all ASCII punctuation becomes space. A n
 may stand anywhere in a text, so each template is compared with the windows of about
 its size: 2 * common / (bigrams of one + bigrams of the other). A bigram of the template
 next to a window only raises its value, so the best windows begin where a row of such
-bigrams begins. A text with too few of a template's bigrams is never compared with it.
+bigrams begins. A text with too few of a template's bigrams is never compared with it. Phrases that
+a template marks, such as a version, must be in the window.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,34 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jobsift.llm.licence_templates import TEMPLATES
 from jobsift.llm.text_arrays import SpanHash, slices, utf8_column, windows, word_spans
 
 LEAST = 0.8
 
-# Public licence notices, as their stewards word them, and common short statements.
-TEMPLATES: dict[str, list[str]] = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-}
-
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -62,12 +41,17 @@ class Template:
     name: str
     keys: np.ndarray  # its distinct bigrams, sorted
     n_bigrams: int  # with repeats
+    marks: np.ndarray  # those that must occur
 
 
 def read_template(name: str, text: str) -> Template:
-    data = np.frombuffer(text.encode(), np.uint8)
-    keys = bigrams(data, np.array([0, len(data)]))[0]
-    return Template(name, np.unique(keys), len(keys))
+    """From a text with the phrases that must occur in [[double brackets]]."""
+    def keys(part: str) -> np.ndarray:
+        data = np.frombuffer(part.encode(), np.uint8)
+        return bigrams(data, np.array([0, len(data)]))[0]
+
+    every = keys(text)
+    return Template(name, np.unique(every), len(every), np.unique(np.concatenate([every[:0], *map(keys, re.findall(r"\[\[(.*?)\]\]", text))])))
 
 
 def earlier(keys: np.ndarray) -> np.ndarray:
@@ -86,14 +70,17 @@ def matching_windows(keys: np.ndarray, before: np.ndarray, template: Template, l
     window and the shortest one, which leaves room for a notice that follows at once.
     """
     size, most = len(template.keys), int((2 / least - 1) * template.n_bigrams) + 1
-    hit = np.isin(keys, template.keys)
+    if not np.isin(template.marks, keys).all():
+        return
+    hit, mark = np.isin(keys, template.keys), np.isin(keys, template.marks)
     total = np.concatenate([[0], np.cumsum(hit)])
     starts = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
     enough = total[np.minimum(starts + most, len(keys))] - total[starts] >= least / (2 - least) * size - 1e-9
     for start in starts[enough].tolist():
         new = before[start:start + most] < start
         common, own = np.cumsum(new & hit[start:start + most]), np.cumsum(new)
-        value = 2 * common / (own + size)
+        marked = np.cumsum(new & mark[start:start + most]) == len(template.marks)
+        value = np.where(marked, 2 * common / (own + size), 0.0)
         if value.max() >= least:
             for k in {int(np.argmax(value)), int(np.argmax(value >= least))}:
                 yield int(3 * common[k] - own[k] - size), float(value[k]), template.name, start, start + k + 1

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, toxicity, url_filters
+from jobsift.llm import licence_templates, licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, toxicity, url_filters
 from jobsift.llm.suffix_array import same_prefix, suffix_order
 from jobsift.llm.token_files import TokenFileReader, read_token_files, write_token_files
 from jobsift.llm.tokens import PieceEncoder, tokenizer_file
@@ -177,6 +177,22 @@ def test_licence_notices_within_lines(spark):
     assert got == {1: ("MIT", 1), 2: ("MIT", 1), 3: ("MIT", 1), 4: ("CC-BY-4.0", 2), 5: (None, 0), 6: ("MIT", 1)}
 
 
+def test_licence_versions(spark):
+    wanted = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "The library is released under the GNU Lesser General Public License v2.1": "LGPL-2.1", "You may use it under the terms of the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution 1.0 License.": None, "The GNU General Public License, version 3, came out in 2007.": None,
+        "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "Distributed under GPLv2": "GPL-2.0", "Licensed under the Foo": None, "It is licensed under the BSD 2-Clause License": "BSD-2-Clause",
+        licence_templates.BSD_OPENING: "BSD", licence_templates.BSD_TWO: "BSD-2-Clause",
+        f"{licence_templates.BSD_TWO} 3. {licence_templates.BSD_NAMES} {licence_templates.BSD_DISCLAIMER}": "BSD-3-Clause",
+    }
+    wanted |= {f"Some words before. {p.read_text()}": p.stem for p in licence_templates.TEXTS.glob("*.txt")}
+    rows = list(enumerate(wanted))
+    got = {r.doc_id: r.licence for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {text[:70]: got[k] for k, text in rows} == {text[:70]: name for text, name in wanted.items()}
+
+
 def test_toxicity_chain(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
