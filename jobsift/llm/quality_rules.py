@@ -1,15 +1,18 @@
 """Text-quality rules whose cutoffs come with a proven bound on wrongly rejected documents.
 
-Labelled documents serve as a holdout. For every stratum (language) and rule the
-cutoffs are tried from the mildest on. A cutoff is certified while an exact
-binomial test rejects "more than `rate` of the good documents would go". Trying
-them in a fixed order and stopping at the first failure needs no correction over
-cutoffs; over strata and rules the error probability is divided (Bonferroni).
+Labelled documents serve as a holdout. Every stratum (language) has one sequence of
+settings of all rules together, each with one cutoff lower than the setting before. A
+setting is certified while an exact binomial test rejects "more than `rate` of the good
+documents would go". Trying them in a fixed order and stopping at the first failure needs
+no correction over rules and cutoffs; over strata the error probability is divided
+(Bonferroni). The order may not depend on the good documents that test it, so it comes from
+the stratum's low-quality documents and the good ones of the other strata.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 from math import exp, lgamma, log
 
@@ -23,6 +26,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from jobsift.llm.text_arrays import IS_SPACE, SpanHash, column_at, mix, per_text_sum, slices, utf8_column, windows, word_spans
 from jobsift.sources.tables import materialize
 
+LOG = logging.getLogger(__name__)
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Each rule's measure is a whole number from 0 (nothing amiss) to 100, rounded down.
 RULES = ["symbols", "capitals", "exclamations", "dup_lines", "repeats"]
@@ -128,41 +133,74 @@ def certified(rejected: int, total: int, rate: float, error: float) -> bool:
     return tail <= error
 
 
-def choose_cutoffs(counts: dict[tuple[str, str], dict[int, tuple[int, int]]], limits: RiskLimits) -> dict[tuple[str, str], int]:
-    """Cutoffs by (stratum, rule) from the good and bad documents at each measure.
+def choose_cutoffs(counts: dict[Hashable, dict[int, tuple[int, int]]], limits: RiskLimits) -> dict[Hashable, int]:
+    """Cutoff of each sequence from the good and bad documents at each level.
 
-    Documents at or above a cutoff go. Of the certified cutoffs the one with the best balance of bad
-    and good documents is taken; a pair without one gets no cutoff and rejects nothing.
+    Documents at or above a cutoff go; level 0 never does. Of the certified cutoffs the one with the best balance of
+    bad and good documents is taken; a sequence without one gets no cutoff and rejects nothing.
     """
-    rate, error = limits.rate / len(RULES), limits.error / max(1, len(counts))
+    error = limits.error / max(1, len(counts))
     chosen = {}
-    for key, by_measure in counts.items():
-        total = sum(good for good, _ in by_measure.values())
+    for key, by_level in counts.items():
+        total = sum(good for good, _ in by_level.values())
         good = bad = 0
         best = 0.0
-        for cutoff in range(TOP, 0, -1):
-            more = by_measure.get(cutoff, (0, 0))
-            good, bad = good + more[0], bad + more[1]
-            if not certified(good, total, rate, error):
+        for cutoff in sorted((level for level in by_level if level > 0), reverse=True):
+            good, bad = good + by_level[cutoff][0], bad + by_level[cutoff][1]
+            if not certified(good, total, limits.rate, error):
                 break
             if bad - limits.good_cost * good > best:
                 best, chosen[key] = bad - limits.good_cost * good, cutoff
     return chosen
 
 
+def order_steps(counts: dict[tuple[str, str], dict[int, tuple[int, int]]], stratum: str) -> list[tuple[str, int]]:
+    """The (rule, cutoff) steps of a stratum, from good and bad documents by (stratum, rule) and measure.
+
+    Each cutoff is one at which low-quality documents of the stratum go. Those that cost the other strata the
+    fewest good documents come first, then the mildest, so a rule's cutoffs always fall.
+    """
+    def cost(rule: str, cutoff: int) -> int:
+        return sum(good for (s, r), by in counts.items() if r == rule and s != stratum for m, (good, _) in by.items() if m >= cutoff)
+
+    steps = [(r, m) for (s, r), by in counts.items() if s == stratum for m, (_, bad) in by.items() if m > 0 and bad]
+    return sorted(steps, key=lambda step: (cost(*step), -step[1], step[0]))
+
+
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> dict[tuple[str, str], int]:
-    """Certified cutoffs from all labelled documents.
+    """Certified cutoffs by (stratum, rule) from all labelled documents.
 
-    `measures` has doc_id, stratum and the rule columns; `labels` has doc_id and quality (1 good, 0 bad;
-    null rows don't count, and a doc_id labelled both ways counts as bad). Only counts by stratum,
-    rule and measure reach the driver.
+    `measures` has doc_id, stratum, base_failed and the rule columns; `labels` has doc_id and quality (1 good, 0 bad;
+    null rows don't count, and a doc_id labelled both ways counts as bad). What the base rules reject is no cutoff's
+    gain or loss. Only counts by stratum, rule and measure reach the driver. Strata without a cutoff are logged.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = materialize(measures.sparkSession, measures.join(known, "doc_id").select("stratum", "quality", "base_failed", *RULES), "quality-labelled")
     rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("measure")) for r in RULES])).alias("r")
+    totals = [F.sum("quality").alias("good"), F.count("*").alias("n")]
     counts: dict = {}
-    for x in measures.join(known, "doc_id").select("stratum", "quality", rules).groupBy("stratum", "r.rule", "r.measure").agg(F.sum("quality").alias("good"), F.count("*").alias("n")).collect():
+    for x in known.where("not base_failed").select("stratum", "quality", rules).groupBy("stratum", "r.rule", "r.measure").agg(*totals).collect():
         counts.setdefault((x.stratum, x.rule), {})[x.measure] = (x.good, x.n - x.good)
-    return choose_cutoffs(counts, limits)
+
+    # A document's level tells which step is the first to reject it: the first step has the highest one.
+    steps = {s: order_steps(counts, s) for s in sorted({s for s, _ in counts})}
+    levels = []
+    for s, own in steps.items():
+        for rule in RULES:
+            reached = [max((len(own) - k for k, (r, cutoff) in enumerate(own) if r == rule and m >= cutoff), default=0) for m in range(TOP + 1)]
+            levels.append((s, rule, reached))
+    by_level: dict = {}
+    if levels:
+        table = measures.sparkSession.createDataFrame(levels, "stratum string, rule string, reached array<int>").groupBy("stratum").pivot("rule", RULES).agg(F.first("reached"))
+        table = table.select("stratum", *[F.col(r).alias(f"{r}_levels") for r in RULES])
+        level = F.when(F.col("base_failed"), 0).otherwise(F.greatest(*[F.get(f"{r}_levels", F.col(r).cast("int")) for r in RULES]))
+        for x in known.join(F.broadcast(table), "stratum").groupBy("stratum", level.alias("level")).agg(*totals).collect():
+            by_level.setdefault(x.stratum, {})[x.level] = (x.good, x.n - x.good)
+    chosen = choose_cutoffs(by_level, limits)
+    if len(chosen) < len(by_level):
+        LOG.warning("No certified quality cutoff, so only the base rules reject, for: %s", ", ".join(repr(s) for s in sorted(set(by_level) - set(chosen))))
+    # Later steps of a rule are lower, so the last one taken holds.
+    return {(s, rule): cutoff for s, level in chosen.items() for rule, cutoff in steps[s][:len(steps[s]) - level + 1]}
 
 
 def passes(cutoffs: dict[tuple[str, str], int], stratum: Column, measure: dict[str, Column]) -> Column:
@@ -192,5 +230,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskL
 def keep_good_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """The rows of `docs` that pass the base rules and the certified cutoffs, with all their columns."""
     stratum = F.coalesce(F.col("doc.lang"), F.lit(""))
-    cutoffs = fit_cutoffs(measured(docs.select("doc_id", "text", "lang")).select("doc.doc_id", stratum.alias("stratum"), "measures.*"), labels, limits)
+    cutoffs = fit_cutoffs(measured(docs.select("doc_id", "text", "lang")).select("doc.doc_id", stratum.alias("stratum"), "measures.*", base_failed().alias("base_failed")), labels, limits)
     return measured(docs).where(~base_failed() & passes(cutoffs, stratum, {r: F.col(f"measures.{r}") for r in RULES})).select("doc.*")

@@ -95,6 +95,18 @@ def test_cutoffs_hold_their_risk():
     assert list(quality_rules.choose_cutoffs(counts, quality_rules.RiskLimits())) == [("en", "symbols")]
 
 
+def test_rare_languages_get_cutoffs(spark, caplog):
+    def some(lang, n, quality, symbols, repeats, failed=False):
+        return [(lang, quality, symbols, 0, 0, 0, repeats, failed)] * n
+
+    rows = some("en", 2000, 1, 0, 0) + some("en", 30, 1, 0, 25) + some("en", 50, 0, 40, 0) + some("es", 297, 1, 0, 0) + some("es", 3, 1, 0, 90, True)
+    rows += some("es", 30, 0, 40, 0) + some("es", 5, 0, 25, 20) + some("it", 100, 1, 0, 0) + some("it", 30, 0, 40, 0)
+    measures = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], f"doc_id long, stratum string, quality int, {', '.join(f'{r} long' for r in quality_rules.RULES)}, base_failed boolean")
+    cutoffs = quality_rules.fit_cutoffs(measures.drop("quality"), measures.select("doc_id", "quality"))
+    assert cutoffs == {("en", "symbols"): 40, ("es", "symbols"): 25}
+    assert "'it'" in caplog.text and "'es'" not in caplog.text
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_are_the_librarys(name):
     encoder = PieceEncoder(tokenizer_file(name), most=50)
