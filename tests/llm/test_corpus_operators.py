@@ -171,6 +171,29 @@ def test_piece_dropout(docs):
     assert any(bytes(r.tokens) != plain.encode(texts()[r.doc_id // 3] or "") for r in rows)
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def test_piece_dropout_varies_by_occurrence(piece_model):
+    codec = piece_dropout.PieceCodec(piece_model, 0.1, 1)
+    text = " ".join(["international"] * 500)
+    ids = codec.encode(text, 7)
+    assert codec.decode(ids) == text and ids == piece_dropout.PieceCodec(piece_model, 0.1, 1).encode(text, 7) != codec.encode(text, 8)
+    cuts = {codec.encode("international", k) for k in range(500)}
+    plain = piece_dropout.PieceCodec(piece_model, 0, 1).encode("international")
+    assert len(cuts) > 10 and plain in cuts
+    # Looked-up words are cut as by a fresh start with the same choices, also long ones.
+    for word in ("▁international", "▁" + "abcdefghij" * 9):
+        for skipped in (0, 1, 5, 6, 129):
+            found, popped, _ = codec.encode_word(word, skipped)
+            assert popped > piece_dropout.DRAWN or codec.encode_skipping(word, skipped, 3) == found
+    long = "abcdefghij" * 9
+    assert len({codec.encode(long, k) for k in range(50)}) > 40 and codec.decode(codec.encode(long)) == long
+
+
 def test_licences(spark):
     notice = licences.TEMPLATES["MIT"][2]
     rows = [(1, "some words\nReleased under the MIT license\nmore"), (2, None), (3, notice.replace(", ", ",\n")), (4, "licensed to nobody at all"), (4, "Licensed under CC BY-NC 4.0.")]
