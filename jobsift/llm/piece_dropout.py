@@ -4,7 +4,8 @@ Encoding starts from single characters and keeps an agenda of neighbouring pairs
 that form a piece, best score first. Each popped pair is skipped with the dropout rate.
 A keyed hash of the seed, the document and the word's place in it decides, so a word is cut
 anew wherever it occurs, and the same seed always gives the same segmentation. All of them
-decode to the same text. With a rate of 0 the ids are those of the library.
+decode to the same text. With a rate of 0 the ids are those of the library, except that
+a text's own U+2581, the model's space mark, is spelled in bytes.
 
 Pieces never continue across a space, so a text is encoded word by word. What a word
 becomes depends only on which of its pairs are skipped, so that is looked up.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.text_arrays import mix, slices
 
 SPACE = "▁"
+OWN_MARK = "\ud800"  # stands for a text's own U+2581 while encoding; no valid text has it
 CACHED_WORDS = 800_000
 CACHED_CUTS = 800_000  # other ways to cut them
 CHOICES = 32  # pairs of a word whose fate is drawn in advance
@@ -46,7 +48,7 @@ class PieceCodec:
         self.ids = {self.piece[i]: i for i in plain}
         self.score = {self.piece[i]: library.get_score(i) for i in plain}
         self.byte_ids = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.text = [p.encode() for p in self.piece]
+        self.text = [p.replace(SPACE, " ").encode() for p in self.piece]
         for b, i in enumerate(self.byte_ids):
             self.text[i] = bytes([b])
         self.rate, self.seed = round(rate * 65536), seed
@@ -80,7 +82,7 @@ class PieceCodec:
         out, k = [], 0
         while k < n:
             found = self.ids.get(word[k:end[k]])
-            out += [found] if found is not None else [self.byte_ids[b] for b in word[k:end[k]].encode()]
+            out += [found] if found is not None else [self.byte_ids[b] for b in word[k:end[k]].replace(OWN_MARK, SPACE).encode()]
             k = end[k]
         return pack(f"<{len(out)}i", *out), popped - 1, {}
 
@@ -147,13 +149,14 @@ class PieceCodec:
     def words(text: str) -> list[str]:
         if not text:
             return []
-        if "  " not in text and text[-1] != " " and text[0] != " " and SPACE not in text:
+        text = text.replace(SPACE, OWN_MARK)
+        if "  " not in text and text[-1] != " " and text[0] != " ":
             return [SPACE + w for w in text.split(" ")]
         return _WORDS.findall(SPACE + text.replace(" ", SPACE))
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<i4").tolist()))
-        return text.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return text.decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)

@@ -194,6 +194,13 @@ def test_piece_dropout_varies_by_occurrence(piece_model):
     assert len({codec.encode(long, k) for k in range(50)}) > 40 and codec.decode(codec.encode(long)) == long
 
 
+def test_piece_dropout_keeps_space_marks(piece_model):
+    for rate in (0, 0.3):
+        codec = piece_dropout.PieceCodec(piece_model, rate, 1)
+        for text in ("load ▁▂▃▅▇ now", "▁", " ▁ ▁▁  a▁b "):
+            assert codec.decode(codec.encode(text)) == text
+
+
 def test_licences(spark):
     notice = licences.TEMPLATES["MIT"][2]
     rows = [(1, "some words\nReleased under the MIT license\nmore"), (2, None), (3, notice.replace(", ", ",\n")), (4, "licensed to nobody at all"), (4, "Licensed under CC BY-NC 4.0.")]
