@@ -2,7 +2,7 @@
 
 Each host has a tree of path segments. A segment value seen often enough under
 its parent stays as it is; all others, such as article numbers, become the wildcard
-`*`. Every template has labelled pages (good or bad). Sibling branches whose share
+`*`. The tree grows level by level while any branch has enough pages to split. Every template has labelled pages (good or bad). Sibling branches whose share
 of good pages doesn't differ significantly from that of their parent are merged with
 it; the others stand alone. A template is blocked if its share of good pages, smoothed
 towards its host's, is too low.
@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.sources.tables import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    depth: int = 3  # path segments that a template tells apart; deeper ones share its end
     support: int = 30  # times a segment value must occur under its parent to stay
     differs: float = 3.0  # standard errors that set a branch apart from its parent
     prior: float = 20.0  # pages that the host's share counts for
@@ -48,14 +49,19 @@ def longest_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 def path_templates(pages: DataFrame, how: TemplateSettings) -> DataFrame:
     """Add `template` to rows with host and path: the host, then each segment or its wildcard."""
+    columns = pages.columns
     pages = pages.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.col("host"))
-    for k in range(how.depth):
+    pages, k = materialize(pages.sparkSession, pages, "url-templates"), 0
+    while not pages.where(F.size("segments") > k).groupBy("template").count().where(F.col("count") >= how.support).isEmpty():
         pages = pages.withColumn("segment", F.coalesce(F.get("segments", F.lit(k)), F.lit("")))
-        common = pages.groupBy("template", "segment").count().where(F.col("count") >= how.support).select("template", "segment", F.lit(True).alias("common"))
+        common = pages.where(F.size("segments") > k).groupBy("template", "segment").count().where(F.col("count") >= how.support).select("template", "segment", F.lit(True).alias("common"))
         pages = pages.join(common, ["template", "segment"], "left")
         step = F.when(F.size("segments") <= k, "").when(F.col("segment") == "", "/").otherwise(F.concat(F.lit("/"), F.when(F.col("common"), F.col("segment")).otherwise("*")))
-        pages = pages.withColumn("template", F.concat("template", step)).drop("segment", "common")
-    return pages.drop("segments")
+        pages = pages.select(*columns, "segments", F.concat("template", step).alias("template"))
+        pages, k = materialize(pages.sparkSession, pages, "url-templates"), k + 1
+    # What is left is too rare to stay under any parent.
+    rest = F.transform(F.slice("segments", k + 1, F.greatest(F.size("segments") - k, F.lit(0))), lambda s: F.when(s == "", "/").otherwise("/*"))
+    return pages.select(*columns, F.concat("template", F.array_join(rest, "")).alias("template"))
 
 
 def template_purity(pages: DataFrame, how: TemplateSettings) -> DataFrame:

@@ -263,6 +263,13 @@ def test_urls(spark):
     assert {got[k].verdict for k in range(100, 180)} == {"block"} and {got[k].verdict for k in range(200, 500)} == {"allow"}
 
 
+def test_urls_deep_branches(spark):
+    rows = [(k, f"http://x.net/a/b/c/{'spam' if k < 80 else 'news'}/{k}", int(k >= 80)) for k in range(400)] + [(400, "http://y.net/p/q//r/s/", 1)]
+    got = {r.page_id: r for r in url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), {}).collect()}
+    assert {got[k].verdict for k in range(80)} == {"block"} and {got[k].verdict for k in range(80, 401)} == {"allow"}
+    assert (got[0].template, got[400].template) == ("x.net/a/b/c/spam/*", "y.net/*/*//*/*/")
+
+
 def test_neighbours(spark):
     x = np.random.default_rng(4).standard_normal((900, 16))
     x[7], x[8] = x[0], 2 * x[0]
