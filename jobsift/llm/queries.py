@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, token_files, tokens, toxicity, url_filters
+from jobsift.llm import centroids, licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, token_files, tokens, toxicity, url_filters
 from jobsift.sources.tables import shared_dir, use_utc
 
 
@@ -70,6 +70,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its one of eight clusters."""
+    return centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
+
+
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
