@@ -6,9 +6,8 @@ table version (plus new input) to the next version; the caller writes that
 version beside the one it read. Shuffles are kept to narrow columns where the
 semantics allow:
 
-* the first payload per hash is chosen by joining a narrow (job_hash, first
-  arrival) aggregate back to the sightings, which are already partitioned by
-  arrival_id from removing re-delivered copies;
+* the first payload per new hash is chosen on narrow columns and then fetched,
+  so no other payload is shuffled, not even to drop copies delivered again;
 * only the sighted hashes (one narrow column) meet `raw_jobs` to refresh it;
 * scoring joins the raw description only for the jobs still unscored.
 
@@ -30,7 +29,7 @@ from jobsift.functions.rubric import Rubric
 from jobsift.functions.salary import parse_salary
 from jobsift.operators.digest import ts_literal
 from jobsift.operators.scoring import total_score, with_raw_description
-from jobsift.sources.tables import JOBS, RAW_JOBS, broadcast_if_small, conform
+from jobsift.sources.tables import JOBS, RAW_JOBS, broadcast_if_small, conform, materialize
 
 PAYLOAD = ["source", "title", "company", "location", "salary_raw", "skills_raw", "description", "url", "posted_at"]
 
@@ -48,101 +47,82 @@ def checked_sightings(sightings: DataFrame, settings: Settings = DEFAULT) -> Dat
     )
 
 
-def first_payloads(checked: DataFrame, order_key: str = "arrival_id", settings: Settings = DEFAULT, id_key: str | None = None) -> DataFrame:
-    """The loadable sighting with the smallest `order_key` per job_hash, as a raw row payload."""
-    valid = checked.filter(F.col("reason").isNull())
-    firsts = valid.groupBy("job_hash").agg(F.min(order_key).alias(order_key))
-    chosen = valid.join(firsts, ["job_hash", order_key], "left_semi")
-    keys = list(dict.fromkeys([order_key, id_key or order_key]))
-    return chosen.select(
-        "job_hash", *keys, *[c for c in PAYLOAD if c != "location"],
-        rules.load_location("location", settings).alias("location"),
+def checked_keys(sightings: DataFrame, order_key: str = "arrival_id", id_key: str | None = None, *more: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The keys of `sightings`, `reason` and `job_hash`, each sighting once: all that a load decides on."""
+    keys = dict.fromkeys([order_key, id_key or order_key, *more])
+    return checked_sightings(sightings, settings).select(*keys, "reason", "job_hash").dropDuplicates([id_key or order_key])
+
+
+def refreshed(stored: DataFrame, checked: DataFrame, run_at: str) -> DataFrame:
+    """Stored rows; those whose hash was sighted again get scraped_at = run_at and are reopened.
+
+    Sighted hashes are usually far fewer than stored rows: they are broadcast when
+    their count allows, so that the stored rows are not shuffled.
+    """
+    seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
+    return stored.join(broadcast_if_small(seen), "job_hash", "left").select(
+        *[F.col(c) for c in stored.columns if c not in ("scraped_at", "is_processed")],
+        F.when(F.col("_seen"), ts_literal(run_at)).otherwise(F.col("scraped_at")).alias("scraped_at"),
+        F.when(F.col("_seen"), F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
     )
 
 
-def upsert_raw_jobs(
+def new_payloads(
+    checked: DataFrame,
     sightings: DataFrame,
-    raw_jobs: DataFrame,
-    run_at: str,
+    stored: DataFrame,
     order_key: str = "arrival_id",
     id_key: str | None = None,
     settings: Settings = DEFAULT,
     max_id: int | None = None,
     base: int | None = None,
 ) -> DataFrame:
-    """raw_jobs after loading `sightings` (one row per distinct `order_key`).
-
-    New hashes get their first loadable payload (smallest `order_key`); stored
-    hashes that were seen again keep id and payload and only get
-    scraped_at = run_at and is_processed = false; the rest is unchanged.
-    `id_key` is a unique non-negative bigint per sighting used to derive new
-    ids (defaults to `order_key`, which must then be a bigint). A caller that
-    tracks the table's largest id and the batch's smallest key passes them as
-    `max_id` and `base`; otherwise each is computed with one small job.
+    """id, job_hash and payload of each loadable hash that `stored` lacks, from its first sighting.
+
+    `checked` holds the keys, `reason` and `job_hash` of the sightings. The first sighting of a
+    hash, by `order_key`, is chosen on these narrow columns alone. Payloads are then fetched for
+    the chosen sightings, so no other payload moves, not even to drop copies delivered again.
+    `id_key` is a unique non-negative bigint per sighting (`order_key` if not given), which new ids
+    are derived from. A caller that tracks the largest stored id and the smallest key passes
+    them as `max_id` and `base`; otherwise each is computed with one small job.
     """
-    id_key = id_key or order_key
-    at = ts_literal(run_at)
-    checked = checked_sightings(sightings, settings)
-    seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
-    # A day's sighted hashes are usually far fewer than the stored table: broadcast
-    # them when their count allows, so the wide stored rows are not shuffled.
-    seen = broadcast_if_small(seen)
-
-    stored = raw_jobs.join(seen, "job_hash", "left").select(
-        *[F.col(c) for c in raw_jobs.columns if c not in ("scraped_at", "is_processed")],
-        F.when(F.col("_seen"), at).otherwise(F.col("scraped_at")).alias("scraped_at"),
-        F.when(F.col("_seen"), F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
-    )
-
-    new = first_payloads(checked, order_key, settings, id_key).join(raw_jobs.select("job_hash"), "job_hash", "left_anti")
+    first = F.min(F.struct(F.col(order_key).alias("_order"), F.col(id_key or order_key).alias("_id"))).alias("f")
+    firsts = checked.filter(F.col("reason").isNull()).groupBy("job_hash").agg(first)
+    firsts = firsts.join(stored.select("job_hash"), "job_hash", "left_anti").select("job_hash", "f._order", "f._id")
+    firsts = materialize(checked.sparkSession, firsts, "first-sightings")
     if max_id is None:
-        max_id = _scalar(raw_jobs, F.max("id")) or 0
+        max_id = _scalar(stored, F.max("id")) or 0
     if base is None:
-        base = _scalar(new, F.min(id_key))
-    new_rows = new.select(
-        (F.lit(max_id + 1) + F.col(id_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
-        "job_hash", *PAYLOAD,
-        at.alias("scraped_at"), F.lit(False).alias("is_processed"),
-    )
-    return conform(stored, RAW_JOBS).unionByName(conform(new_rows, RAW_JOBS))
+        base = _scalar(firsts, F.min("_id")) or 0
+    sightings = sightings.select(F.col(order_key).alias("_order"), *[c for c in PAYLOAD if c != "location"], rules.load_location("location", settings).alias("location"))
+    chosen = sightings.join(broadcast_if_small(firsts), "_order").dropDuplicates(["job_hash"])
+    return chosen.select((F.lit(max_id + 1 - base) + F.col("_id")).cast("bigint").alias("id"), "job_hash", *PAYLOAD)
 
 
-def load_into_store(
+def upsert_raw_jobs(
     sightings: DataFrame,
-    state: DataFrame,
+    raw_jobs: DataFrame,
     run_at: str,
     order_key: str = "arrival_id",
     id_key: str | None = None,
     settings: Settings = DEFAULT,
     max_id: int | None = None,
     base: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The same load as `upsert_raw_jobs`, against the narrow state of a payload/state store.
+    checked: DataFrame | None = None,
+) -> DataFrame:
+    """raw_jobs after loading `sightings` (rows that repeat an `order_key` are copies).
 
-    Returns (next state, payload rows of the new hashes). Only the narrow state
-    meets the sighted hashes; payloads are never read or rewritten.
+    New hashes get their first loadable payload (smallest `order_key`); stored
+    hashes that were seen again keep id and payload and only get
+    scraped_at = run_at and is_processed = false; the rest is unchanged.
+    `checked` is `checked_keys` of the sightings, if the caller has written it
+    already; see `new_payloads` for the other arguments.
     """
-    id_key = id_key or order_key
-    at = ts_literal(run_at)
-    checked = checked_sightings(sightings, settings)
-    seen = checked.filter(F.col("reason").isNull()).select("job_hash").distinct().withColumn("_seen", F.lit(True))
-    seen = broadcast_if_small(seen)
-    refreshed = state.join(seen, "job_hash", "left").select(
-        "job_hash", "id",
-        F.when(F.col("_seen"), at).otherwise(F.col("scraped_at")).alias("scraped_at"),
-        F.when(F.col("_seen"), F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
-    )
-    new = first_payloads(checked, order_key, settings, id_key).join(state.select("job_hash"), "job_hash", "left_anti")
-    if max_id is None:
-        max_id = _scalar(state, F.max("id")) or 0
-    if base is None:
-        base = _scalar(new, F.min(id_key))
-    payloads = new.select(
-        (F.lit(max_id + 1) + F.col(id_key) - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
-        "job_hash", *PAYLOAD,
-    )
-    added = payloads.select("job_hash", "id", at.alias("scraped_at"), F.lit(False).alias("is_processed"))
-    return refreshed.unionByName(added), payloads
+    if checked is None:
+        checked = checked_keys(sightings, order_key, id_key, settings=settings)
+    new = new_payloads(checked, sightings, raw_jobs, order_key, id_key, settings, max_id, base)
+    new = new.withColumns({"scraped_at": ts_literal(run_at), "is_processed": F.lit(False)})
+    return conform(refreshed(raw_jobs, checked, run_at), RAW_JOBS).unionByName(conform(new, RAW_JOBS))
 
 
 def run_counters(checked: DataFrame, raw_jobs: DataFrame, stage: str = "load") -> DataFrame:

@@ -3,10 +3,9 @@
 Daily run: landed feed responses -> watchlisted Greenhouse boards, page
 cutoff, detail join, title filter, URL dedup, union -> validation, hashing,
 first-wins upsert into raw_jobs -> clean into jobs -> mark processed -> score
--> publish stg_jobs and fct_active_jobs -> digest outbox. raw_jobs is kept in a
-payload/state store, so a run appends the new payloads and rewrites only the
-narrow state; jobs gets a new version per step; per-stage counters
-and the quarantine are written into the run folder, the digests into the lasting outbox.
+-> publish stg_jobs and fct_active_jobs -> digest outbox. raw_jobs and jobs are kept
+in a store that a run changes as a whole or not at all; per-stage counters and the
+quarantine are written into the run folder, the digests into the lasting outbox.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobsift.config import DEFAULT
 from jobsift.functions.rubric import Rubric
@@ -23,9 +21,9 @@ from jobsift.operators import companies, digest, feeds, marts, merge
 from jobsift.operators.postings import distinct_sightings
 from jobsift.plans.state import RUN_AT, clean_step, score_step
 from jobsift.sources import tables
-from jobsift.sources.store import RawJobsStore
+from jobsift.sources.store import JobStore
 from jobsift.sources.tables import TableSet, materialize, read_version, shared_dir, write_version
-from jobsift.streaming.streams import read_stream, run_to_completion
+from jobsift.streaming.ingest import ingest_stream
 
 # Feed sightings have no arrival id: arrival order is (run, feed rank, board,
 # page, position, response), and the id key packs the response id and the position.
@@ -50,51 +48,45 @@ def feed_sightings(feed_pages: DataFrame, board_slugs: DataFrame) -> DataFrame:
 
 def ingest_feeds(spark: SparkSession, feed_pages: DataFrame, raw_jobs: DataFrame, board_slugs: DataFrame,
                  run_at: str, run_dir: str) -> dict[str, DataFrame]:
-    sightings = feed_sightings(feed_pages, board_slugs).persist()
-    checked = merge.checked_sightings(sightings)
-    checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "source", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{run_dir}/quarantine/sightings")
+    sightings = materialize(spark, feed_sightings(feed_pages, board_slugs), "feed-sightings")
+    checked = load_keys(spark, sightings, run_dir)
     merge.run_counters(checked, raw_jobs).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
-    merged = merge.upsert_raw_jobs(sightings, raw_jobs, run_at, order_key=FEED_ORDER, id_key=FEED_ID)
+    merged = merge.upsert_raw_jobs(sightings, raw_jobs, run_at, FEED_ORDER, FEED_ID, checked=checked)
     path = write_version(merged, f"{run_dir}/raw_jobs", "1", tables.RAW_JOBS_PARTITIONS)
-    sightings.unpersist()
     return {"raw_jobs": read_version(spark, path, "raw_jobs"), "counters": spark.read.parquet(f"{run_dir}/counters/load")}
 
 
-def run_on_store(spark: SparkSession, sightings: DataFrame, store: RawJobsStore, jobs: DataFrame, rubric: Rubric,
-                 run_at: str, run_dir: str, load_id: str, order_key: str = "arrival_id",
-                 id_key: str | None = None) -> dict[str, DataFrame]:
-    """Load, clean, mark and score one batch against a payload/state store.
+def load_keys(spark: SparkSession, sightings: DataFrame, run_dir: str) -> DataFrame:
+    """The checked keys of feed sightings, written once; those that can't be loaded also go to the quarantine."""
+    checked = materialize(spark, merge.checked_keys(sightings, FEED_ORDER, FEED_ID, "response_id", "pos", "source"), "checked-sightings")
+    checked.filter(F.col("reason").isNotNull()).select("response_id", "pos", "source", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{run_dir}/quarantine/sightings")
+    return checked
+
+
+def run_on_store(spark: SparkSession, sightings: DataFrame, store: JobStore, rubric: Rubric, run_at: str, run_dir: str) -> DataFrame:
+    """Load, clean, mark and score one run's feed sightings in the store, and return the counters.
 
-    Writes: the quarantine and counters, the new payloads (appended), two narrow
-    state versions (after load, after marking) and one jobs version. The wide
-    payload columns are written once per new hash and never rewritten.
+    The store is not committed: until the caller does so, no other run sees any of this. The wide
+    payload columns are written once per new hash and never rewritten; the jobs table is written once.
     """
-    checked = merge.checked_sightings(sightings).persist()
-    state_before = store.state()
-    checked.filter(F.col("reason").isNotNull()).select(
-        *[c for c in ("arrival_id", "response_id", "pos") if c in sightings.columns], "source", "reason"
-    ).write.mode("overwrite").parquet(f"{run_dir}/quarantine/sightings")
-    merge.run_counters(checked, state_before).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
-    new_state, new_payloads = merge.load_into_store(sightings, state_before, run_at, order_key, id_key)
-    store.append_payloads(new_payloads, load_id)
-    store.write_state(new_state)
-    checked.unpersist()
-
-    pending = store.view(pending_only=True)
+    checked = load_keys(spark, sightings, run_dir)
+    state = store.state()
+    merge.run_counters(checked, state).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
+    store.append_payloads(merge.new_payloads(checked, sightings, state, FEED_ORDER, FEED_ID))
+    added = store.payloads(added_only=True).select("job_hash", "id", digest.ts_literal(run_at).alias("scraped_at"), F.lit(False).alias("is_processed"))
+    store.write_state(merge.refreshed(state, checked, run_at).unionByName(added))
+
+    pending, jobs = store.view(pending_only=True), store.jobs()
     merge.clean_counters(merge.pending_outcomes(pending, jobs).select("id", "outcome")).write.mode(
         "overwrite").parquet(f"{run_dir}/counters/clean")
-    appended = merge.clean_jobs(pending, jobs, run_at)
-    cleaned_path = write_version(tables.conform(jobs, tables.JOBS).unionByName(appended), f"{run_dir}/jobs", "1")
-    cleaned = read_version(spark, cleaned_path, "jobs")
+    cleaned = jobs.unionByName(materialize(spark, merge.clean_jobs(pending, jobs, run_at), "new-jobs"))
     store.write_state(merge.mark_processed(store.state()))
 
     merge.score_counters(cleaned).write.mode("overwrite").parquet(f"{run_dir}/counters/score")
-    descriptions = store.payloads().select("job_hash", "description")
-    scored_path = write_version(merge.score_pending_jobs(cleaned, descriptions, rubric, run_at), f"{run_dir}/jobs_scored", "1")
-    counters = reduce(DataFrame.unionByName, [spark.read.parquet(f"{run_dir}/counters/{s}") for s in ("load", "clean", "score")])
-    return {"jobs": read_version(spark, scored_path, "jobs"), "counters": counters}
+    store.write_jobs(merge.score_pending_jobs(cleaned, store.payloads().select("job_hash", "description"), rubric, run_at))
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{run_dir}/counters/{s}") for s in ("load", "clean", "score")])
 
 
 def daily_feed_ingest(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT) -> DataFrame:
@@ -118,30 +110,19 @@ def daily_run_end_to_end(spark: SparkSession, tables_dir: str, run_at: str = RUN
                          store_dir: str | None = None) -> DataFrame:
     """Runs every daily step and returns the per-stage counters.
 
-    raw_jobs is kept in a payload/state store (`store_dir`; created from the
-    stored table when the folder holds no store yet), so a run appends new
-    payloads and rewrites only the narrow state. Jobs are kept beside it: the next run
-    on the same store goes on from them. A load's folder carries the state version it
-    started from, so running a day again never replaces payloads that the state refers to.
+    raw_jobs and jobs are kept in a store (`store_dir`; started from the stored tables when the
+    folder holds no finished run), so a run appends new payloads and rewrites only narrow state
+    and jobs. The run commits as a whole: stopped at any step, it leaves the store as it was.
+    Digests go out after that; running the day again writes the same ones.
     """
     t = TableSet(spark, tables_dir)
     run_dir = shared_dir(spark, "daily-run")
-    root = store_dir or f"{run_dir}/raw_jobs_store"
-    # Jobs are written last, so their latest version marks the last complete run.
-    complete = tables.latest_version(spark, f"{root}/jobs", tables.JOBS)
-    if complete < 0:
-        store = RawJobsStore.create(spark, root, t.raw_jobs)
-        jobs = t.jobs
-    else:
-        store = RawJobsStore(spark, root, version=complete)
-        jobs = read_version(spark, f"{root}/jobs/v={complete}", "jobs")
-    sightings = feed_sightings(t.feed_pages, t.board_slugs).persist()
-    res = run_on_store(spark, sightings, store, jobs, Rubric.from_frame(t.rubric_terms), run_at, run_dir,
-                       load_id=f"{run_at.replace(' ', 'T').replace(':', '')}-{store.version}", order_key=FEED_ORDER, id_key=FEED_ID)
-    sightings.unpersist()
-    write_version(res["jobs"], f"{root}/jobs", str(store.version))
-    publish(spark, res["jobs"], t.audiences, run_at, run_dir)
-    return res["counters"]
+    store = JobStore.open(spark, store_dir or f"{run_dir}/store", t.raw_jobs, t.jobs)
+    sightings = materialize(spark, feed_sightings(t.feed_pages, t.board_slugs), "feed-sightings")
+    counters = run_on_store(spark, sightings, store, Rubric.from_frame(t.rubric_terms), run_at, run_dir)
+    store.commit(run_at)
+    publish(spark, store.jobs(), t.audiences, run_at, run_dir)
+    return counters
 
 
 RUN_LOG = (
@@ -171,14 +152,13 @@ def daily_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One short row per daily run drives the replay.
     runs = t.feed_pages.filter(F.col("task") == "daily").groupBy("run_id").agg(
         F.date_format(F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss").alias("run_at")).orderBy("run_id").collect()
-    store, jobs = RawJobsStore.create(spark, f"{out}/raw_jobs_store", t.raw_jobs), t.jobs
-    jobs_total, log = jobs.count(), []
+    store = JobStore.open(spark, f"{out}/store", t.raw_jobs, t.jobs)
+    jobs_total, log = store.jobs().count(), []
     for i, run in enumerate(runs):
-        res = run_on_store(spark, sightings.filter(F.col("run_id") == run.run_id), store, jobs, rubric, run.run_at,
-                           f"{out}/runs/{i}", load_id=f"run-{i}", order_key=FEED_ORDER, id_key=FEED_ID)
-        counters = {(r.stage, r.outcome): r.n for r in res["counters"].collect()}
-        jobs, before = res["jobs"], jobs_total
-        jobs_total, published = jobs.agg(F.count(F.lit(1)), F.count_if(
+        counts = run_on_store(spark, sightings.filter(F.col("run_id") == run.run_id), store, rubric, run.run_at, f"{out}/runs/{i}")
+        store.commit(run.run_id)
+        counters, before = {(r.stage, r.outcome): r.n for r in counts.collect()}, jobs_total
+        jobs_total, published = store.jobs().agg(F.count(F.lit(1)), F.count_if(
             F.col("is_active") & (F.col("ranking_score") >= DEFAULT.browse.min_score))).first()
         log.append({"run_id": run.run_id, **{c: counters[key] for c, key in LOGGED.items()}, "added": jobs_total - before,
                     "published": published, "raw_total": store.state().count(), "jobs_total": jobs_total})
@@ -199,50 +179,10 @@ def process_postings(spark: SparkSession, postings: DataFrame, raw_jobs: DataFra
             "counters": reduce(DataFrame.unionByName, [loaded["counters"], cleaned["counters"], scored["counters"]])}
 
 
-def incremental_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream landed sightings through load, clean and score, one step of state per micro-batch.
-
-    raw_jobs lives in a payload/state store: batch N reads state version 2N
-    and writes versions 2N+1 (after load) and 2N+2 (after marking), appends its
-    new payloads as load `batch-N`, and writes jobs version N. The run time of
-    a batch is its latest landing time. A batch replayed after a restart
-    rewrites exactly its own versions from the same input, so the result equals
-    an uninterrupted run.
-    """
-    t = TableSet(spark, tables_dir)
-    out = out_dir or shared_dir(spark, "incremental")
-    root = f"{out}/raw_jobs_store"
-    rubric = Rubric.from_frame(t.rubric_terms)
-    stream = read_stream(spark, tables_dir, "postings")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            store = RawJobsStore.create(spark, root, t.raw_jobs)
-            jobs = t.jobs
-        else:
-            store = RawJobsStore(spark, root, version=2 * batch_id)
-            jobs = read_version(spark, f"{out}/state/jobs/v={batch_id - 1}", "jobs")
-        # Run time of the batch: its latest landing time, formatted in UTC by Spark.
-        run_at = batch.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
-        if run_at is None:
-            store.write_state(store.state())
-            store.write_state(store.state())
-            write_version(jobs, f"{out}/state/jobs", str(batch_id))
-            return
-        res = run_on_store(spark, distinct_sightings(batch), store, jobs, rubric, run_at,
-                           f"{out}/batches/{batch_id}", load_id=f"batch-{batch_id}")
-        write_version(res["jobs"], f"{out}/state/jobs", str(batch_id))
-
-    run_to_completion(stream, handle, f"{out}/_checkpoint")
-    return latest_version(spark, f"{out}/state/jobs", "jobs")
-
-
-def latest_version(spark: SparkSession, table_root: str, name: str) -> DataFrame:
-    """The highest-numbered version of a versioned table."""
-    schema = StructType(list(tables.SCHEMAS[name].fields) + [StructField("v", IntegerType())])
-    versions = spark.read.schema(schema).parquet(table_root)
-    top = versions.agg(F.max("v").alias("v")).first()["v"]
-    return versions.filter(F.col("v") == F.lit(top)).drop("v")
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """jobs after streaming all landed sightings through load, clean and score."""
+    return ingest_stream(spark, tables_dir, out_dir or shared_dir(spark, "incremental"), max_files_per_trigger)
 
 
 # -- backfill -------------------------------------------------------------------

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
 from jobsift.operators import closings, merge
-from jobsift.operators.postings import distinct_sightings
 from jobsift.sources import tables
 from jobsift.sources.tables import TableSet, read_version, shared_dir, write_version
 
@@ -23,15 +22,13 @@ RUN_AT = "2027-01-06 06:00:00"
 
 def load_postings(spark: SparkSession, postings: DataFrame, raw_jobs: DataFrame, run_at: str, run_dir: str) -> dict[str, DataFrame]:
     """Upsert the sightings into raw_jobs; writes the new version, quarantine and counters."""
-    sightings = distinct_sightings(postings)
-    checked = merge.checked_sightings(sightings).persist()
-    merged = merge.upsert_raw_jobs(sightings, raw_jobs, run_at)
+    checked = tables.materialize(spark, merge.checked_keys(postings, "arrival_id", None, "source"), "checked-sightings")
+    merged = merge.upsert_raw_jobs(postings, raw_jobs, run_at, checked=checked)
     path = write_version(merged, f"{run_dir}/raw_jobs", "1", tables.RAW_JOBS_PARTITIONS)
     checked.filter(F.col("reason").isNotNull()).select("arrival_id", "source", "reason").write.mode("overwrite").parquet(
         f"{run_dir}/quarantine/sightings"
     )
     merge.run_counters(checked, raw_jobs).write.mode("overwrite").parquet(f"{run_dir}/counters/load")
-    checked.unpersist()
     return {"raw_jobs": read_version(spark, path, "raw_jobs"), "counters": spark.read.parquet(f"{run_dir}/counters/load")}
 
 
@@ -43,8 +40,7 @@ def upsert_raw_jobs(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT)
 def run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of loading the landed sightings into the stored raw_jobs."""
     t = TableSet(spark, tables_dir)
-    checked = merge.checked_sightings(distinct_sightings(t.postings))
-    return merge.run_counters(checked, t.raw_jobs)
+    return merge.run_counters(merge.checked_keys(t.postings), t.raw_jobs)
 
 
 def unseen_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -199,16 +201,14 @@ def write_version(df: DataFrame, table_root: str, version: str, partition_cols:
     return path
 
 
-def latest_version(spark: SparkSession, table_root: str, schema: StructType) -> int:
-    """The highest version written under `table_root`, or -1 if there is none."""
-    versions = StructType([*schema.fields, StructField("v", IntegerType())])
+def read_if_present(read: Callable[[str], DataFrame], path: str) -> list[Row]:
+    """The rows of a small table, none if nothing was ever written to `path`."""
     try:
-        top = spark.read.schema(versions).parquet(table_root).agg(F.max("v")).first()[0]
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return -1
+        return read(path).collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
-    return -1 if top is None else int(top)
 
 
 def read_version(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -4,9 +4,7 @@ Every stream reads its source with the declared schema (no inference), keeps
 its progress in a checkpoint, and writes through `foreachBatch` into a table
 partitioned by batch id. A batch replayed after a failure overwrites its own
 partition only, so each output row is written exactly once even across
-restarts. Cross-batch memory lives either in the stream's state store
-(de-duplication of re-delivered rows) or in the output table itself (hashes
-already emitted).
+restarts. What a stream remembers across batches lives in its state store.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import rules
@@ -40,12 +38,27 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
+def with_read_times(rows: DataFrame, key: str, counted: Column, *aggregates: Column) -> DataFrame:
+    """Per `key`, `aggregates` and the batch times at which a row that is `counted` was first and last read.
+
+    The state store keeps them across batches and restarts, without a time limit. All rows of a
+    batch share one time, which the checkpoint records, so a replayed batch sees the same times.
+    """
+    at = F.when(counted, F.col("read_at"))
+    return rows.withColumn("read_at", F.current_timestamp()).groupBy(key).agg(*aggregates, F.min(at).alias("first_read"), F.max(at).alias("last_read"))
+
+
+def new_in_batch() -> Column:
+    """Whether a row of `with_read_times` first appeared in the batch at hand."""
+    return F.col("first_read") == F.col("last_read")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batch partitions of a stream's output table."""
     try:
@@ -67,10 +80,8 @@ def scan_board_payloads_stream(spark: SparkSession, pages_dir: str, out_dir: str
     pages = read_stream(spark, pages_dir, "feed_pages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(src.scan_board_payloads(batch), f"{out_dir}/elements", batch_id)
         write_batch(src.quarantine_responses(batch), f"{out_dir}/quarantine", batch_id)
-        batch.unpersist()
 
     run_to_completion(pages, handle, f"{out_dir}/_checkpoint")
 
@@ -114,26 +125,17 @@ def first_sightings_stream(spark: SparkSession, postings_dir: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Emit each job hash once, from the first loadable sighting that lands.
 
-    The emitted table is the memory of hashes already seen: a batch keeps, per
-    hash, its smallest arrival_id and drops hashes emitted by earlier batches.
-    A replayed batch compares only with batches before it, so it reproduces
-    the same rows.
+    The state store remembers every hash; a batch writes only those that are new in it.
     """
     s = read_stream(spark, postings_dir, "postings", max_files_per_trigger)
-    out = f"{out_dir}/first_sightings"
+    valid = s.filter(rules.invalid_reason("title", "company", "url", "salary_raw").isNull())
+    valid = valid.select(rules.job_hash("title", "company", "url").alias("job_hash"), "arrival_id", "source", "landed_at")
+    hashes = with_read_times(valid, "job_hash", F.lit(True), F.min(F.struct("arrival_id", "source", "landed_at")).alias("first"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reason = rules.invalid_reason("title", "company", "url", "salary_raw")
-        valid = batch.filter(reason.isNull()).select(
-            rules.job_hash("title", "company", "url").alias("job_hash"), "arrival_id", "source", "landed_at"
-        )
-        firsts = valid.groupBy("job_hash").agg(F.min(F.struct("arrival_id", "source", "landed_at")).alias("f")).select(
-            "job_hash", "f.arrival_id", "f.source", "f.landed_at"
-        )
-        earlier = read_batches(spark, out, FIRST_SCHEMA + ", batch_id int").filter(F.col("batch_id") < batch_id)
-        write_batch(firsts.join(earlier.select("job_hash"), "job_hash", "left_anti"), out, batch_id)
+        write_batch(batch.filter(new_in_batch()).select("job_hash", "first.*"), f"{out_dir}/first_sightings", batch_id)
 
-    run_to_completion(s, handle, f"{out_dir}/_checkpoint")
+    run_to_completion(hashes, handle, f"{out_dir}/_checkpoint", "update")
 
 
 def first_sightings(spark: SparkSession, out_dir: str) -> DataFrame:

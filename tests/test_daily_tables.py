@@ -77,15 +77,14 @@ def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     """The payload/state store gives the same tables as rewriting raw_jobs whole."""
     from jobsift.functions.rubric import Rubric
     from jobsift.plans.state import clean_step, score_step
-    from jobsift.sources.store import RawJobsStore
+    from jobsift.sources.store import JobStore
 
     t = TableSet(spark, tables_dir)
     rubric = Rubric.from_frame(t.rubric_terms)
     run_at = "2027-01-06 06:00:00"
     sightings = daily.feed_sightings(t.feed_pages, t.board_slugs).persist()
-    store = RawJobsStore.create(spark, str(tmp_path / "store"), t.raw_jobs)
-    res = daily.run_on_store(spark, sightings, store, t.jobs, rubric, run_at, str(tmp_path / "a"), "l1",
-                             order_key=daily.FEED_ORDER, id_key=daily.FEED_ID)
+    store = JobStore.open(spark, str(tmp_path / "store"), t.raw_jobs, t.jobs)
+    counted = daily.run_on_store(spark, sightings, store, rubric, run_at, str(tmp_path / "a"))
 
     loaded = daily.ingest_feeds(spark, t.feed_pages, t.raw_jobs, t.board_slugs, run_at, str(tmp_path / "b"))
     cleaned = clean_step(spark, loaded["raw_jobs"], t.jobs, run_at, str(tmp_path / "b"))
@@ -94,9 +93,9 @@ def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     raw_cols = [f for f in cleaned["raw_jobs"].columns]
     assert bf.spark_bag(store.view(), raw_cols) == bf.spark_bag(cleaned["raw_jobs"], raw_cols)
     job_cols = ["id", "job_hash", "raw_job_id", "title", "ranking_score", "salary_min", "experience_level", "updated_at"]
-    assert bf.spark_bag(res["jobs"], job_cols) == bf.spark_bag(scored["jobs"], job_cols)
+    assert bf.spark_bag(store.jobs(), job_cols) == bf.spark_bag(scored["jobs"], job_cols)
     counters = lambda df: sorted((r["stage"], r["outcome"], r["n"]) for r in df.collect())
-    assert counters(res["counters"]) == counters(
+    assert counters(counted) == counters(
         loaded["counters"].unionByName(cleaned["counters"]).unionByName(scored["counters"]))
     sightings.unpersist()
 

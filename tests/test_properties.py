@@ -2,11 +2,12 @@
 
 import os
 import shutil
-import tempfile
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
+from jobsift.functions.rubric import Rubric
 from jobsift.functions.salary import parse_salary
 from jobsift.operators import postings as ops
 from jobsift.plans import daily, state
@@ -45,23 +46,37 @@ def test_outcomes_sum_to_input(spark, odd):
     assert sum(counts.values()) == n
 
 
-def test_incremental_stream_matches_batch(spark, data_root):
-    src = os.path.join(data_root, "sf0.001")
-    d = tempfile.mkdtemp(prefix="jobsift-inc-")
-    for name in ("postings", "raw_jobs", "jobs", "rubric_terms"):
+def test_incremental_stream_matches_batch(spark, data_root, tmp_path):
+    """Postings that land in five files, read in several batches with a stop between, give the jobs of one batch."""
+    src, d, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "landed"), str(tmp_path / "out")
+    landed = os.path.join(d, "postings.parquet")
+    os.makedirs(landed)
+    for name in ("raw_jobs", "jobs", "rubric_terms"):
         shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(d, f"{name}.parquet"))
-    out = tempfile.mkdtemp(prefix="jobsift-inc-out-")
-    streamed = daily.incremental_ingest_stream(spark, d, out_dir=out)
-    again = daily.incremental_ingest_stream(spark, d, out_dir=out)
+    rows = pq.read_table(os.path.join(src, "postings.parquet")).sort_by([("landed_at", "ascending"), ("arrival_id", "ascending")])
+    step = rows.num_rows // 5 + 1
+
+    def land(k):
+        pq.write_table(rows.slice(k * step, step), os.path.join(landed, f"part {k}+.parquet"))
+
+    for k in range(3):
+        land(k)
+    first = daily.incremental_ingest_stream(spark, d, out_dir=out, max_files_per_trigger=1).count()
+    for k in (3, 4):
+        land(k)
+    streamed = daily.incremental_ingest_stream(spark, d, out_dir=out, max_files_per_trigger=1)
     t = TableSet(spark, d)
-    from jobsift.functions.rubric import Rubric
     run_at = t.postings.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-    batch = daily.process_postings(spark, ops.distinct_sightings(t.postings), t.raw_jobs, t.jobs,
-                                   Rubric.from_frame(t.rubric_terms), run_at, tempfile.mkdtemp())["jobs"]
-    key = ["job_hash", "title", "ranking_score", "experience_level", "salary_min", "beginner_friendly", "created_at"]
+    batch = daily.process_postings(spark, t.postings, t.raw_jobs, t.jobs, Rubric.from_frame(t.rubric_terms), run_at, str(tmp_path / "batch"))["jobs"]
+    key = ["job_hash", "title", "source", "ranking_score", "experience_level", "salary_min", "beginner_friendly", "is_active"]
     assert bf.spark_bag(streamed, key) == bf.spark_bag(batch, key)
+    assert t.jobs.count() < first < streamed.count() == streamed.select("id").distinct().count()
+    assert len(os.listdir(os.path.join(out, "_checkpoint", "commits"))) >= 5
+    # All files in one batch also give the times of one batch.
+    at_once = daily.incremental_ingest_stream(spark, d, out_dir=str(tmp_path / "at once"))
+    assert bf.spark_bag(at_once, [*key, "created_at", "scraped_at"]) == bf.spark_bag(batch, [*key, "created_at", "scraped_at"])
     # A restart with nothing new changes nothing.
-    assert bf.spark_bag(again, key) == bf.spark_bag(batch, key)
+    assert bf.spark_bag(daily.incremental_ingest_stream(spark, d, out_dir=out), streamed.columns) == bf.spark_bag(streamed, streamed.columns)
 
 
 def test_plans_have_no_row_at_a_time_python(spark, sf0001):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from jobsift.sources.store import RawJobsStore
+from jobsift.sources.store import JobStore
 from jobsift.sources.tables import TableSet, shared_dir
 from tests import bruteforce as bf
 
@@ -14,14 +14,19 @@ def test_shared_dir_uses_the_checkpoint_setting(spark):
 
 
 def test_store_round_trip_and_resume(spark, sf001, tmp_path):
-    raw = TableSet(spark, sf001).raw_jobs
-    root = str(tmp_path / "store")
-    store = RawJobsStore.create(spark, root, raw)
-    cols = raw.columns
+    t, root = TableSet(spark, sf001), str(tmp_path / "store")
+    raw, cols = t.raw_jobs, t.raw_jobs.columns
+    store = JobStore.open(spark, root, raw, t.jobs)
     assert bf.spark_bag(store.view(), cols) == bf.spark_bag(raw, cols)
     assert bf.spark_bag(store.view(pending_only=True), cols) == bf.spark_bag(raw.filter(~F.col("is_processed")), cols)
+    assert bf.spark_bag(store.jobs(), t.jobs.columns) == bf.spark_bag(t.jobs, t.jobs.columns)
+
     store.write_state(store.state().withColumn("is_processed", F.lit(True)))
-    reopened = RawJobsStore(spark, root)
-    assert reopened.version == store.version == 1
-    assert reopened.view(pending_only=True).count() == 0
-    assert reopened.view().count() == raw.count()
+    store.append_payloads(raw.limit(3))
+    before = JobStore(spark, root)  # what isn't committed doesn't show
+    assert before.version == 0 and bf.spark_bag(before.view(), cols) == bf.spark_bag(raw, cols)
+    store.commit("day one")
+    after = JobStore(spark, root)
+    assert after.version == store.version == 1 and after.runs == {"initial", "day one"}
+    assert after.view(pending_only=True).count() == 0
+    assert after.payloads().count() == raw.count() + 3
