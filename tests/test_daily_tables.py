@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import feeds as fops, merge
 from jobsift.plans import companies, daily, feeds
-from jobsift.sources.tables import TableSet
+from jobsift.sources.store import JobStore
+from jobsift.sources.tables import TableSet, materialize
 from tests import bruteforce as bf
 
 
@@ -77,7 +78,6 @@ def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     """The payload/state store gives the same tables as rewriting raw_jobs whole."""
     from jobsift.functions.rubric import Rubric
     from jobsift.plans.state import clean_step, score_step
-    from jobsift.sources.store import JobStore
 
     t = TableSet(spark, tables_dir)
     rubric = Rubric.from_frame(t.rubric_terms)
@@ -100,8 +100,9 @@ def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     sightings.unpersist()
 
 
-# Feed pages made up for this test: two runs of one board with exactly known outcomes.
-def test_run_log_of_two_small_runs(spark, sf0001, tmp_path):
+# Feed pages made up for these tests: two runs of one board with exactly known outcomes.
+@pytest.fixture
+def two_small_runs(spark, sf0001, tmp_path):
     import datetime as dt
 
     from jobsift.sources.tables import AUDIENCES, BOARD_SLUGS, FEED_PAGES, JOBS, RAW_JOBS, read_table
@@ -122,8 +123,11 @@ def test_run_log_of_two_small_runs(spark, sf0001, tmp_path):
                                ("raw_jobs", [], RAW_JOBS), ("jobs", [], JOBS), ("audiences", [], AUDIENCES)):
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     read_table(spark, sf0001, "rubric_terms").write.parquet(str(tmp_path / "rubric_terms.parquet"))
+    return str(tmp_path)
 
-    log = [r.asDict() for r in daily.daily_run_log(spark, str(tmp_path)).orderBy("run_id").collect()]
+
+def test_run_log_of_two_small_runs(spark, two_small_runs):
+    log = [r.asDict() for r in daily.daily_run_log(spark, two_small_runs).orderBy("run_id").collect()]
     # Scores: level 25 (mid) or 0 (manager), quality 10 + 5 + 5; only the engineer reaches 45.
     assert log == [
         {"run_id": "daily-2026-12-02", "inserted": 2, "updated": 0, "skipped": 1, "accepted": 1, "rejected": 1, "clean_errors": 0,
@@ -131,6 +135,39 @@ def test_run_log_of_two_small_runs(spark, sf0001, tmp_path):
         {"run_id": "daily-2026-12-03", "inserted": 1, "updated": 1, "skipped": 0, "accepted": 2, "rejected": 0, "clean_errors": 0,
          "added": 1, "scored": 1, "published": 1, "raw_total": 3, "jobs_total": 2},
     ]
-    counters = {(r.stage, r.outcome): r.n for r in daily.daily_run_end_to_end(spark, str(tmp_path)).collect()}
+    counters = {(r.stage, r.outcome): r.n for r in daily.daily_run_end_to_end(spark, two_small_runs).collect()}
     assert counters == {("load", "inserted"): 3, ("load", "updated"): 1, ("load", "skipped"): 1, ("clean", "accepted"): 2,
                         ("clean", "rejected"): 1, ("clean", "errors"): 0, ("score", "scored"): 2, ("score", "errors"): 0}
+
+
+def test_a_stopped_run_leaves_no_trace(spark, two_small_runs, tmp_path, monkeypatch):
+    """A run is stopped after each of its writes in turn; the next whole run finds the store as if none of them had been."""
+    pages = TableSet(spark, two_small_runs)
+    sightings = materialize(spark, daily.feed_sightings(pages.feed_pages, pages.board_slugs), "sightings")
+    monkeypatch.setattr(daily, "feed_sightings", lambda *_: sightings)
+    write, commit, root, left = JobStore._write, JobStore.commit, str(tmp_path / "store"), [0]
+
+    def count_down(*_):
+        left[0] -= 1
+        if left[0] == 0:
+            raise InterruptedError
+
+    def stopping_write(*args):
+        folder = write(*args)
+        count_down()
+        return folder
+
+    monkeypatch.setattr(JobStore, "_write", stopping_write)
+    monkeypatch.setattr(JobStore, "commit", lambda *args: (count_down(), commit(*args), count_down()))
+    versions = []
+    # Three tables and a commit start the store, the last stop being just after it. Payloads, state twice, jobs and a commit make up the run.
+    for left[0] in (2, 4, 5, 1, 2, 3, 4, 5):
+        with pytest.raises(InterruptedError):
+            daily.daily_run_end_to_end(spark, two_small_runs, run_at="2026-12-04 06:00:00", store_dir=root)
+        versions.append(JobStore(spark, root).version)
+    assert versions == [-1, -1, 0, 0, 0, 0, 0, 0]
+    daily.daily_run_end_to_end(spark, two_small_runs, run_at="2026-12-05 06:00:00", store_dir=root)
+    store = JobStore(spark, root)
+    assert store.version == 1 and sorted(r.title for r in store.jobs().collect()) == ["Data Engineer", "Product Manager"]
+    raw = store.view().collect()
+    assert len(raw) == len({r.id for r in raw}) == 3 == store.payloads().count() and all(r.is_processed for r in raw)
