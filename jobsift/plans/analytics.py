@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.functions.rubric import Rubric
-from jobsift.operators import analytics as ops
+from jobsift.operators import analytics as ops, matching, openings
 from jobsift.sources.tables import TableSet
 
 
@@ -69,3 +69,24 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFra
 def edited_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return ops.edited_postings(t.postings, t.raw_jobs)
+
+
+def opening_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long openings stay listed, per role."""
+    t = TableSet(spark, tables_dir)
+    return openings.opening_lifetimes(t.feed_pages, Rubric.from_frame(t.rubric_terms))
+
+
+RESUME = "Data engineer: Python, SQL, Airflow, dbt and Spark on Azure; some Kafka, Terraform and Snowflake."
+
+
+def resume_match(spark: SparkSession, tables_dir: str, resume: str = RESUME) -> DataFrame:
+    """How well each active job fits a résumé."""
+    t = TableSet(spark, tables_dir)
+    return matching.resume_match(t.jobs, t.raw_jobs, resume)
+
+
+def rubric_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that employers tag and the rubric doesn't know."""
+    t = TableSet(spark, tables_dir)
+    return matching.rubric_gaps(t.raw_jobs, Rubric.from_frame(t.rubric_terms))

@@ -85,13 +85,16 @@ def score_pending_jobs(spark: SparkSession, tables_dir: str, run_at: str = RUN_A
     return score_step(spark, t.jobs, t.raw_jobs, Rubric.from_frame(t.rubric_terms), run_at, shared_dir(spark, "score"))["jobs"]
 
 
-def job_tables_io(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write raw_jobs and jobs with their fixed schemas and defaults, then read jobs back."""
+def job_tables_io(spark: SparkSession, tables_dir: str, database: str = "jobsift") -> DataFrame:
+    """Save raw_jobs and jobs as tables of `database` with their fixed schemas and defaults, and read jobs back.
+
+    `spark.table("jobsift.jobs")` can then take the place of the frame read from a folder in every
+    operator; those that join the two tables do so without a shuffle.
+    """
     t = TableSet(spark, tables_dir)
-    out = out_dir or shared_dir(spark, "tables")
-    write_version(tables.conform(t.raw_jobs, tables.RAW_JOBS, tables.RAW_JOBS_DEFAULTS), f"{out}/raw_jobs", "1")
-    path = write_version(tables.conform(t.jobs, tables.JOBS, tables.JOBS_DEFAULTS), f"{out}/jobs", "1")
-    return read_version(spark, path, "jobs")
+    frames = {"raw_jobs": tables.conform(t.raw_jobs, tables.RAW_JOBS, tables.RAW_JOBS_DEFAULTS), "jobs": tables.conform(t.jobs, tables.JOBS, tables.JOBS_DEFAULTS)}
+    tables.save_bucketed(spark, frames, shared_dir(spark, "tables"), database)
+    return spark.table(f"{database}.jobs")
 
 
 def retire_closed_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:

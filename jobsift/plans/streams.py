@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.sources.tables import shared_dir
-from jobsift.streaming import streams
+from jobsift.streaming import alerts, streams
 
 
 def scan_board_payloads_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,3 +29,8 @@ def first_sightings_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or shared_dir(spark, "first-sightings-stream")
     streams.first_sightings_stream(spark, tables_dir, out, max_files_per_trigger)
     return streams.first_sightings(spark, out)
+
+
+def job_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    return alerts.job_alerts(spark, tables_dir, out_dir or shared_dir(spark, "job-alerts"), max_files_per_trigger)

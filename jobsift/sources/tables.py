@@ -187,6 +187,22 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def save_bucketed(spark: SparkSession, frames: dict[str, DataFrame], root: str, database: str) -> None:
+    """Save each frame as a catalog table, all dealt by job_hash into the same buckets and sorted within them.
+
+    Joins on job_hash between such tables, and aggregates by it, then need no shuffle. A table of that name is replaced
+    in the catalog; its files, in another folder, stay.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    buckets = 8 + max((df.count() for df in frames.values()), default=0) // ROWS_PER_BUCKET
+    for name, df in frames.items():
+        writer = df.repartition(buckets, "job_hash").write.mode("overwrite").option("path", f"{root}/{name}")
+        writer.bucketBy(buckets, "job_hash").sortBy("job_hash").saveAsTable(f"{database}.{name}")
+
+
 def write_version(df: DataFrame, table_root: str, version: str, partition_cols: list[str] | None = None) -> str:
     """Write `df` as version `version` of a table and return the version's path.
 

@@ -34,6 +34,12 @@ def sighted_hashes(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     ).select("key", "first.*", "landed_at", "stored", "first_read", "last_read")
 
 
+def landed_files(spark: SparkSession, new: DataFrame) -> DataFrame:
+    """The postings in the files of one batch that hold the first sighting of a job in `new`."""
+    files = [unquote(row.file_path) for row in new.select("file_path").distinct().collect()]
+    return spark.read.schema(POSTINGS).parquet(*files) if files else spark.createDataFrame([], POSTINGS)
+
+
 def ingest_batch(spark: SparkSession, t: TableSet, rubric: Rubric, sighted: DataFrame, batch_id: int, out: str) -> None:
     """Write one batch's new raw_jobs and jobs, and its quarantine and counters.
 
@@ -50,12 +56,10 @@ def ingest_batch(spark: SparkSession, t: TableSet, rubric: Rubric, sighted: Data
     write_batch(sighted.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n")), f"{out}/counters", batch_id)
 
     new = fresh.filter("reason is null and not stored")
-    files = [unquote(row.file_path) for row in new.select("file_path").distinct().collect()]  # of one batch
-    landed = spark.read.schema(POSTINGS).parquet(*files) if files else spark.createDataFrame([], POSTINGS)
     stored = t.raw_jobs if batch_id == 0 else t.raw_jobs.filter("is_processed")
     max_id, max_job = t.raw_jobs.agg(F.max("id")).first()[0] or 0, t.jobs.agg(F.max("id")).first()[0] or 0
     # Arrival ids and stored ids are unique, so ids that are offsets of them need no look at earlier batches.
-    added = merge.new_payloads(new, landed, t.raw_jobs, max_id=max_id, base=0)
+    added = merge.new_payloads(new, landed_files(spark, new), t.raw_jobs, max_id=max_id, base=0)
     write_batch(added.withColumns({"scraped_at": merge.ts_literal(run_at or "1970-01-01"), "is_processed": F.lit(True)}), f"{out}/raw_jobs", batch_id)
     added = spark.read.parquet(f"{out}/raw_jobs/batch_id={batch_id}").withColumn("is_processed", F.lit(False))
 
