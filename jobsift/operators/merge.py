@@ -196,29 +196,43 @@ def clean_jobs(raw_jobs: DataFrame, jobs: DataFrame, run_at: str, settings: Sett
         max_id = _scalar(jobs, F.max("id")) or 0
     if base is None:
         base = _scalar(appended, F.min("id"))
+    new_id = F.lit(max_id + 1) + F.col("id") - F.lit(base if base is not None else 0)
+    return job_rows(e, settings, id=new_id, ranking_score=F.lit(0.0), is_active=F.lit(True), created_at=at, updated_at=at)
+
+
+def job_rows(enriched: DataFrame, settings: Settings, **given: Column) -> DataFrame:
+    """Jobs rows from enriched raw rows; `given` are the columns that don't follow from the raw row."""
     return conform(
-        e.select(
-            (F.lit(max_id + 1) + F.col("id") - F.lit(base if base is not None else 0)).cast("bigint").alias("id"),
+        enriched.select(
+            *[value.alias(name) for name, value in given.items()],
             "job_hash",
             F.col("id").alias("raw_job_id"),
             "title",
             F.col("company").alias("company_name"),
             F.substring("location", 1, settings.load.max_job_location).alias("location"),
             F.lit(True).alias("is_remote"),
-            "source", "url",
-            F.col("_salary.salary_min").alias("salary_min"),
-            F.col("_salary.salary_max").alias("salary_max"),
-            F.col("_salary.salary_currency").alias("salary_currency"),
-            "experience_level", "beginner_friendly",
-            F.lit(0.0).alias("ranking_score"),
-            F.lit(True).alias("is_active"),
-            "posted_at", "scraped_at",
-            at.alias("created_at"), at.alias("updated_at"),
+            "source", "url", "_salary.*", "experience_level", "beginner_friendly", "posted_at", "scraped_at",
         ),
         JOBS,
     )
 
 
+def rebuild_jobs(raw_jobs: DataFrame, jobs: DataFrame, rubric: Rubric, run_at: str, settings: Settings = DEFAULT) -> DataFrame:
+    """All eligible raw rows as scored jobs, whatever `jobs` says of them; known ones keep id, state and creation time.
+
+    No rule can fail on a row: numbers and dates are tried, and any text can be read as HTML.
+    """
+    kept = jobs.select("job_hash", F.col("id").alias("_id"), F.col("is_active").alias("_active"), F.col("created_at").alias("_created"))
+    eligible = raw_jobs.filter(rules.location_eligible("location", settings)).join(kept, "job_hash", "left")
+    e = enrich(eligible, settings).select("*", "_salary.salary_min", "_salary.salary_max").withColumn("is_remote", F.lit(True))
+    e = e.withColumn("_score", total_score(rubric, settings, "description"))
+    at, max_id = ts_literal(run_at), _scalar(jobs, F.max("id")) or 0
+    return job_rows(
+        e.drop("salary_min", "salary_max"), settings, id=F.coalesce("_id", F.lit(max_id + 1) + F.col("id")), ranking_score=F.col("_score"),
+        is_active=F.coalesce("_active", F.lit(True)), created_at=F.coalesce("_created", at), updated_at=at,
+    )
+
+
 def mark_processed(raw_jobs: DataFrame) -> DataFrame:
     """raw_jobs after cleaning: every pending row is processed.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.rubric import Rubric
-from jobsift.operators import closings, merge
+from jobsift.operators import closings, history, merge
 from jobsift.sources import tables
 from jobsift.sources.tables import TableSet, read_version, shared_dir, write_version
 
@@ -105,3 +105,33 @@ def retire_closed_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = tables.materialize(spark, closings.closed_jobs(t.jobs, listings), "closed-jobs")
     write_version(tables.conform(checked, tables.JOBS), f"{run_dir}/jobs", "1")
     return checked.select("id", "is_active", "last_listed_at", "closed_at")
+
+
+def rebuild_jobs(spark: SparkSession, tables_dir: str, run_at: str = RUN_AT) -> DataFrame:
+    """The jobs table built anew from raw_jobs by today's rules and rubric, as a new version; the stored one stays as it is."""
+    t = TableSet(spark, tables_dir)
+    rebuilt = merge.rebuild_jobs(t.raw_jobs, t.jobs, Rubric.from_frame(t.rubric_terms), run_at)
+    return read_version(spark, write_version(rebuilt, f"{shared_dir(spark, 'rebuild')}/jobs", "1"), "jobs")
+
+
+def posting_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every version of each posting's content.
+
+    With a `history_dir` that holds an earlier history, sightings that it lacks are added to it,
+    however late they landed.
+    """
+    t = TableSet(spark, tables_dir)
+    root = history_dir or shared_dir(spark, "posting-history")
+    members = history.history_members(t.postings, t.raw_jobs)
+    known = tables.if_written(lambda: spark.read.parquet(f"{root}/members"))
+    if known is not None:
+        same = known.select(*[F.col(c).alias(f"_{c}") for c in ("job_hash", "arrival_id")])
+        members = members.join(same, (F.col("job_hash") == F.col("_job_hash")) & F.col("arrival_id").eqNullSafe(F.col("_arrival_id")), "left_anti")
+    members = tables.materialize(spark, members, "new-members")
+    contents = members.select("content_hash", "content").dropDuplicates(["content_hash"])
+    old = tables.if_written(lambda: spark.read.parquet(f"{root}/contents"))
+    contents = contents.join(old, "content_hash", "left_anti") if old is not None else contents
+    contents.write.mode("append").parquet(f"{root}/contents")
+    members.drop("content").write.mode("append").parquet(f"{root}/members")
+    versions = history.posting_history(spark.read.parquet(f"{root}/members"), spark.read.parquet(f"{root}/contents").dropDuplicates(["content_hash"]))
+    return tables.materialize(spark, versions, "posting-history")

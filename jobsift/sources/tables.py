@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -217,13 +217,13 @@ def write_version(df: DataFrame, table_root: str, version: str, partition_cols:
     return path
 
 
-def read_if_present(read: Callable[[str], DataFrame], path: str) -> list[Row]:
-    """The rows of a small table, none if nothing was ever written to `path`."""
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What `read` returns, or None if its folder was never written."""
     try:
-        return read(path).collect()
+        return read()
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return []
+            return None
         raise
 
 

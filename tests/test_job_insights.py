@@ -1,5 +1,7 @@
 """Employers, opening lifetimes, résumé matches, rubric gaps, alerts and bucketed tables against plain Python."""
 
+import datetime as dt
+import itertools
 import math
 import os
 import unicodedata
@@ -10,6 +12,7 @@ import pytest
 
 from jobsift.operators import marts, merge
 from jobsift.plans import analytics, companies, feeds, state, streams
+from jobsift.sources.tables import JOBS
 from tests import bruteforce as bf
 
 
@@ -145,3 +148,57 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf0001):
             assert df.count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+RUN_AT = dt.datetime(2027, 1, 6, 6)
+
+
+def test_rebuild_jobs(spark, tables_dir, tmp_path):
+    rub, jobs = bf.Rubric(bf.rows(tables_dir, "rubric_terms")), {j["job_hash"]: j for j in bf.rows(tables_dir, "jobs")}
+    expected = []
+    for r in bf.rows(tables_dir, "raw_jobs"):
+        if not bf.eligible(r["location"]):
+            continue
+        old = jobs.get(r["job_hash"], {"is_active": True, "created_at": RUN_AT})
+        low, high, currency = bf.salary(r["salary_raw"])
+        job = {**r, "raw_job_id": r["id"], "company_name": r["company"], "location": r["location"][:255], "is_remote": True, "salary_min": low,
+               "salary_max": high, "salary_currency": currency, "experience_level": bf.seniority(r["title"]), "updated_at": RUN_AT,
+               "beginner_friendly": bf.beginner(r["title"], r["description"]), "is_active": old["is_active"], "created_at": old["created_at"]}
+        job["ranking_score"] = float(rub.skills(r["title"], r["description"]) + bf.experience(job["experience_level"]) + bf.quality(job))
+        expected.append(job)
+    got = state.rebuild_jobs(spark, tables_dir)
+    check(got, expected, [c for c in JOBS.fieldNames() if c != "id"])
+    ids = {r.job_hash: r.id for r in got.collect()}
+    assert len(set(ids.values())) == len(ids) and all(ids[h] == j["id"] for h, j in jobs.items() if h in ids)
+    for name in ("raw_jobs", "rubric_terms"):
+        os.symlink(os.path.join(tables_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    got.write.parquet(str(tmp_path / "jobs.parquet"))
+    assert bf.spark_bag(state.rebuild_jobs(spark, str(tmp_path)), got.columns) == bf.spark_bag(got, got.columns)
+
+
+def test_posting_history(spark, tables_dir, tmp_path):
+    """Built at once, and from two landings of which the second brings the older half."""
+    def content(r):
+        return {"description": r["description"] or "", "location": (r["location"] or "")[:500], "salary_raw": r["salary_raw"] or "", "skills_raw": r["skills_raw"] or ""}
+
+    members = defaultdict(list)
+    for r in bf.rows(tables_dir, "raw_jobs"):
+        members[r["job_hash"]].append((0, r["scraped_at"], 0, content(r)))
+    for p in bf.distinct_by(bf.rows(tables_dir, "postings"), "arrival_id"):
+        if bf.reason(p) is None:
+            members[bf.job_hash(p["title"], p["company"], p["url"])].append((1, p["scraped_at"], p["arrival_id"], content(p)))
+    expected = []
+    for h, own in members.items():
+        versions = [list(run) for _, run in itertools.groupby(sorted(own, key=lambda m: m[:3]), key=lambda m: m[3])]
+        for k, run in enumerate(versions):
+            expected.append({"job_hash": h, "version": k + 1, "valid_from": run[0][1], "valid_to": versions[k + 1][0][1] if k + 1 < len(versions) else None,
+                             "n_sightings": sum(m[0] for m in run), **run[0][3]})
+    check(state.posting_history(spark, tables_dir), expected, list(expected[0]))
+
+    table, history = pq.read_table(os.path.join(tables_dir, "postings.parquet")).sort_by("arrival_id"), str(tmp_path / "history")
+    for k, part in enumerate((table.slice(table.num_rows // 2), table)):
+        os.makedirs(tmp_path / str(k))
+        os.symlink(os.path.join(tables_dir, "raw_jobs.parquet"), tmp_path / str(k) / "raw_jobs.parquet")
+        pq.write_table(part, tmp_path / str(k) / "postings.parquet")
+        got = state.posting_history(spark, str(tmp_path / str(k)), history)
+    check(got, expected, list(expected[0]))
