@@ -9,7 +9,6 @@ restarts. What a stream remembers across batches lives in its state store.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +25,9 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A plain path would have to be a folder; a pattern also finds a table that is one file, in any store.
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
-        # A table stored as one file: watch its folder for that file name.
-        return r.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return r.parquet(path)
+    return r.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
