@@ -1,7 +1,6 @@
 """Text building blocks as Spark Column expressions.
 
-Everything here stays JVM-side; the HTML text extraction, which needs a real
-HTML parser, lives in `jobsift.functions.html`.
+Everything here stays JVM-side; the HTML text extraction lives in `jobsift.functions.html`.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # All timestamps are UTC instants; all dates are UTC dates.
     "spark.sql.session.timeZone": "UTC",
-    # Arrow batches for the HTML parser and MinHash UDFs.
+    # Arrow batches for the HTML and MinHash UDFs.
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Stream de-duplication state is unbounded by design (no watermark); keep it in RocksDB.
