@@ -47,7 +47,7 @@ def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)
     at = np.arange(len(data) - GRAM + 1)
-    smallest = SpanHash(data)(at, at + GRAM)
+    smallest = SpanHash(data).of_short(at, at + GRAM)
     for step in (1, 2, 4, 8, 16):
         smallest = np.minimum(smallest[:-step], smallest[step:])
     change = np.ones(n + 1, bool)

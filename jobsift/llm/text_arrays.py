@@ -2,7 +2,7 @@
 
 A slice holds the UTF-8 bytes of its texts back to back. Words are runs of
 bytes other than space and 0x09-0x0D; every span of bytes (word, line, window)
-gets a 64-bit hash from one running sum, so hashing needs no per-word Python.
+gets a 64-bit hash from running sums, so hashing needs no per-word Python.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_PRIME = 2**31 - 1
+_PRIME_BASE = 1_445_890_127
 _BYTE_CODE = np.random.default_rng(20250601).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -56,6 +58,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             low = high
 
 
+def _modulo_prime(x: np.ndarray) -> np.ndarray:
+    """x modulo _PRIME for x below 2^62: the prime is one less than a power of two, so halves can be added."""
+    prime = np.uint64(_PRIME)
+    x = (x & prime) + (x >> np.uint64(31))
+    x = (x & prime) + (x >> np.uint64(31))
+    x[x == prime] = 0
+    return x
+
+
+@cache
+def _prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < n:
+            powers = np.concatenate([powers, _modulo_prime(powers * np.uint64(pow(base, len(powers), _PRIME)))])
+        out.append(powers)
+    return out[0], out[1]
+
+
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 2**64)
@@ -77,16 +99,32 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class SpanHash:
-    """64-bit hashes of any spans of one byte array, equal for equal bytes wherever they stand."""
+    """64-bit hashes of any spans of one byte array, equal for equal bytes wherever they stand.
+
+    Sums modulo 2^64 alone are equal for some regular texts that differ (such as long Thue-Morse words),
+    so a sum modulo a prime is mixed in.
+    """
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(12, int(len(data)).bit_length())
         self.power, self.inverse = _powers(size)
         self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[data] * self.power[:len(data)], out=self.total[1:])
+        code = _BYTE_CODE[data]
+        np.cumsum(code * self.power[:len(data)], out=self.total[1:])
+        power, self.prime_inverse = _prime_powers(size)
+        self.prime_total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_modulo_prime((code >> np.uint64(34)) * power[:len(data)]), out=self.prime_total[1:])
+
+    def _wide(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.total[end] - self.total[start]) * self.inverse[start] + (end - start).astype(np.uint64)
+
+    def of_short(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes by the sum modulo 2^64 alone, in a third of the time; right for spans of some dozen bytes."""
+        return mix(self._wide(start, end))
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.total[end] - self.total[start]) * self.inverse[start] + (end - start).astype(np.uint64))
+        narrow = _modulo_prime(_modulo_prime(self.prime_total[end] - self.prime_total[start]) * self.prime_inverse[start])
+        return mix(self._wide(start, end) ^ (narrow << np.uint64(33)))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

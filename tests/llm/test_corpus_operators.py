@@ -11,6 +11,7 @@ import zstandard
 
 from jobsift.llm import licence_templates, licences, near_duplicates, neighbours, packing, piece_dropout, quality_rules, repeated_passages, toxicity, url_filters
 from jobsift.llm.suffix_array import same_prefix, suffix_order
+from jobsift.llm.text_arrays import SpanHash
 from jobsift.llm.token_files import TokenFileReader, read_token_files, write_token_files
 from jobsift.llm.tokens import PieceEncoder, tokenizer_file
 
@@ -43,6 +44,20 @@ def test_suffix_order():
         assert same_prefix(s, order, 8).tolist() == [a == b and len(a) == len(b) == 8 for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
+def test_regular_texts_have_their_own_hashes():
+    word = b"a"
+    for _ in range(12):
+        word += word.translate(bytes.maketrans(b"ab", b"ba"))
+    other = word.translate(bytes.maketrans(b"ab", b"ba"))
+    data = np.frombuffer(word + other + word, np.uint8)
+    n = len(word)
+    one, two, three = SpanHash(data)(np.array([0, n, 2 * n]), np.array([n, 2 * n, 3 * n]))
+    assert one == three != two
+    spans = [(a, b) for a in range(40) for b in range(a + 1, 60)]
+    hashes = SpanHash(data)(*np.array(spans).T)
+    assert len(set(hashes.tolist())) == len({word[a:b] for a, b in spans})
+
+
 def test_repeated_passages(docs):
     got = {r.doc.doc_id: r for r in repeated_passages.cut_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
