@@ -14,12 +14,16 @@ many times over, so the work is dealt out by content first:
    suffix array (difference cover: sorted triples, recursion on their names, merge of the
    remaining suffixes) puts equal strings side by side; comparing neighbours over LENGTH bytes
    finds them.
+4. A gram can stand in very many different runs, such as the start of a footer that follows a different
+   text in each document. Such runs are cut anew by the smallest of longer grams, and in the end into single
+   strings. Equal ones are again settled within a slice, so no task holds all documents with one footer.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +37,32 @@ from jobsift.sources.tables import materialize
 
 LENGTH = 50
 GRAM = 19  # leaves 32 grams in a string, so that the smallest one is found in five steps
+LONGER_GRAMS = (35, LENGTH)  # leave 16 grams in a string, and the string itself
+CROWD = 1 << 20  # bytes in different runs with one gram, beyond which longer grams deal them out
+BUCKET_BYTES = 1 << 25  # text whose runs meet in one task
 SLICE = 1 << 20
 BLOCK = 1 << 19  # bytes in one suffix array, unless runs with one gram hold more
 
 # `tag` tells apart rows that share a doc_id.
-SPANS = "doc_id long, tag long, low long, high long, gram long"
+SPANS = "doc_id long, tag long, low long, high long, gram long, crowded boolean"
+RUNS = "doc_id long, tag long, low long, size long, gram long, bytes binary"
 
 
-def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one smallest gram: text, first start, end of the starts, gram."""
+def string_runs(data: np.ndarray, offsets: np.ndarray, length: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one smallest gram of `length` bytes: text, first start, end of the starts, gram.
+
+    A string must hold 1, 2, 4, 8, 16 or 32 such grams.
+    """
     n = len(data) - LENGTH + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
-    smallest = SpanHash(data).of_short(at, at + GRAM)
-    for step in (1, 2, 4, 8, 16):
+    at = np.arange(len(data) - length + 1)
+    smallest = SpanHash(data).of_short(at, at + length)
+    step = 1
+    while len(smallest) > n:
         smallest = np.minimum(smallest[:-step], smallest[step:])
+        step *= 2
     change = np.ones(n + 1, bool)
     change[1:-1] = smallest[1:] != smallest[:-1]
     long = np.diff(offsets) >= LENGTH
@@ -76,9 +89,11 @@ def _joined(text: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nda
     return text[first], low[first], reach[np.append(first[1:], len(text)) - 1] - text[first] * far
 
 
-def _batch(doc_id, tag, low, high, gram) -> pa.RecordBatch:
-    columns = [np.asarray(c).astype(np.int64) for c in (doc_id, tag, low, high)]
-    return pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(gram, pa.int64())], ["doc_id", "tag", "low", "high", "gram"])
+def _batch(doc_id, tag, low, high, gram=None, crowded=None) -> pa.RecordBatch:
+    columns = [pa.array(np.asarray(c).astype(np.int64)) for c in (doc_id, tag, low, high)]
+    columns.append(pa.nulls(len(low), pa.int64()) if gram is None else pa.array(gram, pa.int64()))
+    columns.append(pa.array(np.zeros(len(low), bool) if crowded is None else crowded))
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "low", "high", "gram", "crowded"])
 
 
 def _settle(doc_id: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -92,8 +107,11 @@ def _settle(doc_id: np.ndarray, run: np.ndarray) -> np.ndarray:
     return out
 
 
-def gathered_runs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Spans of bytes known to be repeated (gram null), and runs that may be in part (gram set)."""
+def gathered_runs(docs: DataFrame, buckets: int, crowd: int = CROWD) -> DataFrame:
+    """Spans of bytes known to be repeated (gram null), and runs that may be in part (gram set).
+
+    Runs are crowded if those with their gram hold more than `crowd` bytes.
+    """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, most=SLICE):
             data, at = utf8_column(part.column("text"))
@@ -128,7 +146,7 @@ def gathered_runs(docs: DataFrame, buckets: int) -> DataFrame:
         parts[0], parts[1] = ([np.cumsum(x) for x in p] for p in parts[:2])
         if known[0]:
             doc_id, tag, low, high = (np.concatenate(p) for p in parts[:4])
-            return pa.Table.from_batches([_batch(doc_id, tag, low, high, np.full(len(low), None))])
+            return pa.Table.from_batches([_batch(doc_id, tag, low, high)])
         doc_id, tag, low, size, gram, run = (np.concatenate(p) for p in parts)
         order = np.argsort(gram, kind="stable")
         own = gram[order]
@@ -138,16 +156,17 @@ def gathered_runs(docs: DataFrame, buckets: int) -> DataFrame:
         doc_id, tag, low, size, gram, run = (c[order] for c in (doc_id, tag, low, size, gram, run))
         low = low.astype(np.int64)
         repeated = _settle(doc_id, run)
-        whole = _batch(doc_id[repeated], tag[repeated], low[repeated], low[repeated] + size[repeated] + LENGTH - 1, np.full(int(repeated.sum()), None))
+        whole = _batch(doc_id[repeated], tag[repeated], low[repeated], low[repeated] + size[repeated] + LENGTH - 1)
         doc_id, tag, low, size, gram, run = (c[~repeated] for c in (doc_id, tag, low, size, gram, run))
         # What is left of a gram matters if it has different runs in different documents.
         first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])) if len(gram) else np.zeros(0, np.int64)
-        mixed = np.zeros(len(gram), bool)
+        mixed = crowded = np.zeros(len(gram), bool)
         if len(gram):
             count = np.diff(np.append(first, len(gram)))
+            crowded = np.repeat(np.add.reduceat(size.astype(np.int64) + LENGTH - 1, first) > crowd, count)
             mixed = np.repeat(np.minimum.reduceat(doc_id, first) != np.maximum.reduceat(doc_id, first), count)
         key = gram[mixed].astype(np.int64) * buckets + table.column("bucket")[0].as_py()
-        open_ = _batch(doc_id[mixed], tag[mixed], low[mixed], low[mixed] + size[mixed], key)
+        open_ = _batch(doc_id[mixed], tag[mixed], low[mixed], low[mixed] + size[mixed], key, crowded[mixed])
         return pa.Table.from_batches([whole, open_])
 
     packed = docs.select("doc_id", "text").mapInArrow(runs, "bucket int, known boolean, doc_id binary, tag binary, low binary, size binary, gram binary, run binary")
@@ -155,6 +174,39 @@ def gathered_runs(docs: DataFrame, buckets: int) -> DataFrame:
     return packed.withColumn("share", F.when(F.col("known"), F.xxhash64("doc_id")).otherwise(0)).groupBy("bucket", "share").applyInArrow(meet, SPANS)
 
 
+def finer_runs(runs: DataFrame, length: int) -> DataFrame:
+    """`runs` cut anew by their smallest grams of `length` bytes; those known to be repeated have no gram and no bytes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, tag, first = (batch.column(c).to_numpy() for c in ("doc_id", "tag", "low"))
+            data, at = _binary(batch.column("bytes"))
+            run, low, high, gram = string_runs(data, at, length)
+            known = _settle(doc_id[run], SpanHash(data)(low, high + LENGTH - 1))
+            raw = data.tobytes()
+            content = [None if k else raw[a:b] for k, a, b in zip(known.tolist(), low.tolist(), (high + LENGTH - 1).tolist(), strict=True)]
+            columns = (doc_id[run], tag[run], first[run] + low - at[run], high - low)
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array(c, pa.int64()) for c in columns), pa.array(gram.view(np.int64), mask=known), pa.array(content, pa.binary()),
+            ], ["doc_id", "tag", "low", "size", "gram", "bytes"])
+
+    return runs.select("doc_id", "tag", "low", "bytes").mapInArrow(cut, RUNS)
+
+
+def thinned_runs(runs: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Crowded `runs` dealt out by longer grams: runs to compare, and spans that are settled on the way."""
+    spark = runs.sparkSession
+    open_, settled = [], []
+    for length in LONGER_GRAMS:
+        finer = materialize(spark, finer_runs(runs, length), "finer_runs")
+        settled.append(finer.where("gram is null").selectExpr("doc_id", "tag", "low", f"low + size + {LENGTH - 1} as high"))
+        runs = finer.where("gram is not null")
+        if length < LENGTH:
+            crowded = runs.groupBy("gram").agg(F.sum(F.col("size") + LENGTH - 1).alias("held")).where(F.col("held") > crowd)
+            open_.append(runs.join(crowded, "gram", "left_anti").select(*finer.columns))
+            runs = runs.join(crowded, "gram", "left_semi").select(*finer.columns)
+    return reduce(DataFrame.unionByName, [*open_, runs]), reduce(DataFrame.unionByName, settled)
+
+
 def shared_strings(runs: DataFrame) -> DataFrame:
     """Spans of `runs` (doc_id, tag, low, gram, size, bytes) whose strings also start in a smaller doc_id's run."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,25 +250,27 @@ def _shared(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     same = same_prefix(data, order, LENGTH)
     first = np.flatnonzero(np.concatenate([[True], ~same])) if len(order) else np.zeros(0, np.int64)
     if not len(first):
-        return _batch(low[:0], low[:0], low[:0], low[:0], np.full(0, None))
+        return _batch(low[:0], low[:0], low[:0], low[:0])
     least = np.repeat(np.minimum.reduceat(doc_id[run], first), np.diff(np.append(first, len(order))))
     found = doc_id[run] > least
     where = order[found] - at[run[found]]
     r, a, b = _joined(run[found], where, where + LENGTH)
-    return _batch(doc_id[r], tag[r], low[r] + a, low[r] + b, np.full(len(r), None))
+    return _batch(doc_id[r], tag[r], low[r] + a, low[r] + b)
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each row as a struct `doc`, with n_bytes, n_removed, n_spans and the bytes that are left, `kept`.
 
     `docs` needs doc_id and text. Strings are judged on the texts as they come, not on what is left of them. A
     null text is empty. Rows without doc_id stay whole and count for no other; rows with one doc_id don't
-    count for each other. What is left may begin or end inside a character.
+    count for each other. What is left may begin or end inside a character. `crowd` changes how the work is dealt out,
+    not the result.
     """
     spark = docs.sparkSession
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spans = materialize(spark, gathered_runs(known, buckets), "runs")
+    held = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), held // BUCKET_BYTES)
+    spans = materialize(spark, gathered_runs(known, buckets, crowd), "runs")
 
     nested = docs.select(F.struct("*").alias("doc"))
     texts = nested.select("doc", F.col("doc.doc_id").cast("long").alias("doc_id"), F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("tag"))
@@ -224,13 +278,21 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def of_text(df: DataFrame, *columns: str) -> DataFrame:
         return df.groupBy("doc_id", "tag").agg(F.collect_list(F.struct(*columns)).alias("spans"))
 
-    asked = texts.join(of_text(spans.where("gram is not null"), "low", "high", "gram"), ["doc_id", "tag"])
-    content = F.coalesce("doc.text", F.lit("")).cast("binary")
-    runs = asked.select("doc_id", "tag", content.alias("content"), F.explode("spans").alias("s")).select(
-        "doc_id", "tag", "s.low", "s.gram", (F.col("s.high") - F.col("s.low")).alias("size"),
-        F.expr(f"substring(content, cast(s.low + 1 as int), cast(s.high - s.low + {LENGTH - 1} as int))").alias("bytes"),
-    )
-    found = of_text(spans.where("gram is null").unionByName(shared_strings(runs)), "low", "high")
+    def with_bytes(spans: DataFrame) -> DataFrame:
+        asked = texts.join(of_text(spans, "low", "high", "gram"), ["doc_id", "tag"])
+        content = F.coalesce("doc.text", F.lit("")).cast("binary")
+        return asked.select("doc_id", "tag", content.alias("content"), F.explode("spans").alias("s")).select(
+            "doc_id", "tag", "s.low", "s.gram", (F.col("s.high") - F.col("s.low")).alias("size"),
+            F.expr(f"substring(content, cast(s.low + 1 as int), cast(s.high - s.low + {LENGTH - 1} as int))").alias("bytes"),
+        )
+
+    runs = with_bytes(spans.where("gram is not null and not crowded"))
+    settled = spans.where("gram is null").select("doc_id", "tag", "low", "high")
+    crowded = spans.where("crowded")
+    if not crowded.isEmpty():
+        thinned, known_too = thinned_runs(with_bytes(crowded), crowd)
+        runs, settled = runs.unionByName(thinned), settled.unionByName(known_too)
+    found = of_text(settled.unionByName(shared_strings(runs).select(*settled.columns)), "low", "high")
 
     schema = StructType([*nested.schema, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 

@@ -58,22 +58,38 @@ def test_regular_texts_have_their_own_hashes():
     assert len(set(hashes.tolist())) == len({word[a:b] for a, b in spans})
 
 
-def test_repeated_passages(docs):
-    got = {r.doc.doc_id: r for r in repeated_passages.cut_repeats(docs).collect()}
+def check_repeats(rows, kept_texts: dict[int, str | None]) -> None:
+    """Every string of 50 bytes that also starts in a text with a smaller id is gone, and nothing else."""
+    got = {r.doc.doc_id: r for r in rows}
     seen: dict[bytes, int] = {}
-    for k, text in enumerate(texts()):
+    for k, text in sorted(kept_texts.items()):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for s in range(len(data) - 49):
             if seen.setdefault(data[s:s + 50], k) < k:
                 gone[s:s + 50] = b"\1" * 50
         left = bytes(b for b, g in zip(data, gone, strict=True) if not g)
-        row = got[k * 3]
+        row = got[k]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))))
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(left).digest()
+
+
+def test_repeated_passages(docs):
+    check_repeats(repeated_passages.cut_repeats(docs).collect(), {k * 3: t for k, t in enumerate(texts())})
     assert repeated_passages.without_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("crowd", [0, 3000])
+def test_repeated_passages_behind_one_footer(spark, crowd):
+    """Grams in many different runs are dealt out by longer grams, down to single strings."""
+    rng = random.Random(5)
+    footer = " All rights reserved by the made-up company of this test, in every country and for all time."
+    rows = {k: "".join(rng.choices("abc ", k=rng.randint(0, 90))) + footer + rng.choice(["", " x", " Read on below."]) for k in range(400)}
+    rows |= {400 + k: t for k, t in enumerate(texts())}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(5)
+    check_repeats(repeated_passages.cut_repeats(docs, crowd=crowd).collect(), rows)
+
+
 def test_near_duplicates(docs):
     sets = {}
     for k, text in enumerate(texts()):
