@@ -200,11 +200,14 @@ def thinned_runs(runs: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         finer = materialize(spark, finer_runs(runs, length), "finer_runs")
         settled.append(finer.where("gram is null").selectExpr("doc_id", "tag", "low", f"low + size + {LENGTH - 1} as high"))
         runs = finer.where("gram is not null")
+        # Only grams of several documents matter. Their table is written, so that Spark knows its size when it plans the join.
+        held = runs.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.sum(F.col("size") + LENGTH - 1).alias("held"))
+        grams = materialize(spark, held.where("least < most").select("gram", (F.col("held") > crowd).alias("crowded")), "shared_grams")
+        runs = runs.join(grams, "gram")
         if length < LENGTH:
-            crowded = runs.groupBy("gram").agg(F.sum(F.col("size") + LENGTH - 1).alias("held")).where(F.col("held") > crowd)
-            open_.append(runs.join(crowded, "gram", "left_anti").select(*finer.columns))
-            runs = runs.join(crowded, "gram", "left_semi").select(*finer.columns)
-    return reduce(DataFrame.unionByName, [*open_, runs]), reduce(DataFrame.unionByName, settled)
+            open_.append(runs.where("not crowded").select(*finer.columns))
+            runs = runs.where("crowded")
+    return reduce(DataFrame.unionByName, [*open_, runs.select(*finer.columns)]), reduce(DataFrame.unionByName, settled)
 
 
 def shared_strings(runs: DataFrame) -> DataFrame:
@@ -278,20 +281,15 @@ def cut_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     def of_text(df: DataFrame, *columns: str) -> DataFrame:
         return df.groupBy("doc_id", "tag").agg(F.collect_list(F.struct(*columns)).alias("spans"))
 
-    def with_bytes(spans: DataFrame) -> DataFrame:
-        asked = texts.join(of_text(spans, "low", "high", "gram"), ["doc_id", "tag"])
-        content = F.coalesce("doc.text", F.lit("")).cast("binary")
-        return asked.select("doc_id", "tag", content.alias("content"), F.explode("spans").alias("s")).select(
-            "doc_id", "tag", "s.low", "s.gram", (F.col("s.high") - F.col("s.low")).alias("size"),
-            F.expr(f"substring(content, cast(s.low + 1 as int), cast(s.high - s.low + {LENGTH - 1} as int))").alias("bytes"),
-        )
-
-    runs = with_bytes(spans.where("gram is not null and not crowded"))
-    settled = spans.where("gram is null").select("doc_id", "tag", "low", "high")
-    crowded = spans.where("crowded")
-    if not crowded.isEmpty():
-        thinned, known_too = thinned_runs(with_bytes(crowded), crowd)
-        runs, settled = runs.unionByName(thinned), settled.unionByName(known_too)
+    asked = texts.join(of_text(spans.where("gram is not null"), "low", "high", "gram", "crowded"), ["doc_id", "tag"])
+    content = F.coalesce("doc.text", F.lit("")).cast("binary")
+    runs = materialize(spark, asked.select("doc_id", "tag", content.alias("content"), F.explode("spans").alias("s")).select(
+        "doc_id", "tag", "s.low", "s.gram", "s.crowded", (F.col("s.high") - F.col("s.low")).alias("size"),
+        F.expr(f"substring(content, cast(s.low + 1 as int), cast(s.high - s.low + {LENGTH - 1} as int))").alias("bytes"),
+    ), "run_bytes")
+    thinned, settled = thinned_runs(runs.where("crowded"), crowd)
+    runs = runs.where("not crowded").drop("crowded").unionByName(thinned)
+    settled = settled.unionByName(spans.where("gram is null").select(*settled.columns))
     found = of_text(settled.unionByName(shared_strings(runs).select(*settled.columns)), "low", "high")
 
     schema = StructType([*nested.schema, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
