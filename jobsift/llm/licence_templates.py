@@ -7,9 +7,9 @@ whole licences. AGPL and Creative Commons stand with the passages that open them
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
-TEXTS = Path(__file__).parent / "licence_texts"
+TEXTS = files(__package__) / "licence_texts"  # also where the package is shipped as a zip file
 
 VERBS = ["Licensed", "Released", "Distributed", "Available", "Published"]
 

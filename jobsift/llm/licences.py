@@ -98,11 +98,15 @@ def separate_notices(keys: np.ndarray, templates: list[Template], least: float)
     return out
 
 
+LICENCES = pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64())]))
+
+
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = LEAST) -> DataFrame:
-    """doc_id, licence, dice and notices, one row for each row of `docs`.
+    """doc_id, licence, dice, notices and licences, one row for each row of `docs`.
 
     `licence` is that of the best notice (ties: the first in alphabetical order), null where no window reaches
-    `least`; `notices` counts the separate places that do. A null or empty text has none.
+    `least`; `notices` counts the separate places that do, and `licences` lists every licence among them with its best score, best first.
+    A null or empty text has none.
     """
     known = [read_template(name, text) for name, texts in sorted((templates or TEMPLATES).items()) for text in texts]
     sizes = np.array([len(t.keys) for t in known])
@@ -131,12 +135,19 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
             edge = np.searchsorted(where, at)
             rows, fitting = candidates(keys, np.repeat(np.arange(part.num_rows), np.diff(edge)))
             score, licence, notices = [0.0] * part.num_rows, [None] * part.num_rows, [0] * part.num_rows
+            every_licence: list[list[dict]] = [[] for _ in range(part.num_rows)]
             cuts = np.flatnonzero(np.diff(rows, prepend=-1))
             for row, own in zip(rows[cuts].tolist(), np.split(fitting, cuts[1:]), strict=False):
                 found = separate_notices(keys[edge[row]:edge[row + 1]], [known[k] for k in own.tolist()], least)
                 if found:
-                    score[row], licence[row] = min(found, key=lambda f: (-f[0], f[1]))
+                    best: dict[str, float] = {}
+                    for value, name in sorted(found, key=lambda f: (-f[0], f[1])):
+                        best.setdefault(name, value)
+                    every_licence[row] = [{"licence": name, "dice": value} for name, value in best.items()]
+                    licence[row], score[row] = next(iter(best.items()))
                     notices[row] = len(found)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(licence, pa.string()), pa.array(score, pa.float64()), pa.array(notices, pa.int64())], ["doc_id", "licence", "dice", "notices"])
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(licence, pa.string()), pa.array(score, pa.float64()), pa.array(notices, pa.int64()), pa.array(every_licence, LICENCES),
+            ], ["doc_id", "licence", "dice", "notices", "licences"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, "doc_id long, licence string, dice double, notices long")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, "doc_id long, licence string, dice double, notices long, licences array<struct<licence: string, dice: double>>")

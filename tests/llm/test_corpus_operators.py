@@ -250,6 +250,14 @@ def test_licence_notices_within_lines(spark):
     assert got == {1: ("MIT", 1), 2: ("MIT", 1), 3: ("MIT", 1), 4: ("CC-BY-4.0", 2), 5: (None, 0), 6: ("MIT", 1)}
 
 
+def test_every_licence_of_a_text(spark):
+    text = "The core is released under the MIT License. " + "Other words of this made-up text. " * 20 + "Some files are licensed under the Apache License, Version 2.0."
+    row = licences.find_licences(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {f.licence for f in row[0].licences} == {"MIT", "Apache-2.0"}
+    assert (row[0].licence, row[0].dice) == tuple(row[0].licences[0])
+    assert row[1].licences == []
+
+
 def test_licence_versions(spark):
     wanted = {
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
