@@ -8,7 +8,6 @@ gets a 64-bit hash from running sums, so hashing needs no per-word Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,26 +66,37 @@ def _modulo_prime(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@cache
-def _prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _prime_powers(n: int) -> tuple[np.ndarray, ...]:
     out = []
     for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
-        powers = np.ones(1, np.uint64)
-        while len(powers) < n:
-            powers = np.concatenate([powers, _modulo_prime(powers * np.uint64(pow(base, len(powers), _PRIME)))])
+        powers = np.ones(n, np.uint32)
+        done = 1
+        while done < n:
+            step = min(done, n - done)
+            powers[done:done + step] = _modulo_prime(powers[:step] * np.uint64(pow(base, done, _PRIME)))
+            done += step
         out.append(powers)
-    return out[0], out[1]
+    return tuple(out)
 
 
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 2**64)
+def _wide_powers(n: int) -> tuple[np.ndarray, ...]:
     out = []
-    for base in (_BASE, inverse):
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
         steps = np.full(n, base, np.uint64)
         steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+        out.append(np.multiply.accumulate(steps, out=steps))
+    return tuple(out)
+
+
+_longest: list[tuple[np.ndarray, ...]] = []
+
+
+def _powers(n: int) -> tuple[np.ndarray, ...]:
+    """Powers of both bases and their inverses, at least n of each; a worker holds one table, as long as its longest slice."""
+    if not _longest or len(_longest[0][0]) < n:
+        _longest.clear()
+        _longest.append(_wide_powers(n) + _prime_powers(n))
+    return _longest[0]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -107,13 +117,12 @@ class SpanHash:
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(12, int(len(data)).bit_length())
-        self.power, self.inverse = _powers(size)
+        wide, self.inverse, prime, self.prime_inverse = _powers(size)
         self.total = np.zeros(len(data) + 1, np.uint64)
         code = _BYTE_CODE[data]
-        np.cumsum(code * self.power[:len(data)], out=self.total[1:])
-        power, self.prime_inverse = _prime_powers(size)
+        np.cumsum(code * wide[:len(data)], out=self.total[1:])
         self.prime_total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_modulo_prime((code >> np.uint64(34)) * power[:len(data)]), out=self.prime_total[1:])
+        np.cumsum(_modulo_prime((code >> np.uint64(34)) * prime[:len(data)]), out=self.prime_total[1:])
 
     def _wide(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.total[end] - self.total[start]) * self.inverse[start] + (end - start).astype(np.uint64)
