@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import feeds as fops, merge
 from jobsift.plans import companies, daily, feeds
 from jobsift.sources.store import JobStore
-from jobsift.sources.tables import TableSet, materialize
+from jobsift.sources.tables import TableSet, materialize, numbered
 from tests import bruteforce as bf
 
 
@@ -140,6 +140,30 @@ def test_run_log_of_two_small_runs(spark, two_small_runs):
                         ("clean", "rejected"): 1, ("clean", "errors"): 0, ("score", "scored"): 2, ("score", "errors"): 0}
 
 
+@pytest.fixture
+def wide_response_ids(spark, two_small_runs, tmp_path):
+    """The two small runs with response ids from all over the bigint range."""
+    root = tmp_path / "wide"
+    t = TableSet(spark, two_small_runs)
+    spread = F.element_at(F.array(F.lit(5), F.lit(1 << 62), F.lit((1 << 63) - 1)), F.col("response_id").cast("int"))
+    t.feed_pages.withColumn("response_id", spread).write.parquet(str(root / "feed_pages.parquet"))
+    for name in ("board_slugs", "raw_jobs", "jobs", "audiences", "rubric_terms"):
+        getattr(t, name).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+def test_feed_ingest_takes_any_response_id(spark, wide_response_ids):
+    rows = daily.daily_feed_ingest(spark, wide_response_ids).collect()
+    assert sorted(r.url for r in rows) == [f"https://acme.test/{n}" for n in (1, 2, 5)]
+    assert len({r.id for r in rows}) == 3 and all(0 < r.id < 1 << 32 for r in rows)
+
+
+def test_numbers_have_no_gaps(spark):
+    values = [7 * k * k - 5000 for k in range(1000)]
+    keys = spark.createDataFrame([(v,) for v in values * 2], "k bigint").repartition(7)
+    assert {r.k: r.number for r in numbered(spark, keys, "numbers").collect()} == {v: i for i, v in enumerate(values)}
+
+
 def test_a_stopped_run_leaves_no_trace(spark, two_small_runs, tmp_path, monkeypatch):
     """A run is stopped after each of its writes in turn; the next whole run finds the store as if none of them had been."""
     pages = TableSet(spark, two_small_runs)
