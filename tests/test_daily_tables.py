@@ -158,6 +158,11 @@ def test_feed_ingest_takes_any_response_id(spark, wide_response_ids):
     assert len({r.id for r in rows}) == 3 and all(0 < r.id < 1 << 32 for r in rows)
 
 
+def test_run_log_takes_any_response_id(spark, wide_response_ids):
+    log = daily.daily_run_log(spark, wide_response_ids).orderBy("run_id").collect()
+    assert [(r.inserted, r.updated, r.raw_total, r.jobs_total) for r in log] == [(2, 0, 2, 1), (1, 1, 3, 2)]
+
+
 def test_numbers_have_no_gaps(spark):
     values = [7 * k * k - 5000 for k in range(1000)]
     keys = spark.createDataFrame([(v,) for v in values * 2], "k bigint").repartition(7)
