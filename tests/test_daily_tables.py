@@ -163,6 +163,11 @@ def test_run_log_takes_any_response_id(spark, wide_response_ids):
     assert [(r.inserted, r.updated, r.raw_total, r.jobs_total) for r in log] == [(2, 0, 2, 1), (1, 1, 3, 2)]
 
 
+def test_daily_run_takes_any_response_id(spark, wide_response_ids):
+    counters = {(r.stage, r.outcome): r.n for r in daily.daily_run_end_to_end(spark, wide_response_ids).collect()}
+    assert counters[("load", "inserted")] == 3 and counters[("score", "scored")] == 2
+
+
 def test_numbers_have_no_gaps(spark):
     values = [7 * k * k - 5000 for k in range(1000)]
     keys = spark.createDataFrame([(v,) for v in values * 2], "k bigint").repartition(7)
