@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.graph import components
+from jobsift.operators.graph import components
 from jobsift.llm.text_arrays import LOWER, SpanHash, mix, slices, utf8_column, windows, word_spans
 from jobsift.sources.tables import materialize
 
