@@ -1,5 +1,8 @@
 """Size guard: broadcast only under a counted bound."""
 
+from pyspark.sql import functions as F
+
+from jobsift.operators import merge
 from jobsift.sources.tables import broadcast_if_small
 
 
@@ -11,3 +14,17 @@ def test_broadcast_only_under_the_bound(spark):
     df = spark.range(10).withColumnRenamed("id", "k")
     assert hinted(broadcast_if_small(df, max_rows=10))
     assert not hinted(broadcast_if_small(df, max_rows=9))
+
+
+def broadcasts(df) -> bool:
+    return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+
+
+# One stored row made up for these tests.
+def stored(spark):
+    return spark.createDataFrame([(1, "a", "Remote", False)], "id bigint, job_hash string, location string, is_processed boolean")
+
+
+def test_cleaning_sends_no_stored_hashes_through_the_driver(spark):
+    rows = stored(spark)
+    assert not broadcasts(merge.pending_outcomes(rows, rows))
