@@ -28,3 +28,8 @@ def stored(spark):
 def test_cleaning_sends_no_stored_hashes_through_the_driver(spark):
     rows = stored(spark)
     assert not broadcasts(merge.pending_outcomes(rows, rows))
+
+
+def test_counting_cleaned_rows_sends_no_stored_hashes_through_the_driver(spark):
+    rows = stored(spark)
+    assert not broadcasts(merge.clean_counters(merge.pending_outcomes(rows, rows).select("id", "outcome")))
