@@ -33,3 +33,12 @@ def test_cleaning_sends_no_stored_hashes_through_the_driver(spark):
 def test_counting_cleaned_rows_sends_no_stored_hashes_through_the_driver(spark):
     rows = stored(spark)
     assert not broadcasts(merge.clean_counters(merge.pending_outcomes(rows, rows).select("id", "outcome")))
+
+
+def test_loading_sends_no_stored_hashes_through_the_driver(spark, monkeypatch):
+    firsts = []
+    monkeypatch.setattr(merge, "materialize", lambda spark, df, name: firsts.append(df) or df)
+    sightings = spark.createDataFrame([(5, None, "b")], "arrival_id bigint, reason string, job_hash string")
+    payload = sightings.select("arrival_id", *[F.lit("x").alias(c) for c in merge.PAYLOAD])
+    assert [r.id for r in merge.new_payloads(sightings, payload, stored(spark)).collect()] == [2]
+    assert len(firsts) == 1 and not broadcasts(firsts[0])
