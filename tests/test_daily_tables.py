@@ -74,6 +74,53 @@ def test_backfill_matches_one_batch(spark, sf0001):
     assert sum(r["n"] for r in rows if r["stage"] == "load") == n
 
 
+def test_backfill_leaves_what_single_days_leave(spark, sf0001, tmp_path, monkeypatch):
+    """Rows made up for this test: four landing days with new, repeated, late, office-only and unusable postings."""
+    import datetime as dt
+
+    from jobsift.functions.rubric import Rubric
+    from jobsift.functions.rules import job_hash
+    from jobsift.sources.tables import JOBS, POSTINGS, RAW_JOBS, read_table
+
+    def row(schema, **given):
+        return tuple(given.get(name) for name in schema.fieldNames())
+
+    def posting(n, place="Remote", title="Data Engineer"):
+        return {"source": "wfhng", "title": title, "company": "Acme", "url": f"https://acme.test/{n}", "location": place, "description": f"<p>Python {n}</p>"}
+
+    landed = [(1, 1, "Remote"), (1, 2, "Hybrid"), (2, 1, "Lagos"), (2, 3, "Remote"), (2, 7, "Remote"), (3, 3, "Hybrid"), (3, 8, "Remote"), (4, 1, "Remote"), (4, 4, "Remote"), (4, 2, "Remote")]
+    sightings = [row(POSTINGS, **posting(n, place), arrival_id=k, landed_at=dt.datetime(2026, 12, day, 5)) for k, (day, n, place) in enumerate(landed, 1)]
+    sightings += [row(POSTINGS, **posting(9, title=""), arrival_id=90 + day, landed_at=dt.datetime(2026, 12, day, 6)) for day in (1, 3)]
+    # 6 is pending and never sighted, 7 is pending and sighted on day 2, 8 is processed without a job and sighted on day 3.
+    old = dt.datetime(2026, 11, 1)
+    stored = [row(RAW_JOBS, **posting(n), id=n, scraped_at=old, is_processed=n == 8) for n in (6, 7, 8)]
+    spark.createDataFrame(stored, RAW_JOBS).withColumn("job_hash", job_hash("title", "company", "url")).write.parquet(str(tmp_path / "raw_jobs.parquet"))
+    unscored = row(JOBS, id=1, job_hash="0" * 64, title="Data Engineer", location="Remote", is_remote=True, ranking_score=0.0, is_active=True, created_at=old, updated_at=old)
+    spark.createDataFrame([unscored], JOBS).write.parquet(str(tmp_path / "jobs.parquet"))
+    spark.createDataFrame(sightings, POSTINGS).write.parquet(str(tmp_path / "postings.parquet"))
+    read_table(spark, sf0001, "rubric_terms").write.parquet(str(tmp_path / "rubric_terms.parquet"))
+
+    t = TableSet(spark, str(tmp_path))
+    raw, jobs, raw_max, jobs_max, rubric = t.raw_jobs, t.jobs, 8, 1, Rubric.from_frame(t.rubric_terms)
+    counted = []
+    for day in range(1, 5):
+        batch = t.postings.filter(F.dayofmonth("landed_at") == day)
+        counted += [(day, r.outcome, r.n) for r in merge.run_counters(merge.checked_keys(batch), raw).collect()]
+        raw, jobs, raw_max, jobs_max = daily.replay_day(spark, batch, raw, jobs, rubric, f"2026-12-0{day} 23:59:59.999999", str(tmp_path / f"day{day}"), raw_max, jobs_max)
+
+    written, write = [], daily.write_version
+    monkeypatch.setattr(daily, "write_version", lambda df, root, *more: (written.append(root), write(df, root, *more))[1])
+    out = str(tmp_path / "out")
+    rows = daily.backfill_by_landing_day(spark, str(tmp_path), out).collect()
+    assert len(written) == 6  # two tables each for the first day, the later days and the whole batch
+    assert sorted((r.landing_day.day, r.outcome, r.n) for r in rows if r.stage == "load") == sorted(counted)
+    assert {r.n for r in rows if r.stage == "check"} == {0}
+    raw_cols, job_cols = [c for c in raw.columns if c not in ("id", "is_processed")], [c for c in jobs.columns if c not in ("id", "raw_job_id")]
+    assert bf.spark_bag(spark.read.parquet(f"{out}/later-days/raw_jobs/v=1"), raw_cols) == bf.spark_bag(raw, raw_cols)
+    later = spark.read.parquet(f"{out}/later-days/jobs/v=1")
+    assert bf.spark_bag(later, job_cols) == bf.spark_bag(jobs, job_cols) and later.select("id").distinct().count() == later.count() == 7
+
+
 def test_store_run_matches_copy_on_write(spark, tables_dir, tmp_path):
     """The payload/state store gives the same tables as rewriting raw_jobs whole."""
     from jobsift.functions.rubric import Rubric
