@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from jobsift.llm.text_arrays import slices
+from jobsift.llm.text_arrays import release_memory, slices
 from jobsift.llm.tokens import piece_encoder
 
 LENGTH = 2048
-SENTENCE_PRICE, INSIDE_PRICE = 4.0, 64.0
+SENTENCE_PRICE, INSIDE_PRICE = 4, 64
 BLOCK_TOKENS = 1 << 20
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
@@ -93,13 +93,13 @@ def cut_points(ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray, len
     # A stretch without a boundary gets cut points of its own, so that a way through always exists.
     step = length // 8
     wide = np.flatnonzero(np.diff(points) > step)
-    costs = np.full(len(ids) + 1, INSIDE_PRICE)
+    costs = np.full(len(ids) + 1, INSIDE_PRICE, np.uint8)
     costs[points] = SENTENCE_PRICE
     costs[ends] = 0
     for k in wide.tolist():
         cut[points[k] + step:points[k + 1]:step] = True
     points = np.flatnonzero(cut)
-    return points, costs[points]
+    return points, costs[points].astype(float)
 
 
 class Packer:
@@ -157,12 +157,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = L
     types = [pa.int64()] * 6 + [pa.binary()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder, packer = piece_encoder(tokenizer), Packer(closing, TaskContext.get().partitionId() << 33, length)
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
-        for part in slices(batches, most=4 << 20):
+        for part in slices(batches):
             found = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").fill_null("").to_pylist()), strict=True):
                 found += packer.add(doc_id, np.frombuffer(ids + end, "<u4"))

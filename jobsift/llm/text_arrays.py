@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -99,6 +99,12 @@ def _powers(n: int) -> tuple[np.ndarray, ...]:
     return _longest[0]
 
 
+def release_memory() -> None:
+    """Give back what earlier steps left in this worker; for a step that needs no span hashes and much memory of its own."""
+    _longest.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = x ^ (x >> np.uint64(30))

@@ -331,3 +331,12 @@ def test_empty_tables(docs, spark):
     assert repeated_passages.cut_repeats(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
     assert quality_rules.judge_quality(none, labels).count() == packing.pack_documents(none, tokenizer_file("word_bpe_49k.json"), 1).count() == 0
     assert toxicity.keep_clean_documents(none, labels, {"toxic": "toxic = 1"}).count() == licences.find_licences(none).count() == 0
+
+
+def test_hash_tables_are_given_back():
+    from jobsift.llm import text_arrays
+
+    text_arrays.SpanHash(np.zeros(5000, np.uint8))
+    assert text_arrays._longest
+    text_arrays.release_memory()
+    assert not text_arrays._longest
