@@ -187,6 +187,12 @@ def test_run_log_of_two_small_runs(spark, two_small_runs):
                         ("clean", "rejected"): 1, ("clean", "errors"): 0, ("score", "scored"): 2, ("score", "errors"): 0}
 
 
+def test_each_run_judges_its_pending_rows_once(spark, two_small_runs, monkeypatch):
+    judge, judged = merge.pending_outcomes, []
+    monkeypatch.setattr(merge, "pending_outcomes", lambda *args: (judged.append(1), judge(*args))[1])
+    assert daily.daily_run_log(spark, two_small_runs).count() == len(judged) == 2
+
+
 @pytest.fixture
 def wide_response_ids(spark, two_small_runs, tmp_path):
     """The two small runs with response ids from all over the bigint range."""
